@@ -10,15 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmarts.operators import rules as R
+from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
+from shopmarts.plans import facts as FX
 from shopmarts.plans import kpis as K
+from shopmarts.plans import reconciliation as RC
+from shopmarts.plans import reports as P
+from shopmarts.session import run_dir
 from shopmarts.sources.tables import RawTables
+from shopmarts.sources.warehouse import Warehouse
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
     return RawTables(spark, source_dir)
 
 
+def _warehouse(spark: SparkSession, purpose: str, warehouse_dir: str | None) -> Warehouse:
+    return Warehouse(spark, warehouse_dir or run_dir(spark, purpose))
+
+
 # ---- clean layer -------------------------------------------------------------
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,3 +102,150 @@ def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     invalid = C.invalid_records(r.products, r.payments)
     return K.data_quality_summary(invalid, C.clean_orders(r.orders), r.products)
+
+
+# ---- quality rules -------------------------------------------------------------
+
+def _score(spark: SparkSession, source_dir: str, rules) -> DataFrame:
+    return R.score(_raw(spark, source_dir).as_dict(), rules)
+
+
+def dq_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _score(spark, source_dir, Q.completeness_rules())
+
+
+def dq_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _score(spark, source_dir, Q.uniqueness_rules())
+
+
+def dq_referential(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _score(spark, source_dir, Q.referential_rules())
+
+
+def dq_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _score(spark, source_dir, Q.validity_rules())
+
+
+def dq_chronology(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _score(spark, source_dir, Q.chronology_rules())
+
+
+def dq_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.status_summary(_score(spark, source_dir, Q.all_rules()))
+
+
+def dq_delivered_without_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.dq_delivered_without_date(_raw(spark, source_dir).orders)
+
+
+# ---- quarantine and cleaning audit -------------------------------------------------
+
+def invalid_records(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the run's quarantine table, replace the stored one, and return it as stored."""
+    r = _raw(spark, source_dir)
+    wh = _warehouse(spark, "invalid_records", warehouse_dir)
+    return wh.write(C.invalid_records(r.products, r.payments), "quality", "invalid_records")
+
+
+def _clean_tables(r: RawTables) -> dict[str, DataFrame]:
+    return {"customers": C.clean_text_table(r.customers), "orders": C.clean_orders(r.orders),
+            "order_items": C.clean_order_items(r.items),
+            "order_payments": C.clean_order_payments(r.payments),
+            "order_reviews": C.clean_order_reviews(r.reviews),
+            "products": C.clean_products(r.products)}
+
+
+def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return RC.row_count_audit(r.as_dict(), _clean_tables(r))
+
+
+def quarantine_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return RC.quarantine_counts(C.invalid_records(r.products, r.payments))
+
+
+def nullified_timestamp_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RC.nullified_timestamp_counts(C.clean_orders(_raw(spark, source_dir).orders))
+
+
+def volume_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return RC.volume_reconciliation(r.items, r.payments)
+
+
+# ---- reconciliation of views -----------------------------------------------------
+
+def kpi_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return RC.kpi_reconciliation(
+        K.order_kpis(r.orders, r.customers, r.items, r.reviews), K.monthly_sales(r.orders, r.items),
+        K.category_sales(r.items, r.products), K.payment_analysis(r.payments),
+        C.clean_order_items(r.items), C.clean_orders(r.orders), r.customers,
+        C.clean_order_payments(r.payments))
+
+
+def report_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return RC.report_gate(K.order_kpis(r.orders, r.customers, r.items, r.reviews),
+                          K.category_sales(r.items, r.products), K.monthly_sales(r.orders, r.items))
+
+
+def report_cross_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return RC.report_cross_checks(K.order_kpis(r.orders, r.customers, r.items, r.reviews),
+                                  K.customer_analysis(r.customers, r.orders, r.items),
+                                  K.payment_analysis(r.payments), C.clean_order_payments(r.payments))
+
+
+def payment_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return RC.payment_gap(r.items, r.payments)
+
+
+def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return FX.order_facts(r.orders, r.items, r.payments, r.reviews)
+
+
+def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FX.order_payment_reconciliation(order_facts(spark, source_dir))
+
+
+# ---- report datasets ---------------------------------------------------------------
+
+def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.executive_summary(order_kpis(spark, source_dir))
+
+
+def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.monthly_trend(monthly_sales(spark, source_dir))
+
+
+def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.top_categories(category_sales(spark, source_dir))
+
+
+def customer_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.customer_type_summary(customer_analysis(spark, source_dir))
+
+
+def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.top_customers(customer_analysis(spark, source_dir))
+
+
+def quality_metrics_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.quality_metrics_long(data_quality_summary(spark, source_dir))
+
+
+def order_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.order_frequency(customer_analysis(spark, source_dir))
+
+
+def customer_gmv_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.customer_gmv_histogram(customer_analysis(spark, source_dir))
+
+
+def category_sales_english(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return P.category_sales_english(K.category_sales(r.items, r.products), r.translation)

@@ -1,0 +1,25 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is ever shipped whole to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_bounded_lookup(facts: DataFrame, lookup: DataFrame, on: str | list[str],
+                        how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a lookup table, broadcasting it only when its row count is proven small.
+
+    Above the bound the join is left to the planner (sort-merge, or a runtime
+    broadcast when adaptive execution measures a small side).
+    """
+    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    return facts.join(side, on, how)

@@ -5,8 +5,12 @@ from __future__ import annotations
 import pytest
 
 from shopmarts import jobs
+from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
+from shopmarts.plans import facts as FX
 from shopmarts.plans import kpis as K
+from shopmarts.plans import reconciliation as RC
+from shopmarts.plans import reports as P
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -27,6 +31,32 @@ CASES = [
     ("order_status_share", K.ORDER_STATUS_SHARE_SQL, (), True),
     ("customer_analysis", K.CUSTOMER_ANALYSIS_SQL, (), True),
     ("data_quality_summary", K.DATA_QUALITY_SUMMARY_SQL, (), False),
+    ("dq_completeness", Q.DQ_COMPLETENESS_SQL, (), False),
+    ("dq_uniqueness", Q.DQ_UNIQUENESS_SQL, (), False),
+    ("dq_referential", Q.DQ_REFERENTIAL_SQL, (), False),
+    ("dq_validity", Q.DQ_VALIDITY_SQL, (), False),
+    ("dq_chronology", Q.DQ_CHRONOLOGY_SQL, (), False),
+    ("dq_status_summary", Q.DQ_STATUS_SUMMARY_SQL, (), False),
+    ("dq_delivered_without_date", Q.DQ_DELIVERED_WITHOUT_DATE_SQL, (), False),
+    ("row_count_audit", RC.ROW_COUNT_AUDIT_SQL, (), False),
+    ("quarantine_counts", RC.QUARANTINE_COUNTS_SQL, (), False),
+    ("nullified_timestamp_counts", RC.NULLIFIED_TIMESTAMP_COUNTS_SQL, (), False),
+    ("volume_reconciliation", RC.VOLUME_RECONCILIATION_SQL, (), False),
+    ("kpi_reconciliation", RC.KPI_RECONCILIATION_SQL, (), False),
+    ("report_gate", RC.REPORT_GATE_SQL, (), False),
+    ("report_cross_checks", RC.REPORT_CROSS_CHECKS_SQL, (), False),
+    ("payment_gap", RC.PAYMENT_GAP_SQL, (), False),
+    ("order_facts", FX.ORDER_FACTS_SQL, (), False),
+    ("order_payment_reconciliation", FX.ORDER_PAYMENT_RECONCILIATION_SQL, (), False),
+    ("executive_summary", P.EXECUTIVE_SUMMARY_SQL, (), False),
+    ("monthly_trend", P.MONTHLY_TREND_SQL, (), True),
+    ("top_categories", P.TOP_CATEGORIES_SQL, (), True),
+    ("customer_type_summary", P.CUSTOMER_TYPE_SUMMARY_SQL, (), False),
+    ("top_customers", P.TOP_CUSTOMERS_SQL, (), True),
+    ("quality_metrics_long", P.QUALITY_METRICS_LONG_SQL, (), False),
+    ("order_frequency", P.ORDER_FREQUENCY_SQL, (), False),
+    ("customer_gmv_histogram", P.CUSTOMER_GMV_HISTOGRAM_SQL, (), False),
+    ("category_sales_english", P.CATEGORY_SALES_ENGLISH_SQL, (), False),
 ]
 
 
