@@ -14,6 +14,8 @@ from shopmarts.operators import rules as R
 from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
 from shopmarts.plans import facts as FX
+from shopmarts.plans import insights as IN
+from shopmarts.plans import investigation as IV
 from shopmarts.plans import kpis as K
 from shopmarts.plans import reconciliation as RC
 from shopmarts.plans import reports as P
@@ -249,3 +251,86 @@ def customer_gmv_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_sales_english(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return P.category_sales_english(K.category_sales(r.items, r.products), r.translation)
+
+
+# ---- business insights ---------------------------------------------------------------
+
+def delivery_time_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IN.delivery_time_by_month(clean_orders(spark, source_dir))
+
+
+def sales_by_customer_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return IN.sales_by_customer_state(r.customers, r.orders, r.items)
+
+
+def best_selling_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return IN.best_selling_products(r.items, r.products)
+
+
+def installment_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IN.installment_usage(_raw(spark, source_dir).payments)
+
+
+def review_score_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return IN.review_score_by_delivery(r.reviews, C.clean_orders(r.orders))
+
+
+def top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return IN.top_sellers(r.items, r.sellers)
+
+
+def seller_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IN.seller_monthly_sales(_raw(spark, source_dir).items)
+
+
+# ---- anomaly investigation -----------------------------------------------------------
+
+def timestamp_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IV.timestamp_violations(_raw(spark, source_dir).orders)
+
+
+def violation_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IV.violation_overlap(_raw(spark, source_dir).orders)
+
+
+def affected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IV.affected_orders(_raw(spark, source_dir).orders)
+
+
+def affected_status_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IV.affected_status_share(affected_orders(spark, source_dir))
+
+
+def violation_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IV.violation_examples(timestamp_violations(spark, source_dir))
+
+
+def anomaly_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return IV.anomaly_impact(r.orders, r.items, r.payments, r.customers)
+
+
+def product_defect_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IV.product_defect_overlap(_raw(spark, source_dir).products)
+
+
+def affected_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return IV.affected_products(_raw(spark, source_dir).products)
+
+
+def anomaly_investigation(spark: SparkSession, source_dir: str,
+                          warehouse_dir: str | None = None) -> DataFrame:
+    """The investigation report: count findings, plus the status mix of affected
+    orders and example rows written as side outputs."""
+    r = _raw(spark, source_dir)
+    wh = _warehouse(spark, "anomaly_investigation", warehouse_dir)
+    wh.write(IV.affected_status_share(IV.affected_orders(r.orders)), "report", "affected_status_share")
+    wh.write(IV.violation_examples(IV.timestamp_violations(r.orders)), "report", "violation_examples")
+    findings = IV.investigation_findings(
+        IV.violation_overlap(r.orders), IV.anomaly_impact(r.orders, r.items, r.payments, r.customers),
+        IV.product_defect_overlap(r.products))
+    return wh.write(findings, "report", "investigation_findings")

@@ -8,6 +8,8 @@ from shopmarts import jobs
 from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
 from shopmarts.plans import facts as FX
+from shopmarts.plans import insights as IN
+from shopmarts.plans import investigation as IV
 from shopmarts.plans import kpis as K
 from shopmarts.plans import reconciliation as RC
 from shopmarts.plans import reports as P
@@ -57,6 +59,22 @@ CASES = [
     ("order_frequency", P.ORDER_FREQUENCY_SQL, (), False),
     ("customer_gmv_histogram", P.CUSTOMER_GMV_HISTOGRAM_SQL, (), False),
     ("category_sales_english", P.CATEGORY_SALES_ENGLISH_SQL, (), False),
+    ("delivery_time_by_month", IN.DELIVERY_TIME_BY_MONTH_SQL, (), True),
+    ("sales_by_customer_state", IN.SALES_BY_CUSTOMER_STATE_SQL, (), False),
+    ("best_selling_products", IN.BEST_SELLING_PRODUCTS_SQL, (), True),
+    ("installment_usage", IN.INSTALLMENT_USAGE_SQL, (), False),
+    ("review_score_by_delivery", IN.REVIEW_SCORE_BY_DELIVERY_SQL, (), False),
+    ("top_sellers", IN.TOP_SELLERS_SQL, (), True),
+    ("seller_monthly_sales", IN.SELLER_MONTHLY_SALES_SQL, (), False),
+    ("timestamp_violations", IV.TIMESTAMP_VIOLATIONS_SQL, (), False),
+    ("violation_overlap", IV.VIOLATION_OVERLAP_SQL, (), False),
+    ("affected_orders", IV.AFFECTED_ORDERS_SQL, (), False),
+    ("affected_status_share", IV.AFFECTED_STATUS_SHARE_SQL, (), False),
+    ("violation_examples", IV.VIOLATION_EXAMPLES_SQL, (), True),
+    ("anomaly_impact", IV.ANOMALY_IMPACT_SQL, (), False),
+    ("product_defect_overlap", IV.PRODUCT_DEFECT_OVERLAP_SQL, (), False),
+    ("affected_products", IV.AFFECTED_PRODUCTS_SQL, (), False),
+    ("anomaly_investigation", IV.ANOMALY_INVESTIGATION_SQL, (), False),
 ]
 
 
