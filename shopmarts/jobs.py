@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmarts.operators import rules as R
+from shopmarts.plans import approx as AX
 from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
 from shopmarts.plans import facts as FX
@@ -334,3 +335,18 @@ def anomaly_investigation(spark: SparkSession, source_dir: str,
         IV.violation_overlap(r.orders), IV.anomaly_impact(r.orders, r.items, r.payments, r.customers),
         IV.product_defect_overlap(r.products))
     return wh.write(findings, "report", "investigation_findings")
+
+
+# ---- approximate statistics -------------------------------------------------------------
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return AX.approx_monthly_customers(r.customers, r.orders)
+
+
+def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AX.approx_delivery_quantiles(clean_orders(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AX.approx_top_products(_raw(spark, source_dir).items)
