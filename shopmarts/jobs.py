@@ -8,12 +8,15 @@ a fresh folder under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmarts.operators import rules as R
 from shopmarts.plans import approx as AX
 from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
+from shopmarts.plans import dataflow as DF
 from shopmarts.plans import facts as FX
 from shopmarts.plans import insights as IN
 from shopmarts.plans import investigation as IV
@@ -350,3 +353,64 @@ def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return AX.approx_top_products(_raw(spark, source_dir).items)
+
+
+# ---- the layered dataflow --------------------------------------------------------------------
+# Each job below runs the stages it depends on into one fresh warehouse folder
+# (under the cluster's shared folder unless ``warehouse_dir`` is given).
+
+def staging_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return DF.staging_load(spark, source_dir, _warehouse(spark, "staging_load", warehouse_dir))
+
+
+def _through_staging(spark: SparkSession, source_dir: str, purpose: str,
+                     warehouse_dir: str | None) -> Warehouse:
+    wh = _warehouse(spark, purpose, warehouse_dir)
+    DF.staging_load(spark, source_dir, wh)
+    return wh
+
+
+def quality_scoring_run(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return DF.quality_scoring_run(_through_staging(spark, source_dir, "quality_scoring_run", warehouse_dir))
+
+
+def clean_layer_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return DF.clean_layer_build(_through_staging(spark, source_dir, "clean_layer_build", warehouse_dir))
+
+
+def _through_publish(spark: SparkSession, source_dir: str, purpose: str,
+                     warehouse_dir: str | None) -> tuple[Warehouse, DataFrame]:
+    wh = _through_staging(spark, source_dir, purpose, warehouse_dir)
+    DF.clean_layer_build(wh)
+    return wh, DF.analytics_publish(wh)
+
+
+def analytics_publish(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return _through_publish(spark, source_dir, "analytics_publish", warehouse_dir)[1]
+
+
+def report_export(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish and export the report; raises when the report gate fails."""
+    wh, _ = _through_publish(spark, source_dir, "report_export", warehouse_dir)
+    return DF.report_export(wh)
+
+
+def report_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                    at: _dt.datetime | None = None) -> DataFrame:
+    """Export the report and keep a copy labelled with ``at`` (default: now)."""
+    wh, _ = _through_publish(spark, source_dir, "report_snapshot", warehouse_dir)
+    DF.report_export(wh)
+    return DF.report_snapshot(wh, at or _dt.datetime.now().replace(microsecond=0))
+
+
+def baseline_validation(spark: SparkSession, source_dir: str, expected: DataFrame,
+                        warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the views and compare the 14 metrics with ``expected``; raises on any miss."""
+    wh, _ = _through_publish(spark, source_dir, "baseline_validation", warehouse_dir)
+    return DF.baseline_validation(wh, expected)
+
+
+def full_refresh(spark: SparkSession, source_dir: str, expected: DataFrame,
+                 warehouse_dir: str | None = None, snapshot_at: _dt.datetime | None = None) -> DataFrame:
+    wh = _warehouse(spark, "full_refresh", warehouse_dir)
+    return DF.full_refresh(spark, source_dir, wh, expected, snapshot_at)
