@@ -24,6 +24,9 @@ from shopmarts.plans import kpis as K
 from shopmarts.plans import reconciliation as RC
 from shopmarts.plans import reports as P
 from shopmarts.session import run_dir
+from shopmarts.streaming import ingest as SI
+from shopmarts.streaming import monthly as SM
+from shopmarts.streaming import quality as SQ
 from shopmarts.sources.tables import RawTables
 from shopmarts.sources.warehouse import Warehouse
 
@@ -414,3 +417,34 @@ def full_refresh(spark: SparkSession, source_dir: str, expected: DataFrame,
                  warehouse_dir: str | None = None, snapshot_at: _dt.datetime | None = None) -> DataFrame:
     wh = _warehouse(spark, "full_refresh", warehouse_dir)
     return DF.full_refresh(spark, source_dir, wh, expected, snapshot_at)
+
+
+# ---- streaming ---------------------------------------------------------------------------------
+# The raw export folder is read as a stream (the table's file picked by name);
+# progress and state live in a fresh folder under the cluster's shared folder.
+
+def _stem(table: str) -> str:
+    from shopmarts.sources.schemas import DEFAULT_FILES
+    return DEFAULT_FILES[table] + ".parquet"
+
+
+def streaming_order_ingest(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    d = state_dir or run_dir(spark, "streaming_order_ingest")
+    return SI.ingest_orders_until_caught_up(spark, source_dir, f"{d}/staging/orders",
+                                            f"{d}/_checkpoints/ingest", file_glob=_stem("orders"))
+
+
+def streaming_monthly_sales(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    d = state_dir or run_dir(spark, "streaming_monthly_sales")
+    return SM.streaming_monthly_sales(spark, source_dir, source_dir, d, orders_glob=_stem("orders"),
+                                      items_glob=_stem("order_items"))
+
+
+def streaming_order_quality(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    d = state_dir or run_dir(spark, "streaming_order_quality")
+    return SQ.streaming_order_quality(spark, source_dir, d, file_glob=_stem("orders"))
+
+
+def streaming_key_uniqueness(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    d = state_dir or run_dir(spark, "streaming_key_uniqueness")
+    return SQ.streaming_key_uniqueness(spark, source_dir, d, file_glob=_stem("orders"))
