@@ -448,3 +448,17 @@ def streaming_order_quality(spark: SparkSession, source_dir: str, state_dir: str
 def streaming_key_uniqueness(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     d = state_dir or run_dir(spark, "streaming_key_uniqueness")
     return SQ.streaming_key_uniqueness(spark, source_dir, d, file_glob=_stem("orders"))
+
+
+# ---- external database --------------------------------------------------------------------------
+
+def warehouse_table_roundtrip(spark: SparkSession, source_dir: str, url: str | None = None,
+                              table: str = "CLEAN_ORDERS") -> DataFrame:
+    """Write clean orders to a relational table (replacing it) and read it back.
+
+    Without ``url`` the database is a private in-memory one created for the run.
+    """
+    from shopmarts.sources import jdbc
+    target = url or jdbc.private_database_url()
+    return jdbc.roundtrip(clean_orders(spark, source_dir), target, table,
+                          driver=jdbc.DERBY_DRIVER if target.startswith("jdbc:derby:") else None)

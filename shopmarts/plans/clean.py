@@ -171,3 +171,5 @@ SELECT 'order_payments' AS source_table,
   CAST(to_json(t) AS VARCHAR) AS original_values_or_context
 FROM order_payments t WHERE payment_installments < 1
 """
+
+RAW_REVIEWS_SQL = "SELECT * FROM order_reviews"
