@@ -462,3 +462,18 @@ def warehouse_table_roundtrip(spark: SparkSession, source_dir: str, url: str | N
     target = url or jdbc.private_database_url()
     return jdbc.roundtrip(clean_orders(spark, source_dir), target, table,
                           driver=jdbc.DERBY_DRIVER if target.startswith("jdbc:derby:") else None)
+
+
+# ---- rule enforcement ---------------------------------------------------------------------------
+
+def enforce_rules(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply every catalogued rule's action; write kept tables and the quarantine
+    table to the ``enforced`` layer and return per-table counts of the stored rows."""
+    from shopmarts.plans import enforce as EN
+    raw = _raw(spark, source_dir).as_dict()
+    wh = _warehouse(spark, "enforce_rules", warehouse_dir)
+    stored = {}
+    for table, e in EN.enforce_rules(raw).items():
+        stored[table] = EN.Enforced(wh.write(e.kept, "enforced", table),
+                                    wh.write(e.quarantined, "enforced", f"{table}__quarantined"))
+    return EN.enforcement_summary(raw, stored)

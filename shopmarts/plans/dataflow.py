@@ -303,3 +303,46 @@ CLEAN_LAYER_BUILD_SQL = " UNION ALL ".join(
     + ["SELECT 'invalid_records', (SELECT COUNT(*) FROM products WHERE product_weight_g IS NULL "
        "OR product_length_cm IS NULL OR product_height_cm IS NULL OR product_width_cm IS NULL "
        "OR product_weight_g <= 0) + (SELECT COUNT(*) FROM order_payments WHERE payment_installments < 1)"])
+
+
+# ---- incremental refresh -----------------------------------------------------------------------------
+
+CLEAN_BUILDERS = {
+    "customers": C.clean_text_table, "orders": C.clean_orders, "order_items": C.clean_order_items,
+    "order_payments": C.clean_order_payments, "order_reviews": C.clean_order_reviews,
+    "products": C.clean_products, "sellers": C.clean_text_table,
+    "product_category_name_translation": C.clean_text_table,
+}
+
+
+def incremental_clean_refresh(wh: Warehouse, new_rows: Mapping[str, DataFrame], batch_id: str,
+                              files: Mapping[str, str] | None = None,
+                              detected_at: _dt.datetime | None = None) -> DataFrame:
+    """Clean only newly arrived raw rows, then republish the analytics views.
+
+    Cleaning is row-wise, so the new rows' clean output is written as its own
+    ``batch_id=<id>`` partition of each clean table (and of the quarantine
+    table); rerunning a batch replaces exactly that partition, so a retried
+    refresh never duplicates rows. The views are then rebuilt from the clean
+    layer, which now equals what a full rebuild over all raw rows gives.
+    Returns (layer, name, rows) for every clean table and view after the refresh.
+    """
+    files = dict(files or DEFAULT_FILES)
+    spark = wh.spark
+    for logical, df in new_rows.items():
+        out = CLEAN_BUILDERS[logical](df)
+        out.write.mode("overwrite").parquet(f"{wh.path('clean_batches', files[logical])}/batch_id={batch_id}")
+    if "products" in new_rows or "order_payments" in new_rows:
+        empty_p = spark.createDataFrame([], RAW_SCHEMAS["products"])
+        empty_pay = spark.createDataFrame([], RAW_SCHEMAS["order_payments"])
+        inv = C.invalid_records(new_rows.get("products", empty_p), new_rows.get("order_payments", empty_pay),
+                                detected_at or _now())
+        inv.write.mode("overwrite").parquet(f"{wh.path('quality_batches', 'invalid_records')}/batch_id={batch_id}")
+    clean = {logical: spark.read.parquet(wh.path("clean_batches", stem)).drop("batch_id")
+             for logical, stem in files.items()}
+    invalid = spark.read.parquet(wh.path("quality_batches", "invalid_records")).drop("batch_id")
+    views = {name: wh.write(df, "analytics", name) for name, df in build_views(clean, invalid).items()}
+    rows = [("clean", files[t], clean[t].count()) for t in files] + \
+        [("quality", "invalid_records", invalid.count())] + \
+        [("analytics", name, v.count()) for name, v in views.items()]
+    return spark.createDataFrame(rows, "layer string, name string, rows long")
