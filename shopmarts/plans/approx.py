@@ -21,9 +21,11 @@ def approx_monthly_customers(customers: DataFrame, orders: DataFrame, rsd: float
     ``rsd`` is the relative standard deviation of each estimate; 0.01 keeps
     estimates well within 5% of the exact counts. The set of months is exact.
     """
-    pairs = customers.select("customer_id", "customer_unique_id").join(
-        orders.select("customer_id", "order_id", "order_purchase_timestamp"), "customer_id", "inner")
-    return (pairs.groupBy(month_start("order_purchase_timestamp").alias("order_month"))
+    people = customers.select("customer_id", "customer_unique_id").distinct()
+    months = orders.select("customer_id", "order_id",
+                           month_start("order_purchase_timestamp").alias("order_month")).distinct()
+    pairs = people.join(months, "customer_id", "inner")
+    return (pairs.groupBy("order_month")
             .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("customers"),
                  F.approx_count_distinct("order_id", rsd).alias("orders"))
             .orderBy(F.col("order_month").asc_nulls_last()))

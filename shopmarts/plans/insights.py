@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopmarts.functions.columns import count_if, days_between, month_start, ratio
 from shopmarts.operators.aggregates import first_by_priority, ranked_top
 from shopmarts.plans.clean import clean_order_items, clean_order_payments, clean_order_reviews
-from shopmarts.plans.kpis import order_item_totals
+from shopmarts.plans.kpis import order_item_totals, person_order_pairs
 
 
 def _delivered(cleaned_orders: DataFrame) -> DataFrame:
@@ -50,13 +50,12 @@ def sales_by_customer_state(customers: DataFrame, orders: DataFrame, items: Data
     its order's item total. A person who moved counts in each state.
     """
     totals = order_item_totals(items).select("order_id", F.col("gmv").alias("p"))
-    pairs = (customers.select("customer_id", "customer_unique_id", "customer_state")
-             .join(orders.select("customer_id", "order_id"), "customer_id", "inner")
-             .join(totals, "order_id", "left"))
+    pairs = person_order_pairs(customers, orders, ["customer_state", "customer_unique_id"], totals)
+    weighted = F.col("p") * F.col("pairs").cast("decimal(20,0)")
     return (pairs.groupBy("customer_state")
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.count_distinct("customer_unique_id").alias("customers"),
-                 F.sum("p").alias("gmv"))
+                 F.sum(weighted).cast("decimal(28,2)").alias("gmv"))
             .orderBy(F.col("gmv").desc_nulls_last(), F.col("customer_state")))
 
 

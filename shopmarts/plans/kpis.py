@@ -28,10 +28,27 @@ def order_item_totals(items: DataFrame) -> DataFrame:
                                       F.sum("freight_value").alias("freight"))
 
 
-def _people_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """(person, order) pairs: customers rows joined to orders rows on customer_id."""
-    return customers.select("customer_id", "customer_unique_id").join(
-        orders.select("customer_id", "order_id"), "customer_id", "inner")
+def person_order_pairs(customers: DataFrame, orders: DataFrame, customer_cols: list[str],
+                       totals: DataFrame | None = None) -> DataFrame:
+    """Weighted (customer attributes, order) pairs without materialising repeats.
+
+    Semantically every customers row is paired with every orders row of the
+    same customer_id. Both sides are first reduced per key (customer rows per
+    (customer_id, attributes), order rows per (customer_id, order_id)), so the
+    join moves one row per distinct key combination and ``pairs`` carries how
+    many raw pairs each output row stands for. With ``totals`` the order's item
+    total ``p`` is attached. Also returns the order's first and last purchase time.
+    """
+    c = customers.groupBy("customer_id", *customer_cols).agg(F.count("*").alias("_c_rows"))
+    o = orders.groupBy("customer_id", "order_id").agg(
+        F.count("*").alias("_o_rows"), F.min("order_purchase_timestamp").alias("first_ts"),
+        F.max("order_purchase_timestamp").alias("last_ts"))
+    if totals is not None:
+        o = o.join(totals, "order_id", "left")
+    j = c.join(o, "customer_id", "inner")
+    extra = ["p"] if totals is not None else []
+    return j.select(*customer_cols, "order_id", (F.col("_c_rows") * F.col("_o_rows")).alias("pairs"),
+                    "first_ts", "last_ts", *extra)
 
 
 def order_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame,
@@ -44,10 +61,10 @@ def order_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame,
     orders, with or without items; the review average is per review row.
     """
     order_agg = orders.agg(F.count_distinct("order_id").alias("total_orders"))
-    per_person = (_people_orders(customers, orders)
-                  .filter(F.col("customer_unique_id").isNotNull())
-                  .select("customer_unique_id", "order_id").distinct()
-                  .groupBy("customer_unique_id").agg(F.count("*").alias("n_orders")))
+    people = customers.filter(F.col("customer_unique_id").isNotNull())
+    per_person = (person_order_pairs(people, orders, ["customer_unique_id"])
+                  .groupBy("customer_unique_id")
+                  .agg(F.count_distinct("order_id").alias("n_orders")))
     people_agg = per_person.agg(F.count("*").alias("total_customers"),
                                 count_if(F.col("n_orders") > 1).alias("repeat_customers"))
     ci = clean_order_items(items)
@@ -138,20 +155,15 @@ def customer_analysis(customers: DataFrame, orders: DataFrame, items: DataFrame)
     """Per person: distinct orders, item GMV, first and last purchase, and type.
 
     Pairs are customers rows joined to orders rows on customer_id (repeated rows
-    make extra pairs); each pair carries its order's item total. Two-level
-    aggregation: first per (person, order), then per person, so a person with
-    many orders is combined map-side.
+    make extra pairs); each pair carries its order's item total. Both sides are
+    reduced per key before the join, so repeats only add weight, never rows.
     """
     totals = order_item_totals(items).select("order_id", F.col("gmv").alias("p"))
-    pairs = (customers.select("customer_id", "customer_unique_id")
-             .join(orders.select("customer_id", "order_id", "order_purchase_timestamp"),
-                   "customer_id", "inner")
-             .join(totals, "order_id", "left"))
-    per_order = pairs.groupBy("customer_unique_id", "order_id").agg(
-        F.sum("p").alias("p"), F.min("order_purchase_timestamp").alias("first_ts"),
-        F.max("order_purchase_timestamp").alias("last_ts"))
-    return (per_order.groupBy("customer_unique_id")
-            .agg(F.count("*").alias("total_orders"), F.sum("p").alias("total_gmv"),
+    pairs = person_order_pairs(customers, orders, ["customer_unique_id"], totals)
+    weighted = F.col("p") * F.col("pairs").cast("decimal(20,0)")
+    return (pairs.groupBy("customer_unique_id")
+            .agg(F.count_distinct("order_id").alias("total_orders"),
+                 F.sum(weighted).cast("decimal(28,2)").alias("total_gmv"),
                  F.min("first_ts").alias("first_order_date"),
                  F.max("last_ts").alias("last_order_date"))
             .withColumn("customer_type", F.when(F.col("total_orders") > 1, F.lit("Repeat"))
