@@ -17,6 +17,7 @@ from shopmarts.plans import approx as AX
 from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
 from shopmarts.plans import dataflow as DF
+from shopmarts.plans import extras as EX
 from shopmarts.plans import facts as FX
 from shopmarts.plans import insights as IN
 from shopmarts.plans import investigation as IV
@@ -477,3 +478,20 @@ def enforce_rules(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
         stored[table] = EN.Enforced(wh.write(e.kept, "enforced", table),
                                     wh.write(e.quarantined, "enforced", f"{table}__quarantined"))
     return EN.enforcement_summary(raw, stored)
+
+
+# ---- further views ----------------------------------------------------------------------------
+
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return EX.seller_delivery_performance(r.items, C.clean_orders(r.orders))
+
+
+def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return EX.category_review_scores(r.items, r.products, r.reviews)
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return EX.customer_cohorts(r.customers, r.orders)

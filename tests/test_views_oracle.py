@@ -7,6 +7,7 @@ import pytest
 from shopmarts import jobs
 from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
+from shopmarts.plans import extras as EX
 from shopmarts.plans import facts as FX
 from shopmarts.plans import insights as IN
 from shopmarts.plans import investigation as IV
@@ -75,6 +76,9 @@ CASES = [
     ("product_defect_overlap", IV.PRODUCT_DEFECT_OVERLAP_SQL, (), False),
     ("affected_products", IV.AFFECTED_PRODUCTS_SQL, (), False),
     ("anomaly_investigation", IV.ANOMALY_INVESTIGATION_SQL, (), False),
+    ("seller_delivery_performance", EX.SELLER_DELIVERY_PERFORMANCE_SQL, (), True),
+    ("category_review_scores", EX.CATEGORY_REVIEW_SCORES_SQL, (), True),
+    ("customer_cohorts", EX.CUSTOMER_COHORTS_SQL, (), True),
 ]
 
 
