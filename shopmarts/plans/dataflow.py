@@ -11,7 +11,9 @@ three gate checks and fourteen baseline metrics.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +41,8 @@ def _now() -> _dt.datetime:
 # ---- stage 1: staging ---------------------------------------------------------------
 
 def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
-                 files: Mapping[str, str] | None = None, fmt: str = "parquet") -> DataFrame:
+                 files: Mapping[str, str] | None = None, fmt: str = "parquet",
+                 concurrency: int = 4) -> DataFrame:
     """Load each raw export under its declared schema into ``staging/<input name>``.
 
     Values are stored unchanged. Source rows are counted while the table is
@@ -48,18 +51,25 @@ def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
     skipped while the others load.
     """
     files = dict(files or DEFAULT_FILES)
-    rows = []
+    present, rows = {}, []
     for logical, stem in files.items():
         path = f"{source_dir.rstrip('/')}/{stem}.{fmt}"
-        if not path_exists(spark, path):
+        if path_exists(spark, path):
+            present[stem] = (logical, path)
+        else:
             rows.append((stem, None, None, "MISSING"))
-            continue
-        obs = Observation(f"staging_{stem}")
+
+    def load(item):
+        stem, (logical, path) = item
+        obs = Observation(f"staging_{stem}_{uuid.uuid4().hex}")
         df = spark.read.schema(RAW_SCHEMAS[logical]).format(fmt).load(path)
         stored = wh.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), "staging", stem)
         source_rows = int(obs.get["rows"])
         staged_rows = stored.count()
-        rows.append((stem, source_rows, staged_rows, "OK" if source_rows == staged_rows else "MISMATCH"))
+        return (stem, source_rows, staged_rows, "OK" if source_rows == staged_rows else "MISMATCH")
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        rows += list(pool.map(load, present.items()))
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
@@ -99,10 +109,9 @@ def clean_layer_build(wh: Warehouse, files: Mapping[str, str] | None = None,
         "sellers": C.clean_text_table, "product_category_name_translation": C.clean_text_table,
     }
     spark = wh.spark
-    out = []
-    for logical, build in builders.items():
-        stored = wh.write(build(s[logical]), "clean", files[logical])
-        out.append((files[logical], stored.count()))
+    counts = wh.write_all({files[t]: build(s[t]) for t, build in builders.items()}, "clean",
+                          after=lambda name, stored: stored.count())
+    out = [(files[t], counts[files[t]]) for t in builders]
     invalid = wh.write(C.invalid_records(s["products"], s["order_payments"], detected_at or _now()),
                        "quality", "invalid_records")
     out.append(("invalid_records", invalid.count()))
@@ -140,7 +149,7 @@ def analytics_publish(wh: Warehouse, files: Mapping[str, str] | None = None) ->
     informational view-against-base-table checks over the published data."""
     clean = clean_tables(wh, files)
     invalid = wh.read("quality", "invalid_records")
-    published = {name: wh.write(df, "analytics", name) for name, df in build_views(clean, invalid).items()}
+    published = wh.write_all(build_views(clean, invalid), "analytics")
     return RC.kpi_reconciliation(
         published["order_kpis"], published["monthly_sales"], published["category_sales"],
         published["payment_analysis"], clean["order_items"], clean["orders"], clean["customers"],
@@ -190,10 +199,9 @@ def report_export(wh: Warehouse) -> DataFrame:
     gate = RC.report_gate(views["order_kpis"], views["category_sales"], views["monthly_sales"])
     require_all_passed(gate, "report gate")
     data = report_datasets(views)
-    rows = []
-    for section, source, grain, purpose in REPORT_SECTIONS:
-        stored = wh.write(data[source], "report", source)
-        rows.append((section, source, grain, purpose, stored.count()))
+    counts = wh.write_all(data, "report", after=lambda name, stored: stored.count())
+    rows = [(section, source, grain, purpose, counts[source])
+            for section, source, grain, purpose in REPORT_SECTIONS]
     manifest = wh.spark.createDataFrame(
         rows, "section string, source string, grain string, purpose string, rows long")
     return wh.write(manifest, "report", "_manifest")
@@ -288,7 +296,8 @@ def full_refresh(spark: SparkSession, source_dir: str, wh: Warehouse, expected:
                + [("clean", stem) for stem in files.values()]
                + [("analytics", v) for v in VIEW_NAMES]
                + [("report", source) for _, source, _, _ in REPORT_SECTIONS])
-    rows = [(layer, name, wh.read(layer, name).count()) for layer, name in outputs]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(lambda o: (o[0], o[1], wh.read(o[0], o[1]).count()), outputs))
     return spark.createDataFrame(rows, "layer string, name string, rows long")
 
 
@@ -341,7 +350,7 @@ def incremental_clean_refresh(wh: Warehouse, new_rows: Mapping[str, DataFrame],
     clean = {logical: spark.read.parquet(wh.path("clean_batches", stem)).drop("batch_id")
              for logical, stem in files.items()}
     invalid = spark.read.parquet(wh.path("quality_batches", "invalid_records")).drop("batch_id")
-    views = {name: wh.write(df, "analytics", name) for name, df in build_views(clean, invalid).items()}
+    views = wh.write_all(build_views(clean, invalid), "analytics")
     rows = [("clean", files[t], clean[t].count()) for t in files] + \
         [("quality", "invalid_records", invalid.count())] + \
         [("analytics", name, v.count()) for name, v in views.items()]

@@ -8,6 +8,9 @@ storage, so later steps and counts see exactly what was stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("staging", "quality", "clean", "analytics", "report")
@@ -31,6 +34,19 @@ class Warehouse:
         w.save(self.path(layer, name))
         return self.read(layer, name)
 
+    def write_all(self, frames: Mapping[str, DataFrame], layer: str, concurrency: int = 4,
+                  after: Callable[[str, DataFrame], object] | None = None) -> dict[str, object]:
+        """Replace several independent tables of a layer, running up to
+        ``concurrency`` write jobs at once so small tables do not leave the
+        cluster idle. ``after(name, stored)`` runs for each stored table (for
+        example a count) and its result is returned per name."""
+        def one(item):
+            name, df = item
+            stored = self.write(df, layer, name)
+            return name, (after(name, stored) if after else stored)
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            return dict(pool.map(one, frames.items()))
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(layer, name))
 
