@@ -144,12 +144,20 @@ def build_views(clean: Mapping[str, DataFrame], invalid: DataFrame) -> dict[str,
     }
 
 
-def analytics_publish(wh: Warehouse, files: Mapping[str, str] | None = None) -> DataFrame:
+def analytics_publish(wh: Warehouse, files: Mapping[str, str] | None = None,
+                      register_views: bool = True) -> DataFrame:
     """Publish the eight views to ``analytics/<view>`` and return the eight
-    informational view-against-base-table checks over the published data."""
+    informational view-against-base-table checks over the published data.
+
+    With ``register_views`` each published dataset is also registered under its
+    name, so later steps and SQL users read it with ``spark.table(name)``.
+    """
     clean = clean_tables(wh, files)
     invalid = wh.read("quality", "invalid_records")
     published = wh.write_all(build_views(clean, invalid), "analytics")
+    if register_views:
+        for name, df in published.items():
+            df.createOrReplaceTempView(name)
     return RC.kpi_reconciliation(
         published["order_kpis"], published["monthly_sales"], published["category_sales"],
         published["payment_analysis"], clean["order_items"], clean["orders"], clean["customers"],

@@ -50,3 +50,14 @@ def test_database_round_trip_is_exact(spark):
     again = roundtrip(cleaned, private_database_url("shared_for_test"), "T")
     again = roundtrip(cleaned, private_database_url("shared_for_test"), "T")
     assert again.count() == cleaned.count()
+
+
+def test_optional_na_tokens(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as f:
+        f.write('customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n'
+                '"c1","u1","01037",NA,"SP"\n')
+    kept = read_csv_export(spark, folder, RAW_SCHEMAS["customers"]).collect()[0]
+    assert kept["customer_city"] == "NA"
+    nulled = read_csv_export(spark, folder, RAW_SCHEMAS["customers"], na_tokens=("NA",)).collect()[0]
+    assert nulled["customer_city"] is None and nulled["customer_zip_code_prefix"] == "01037"

@@ -92,3 +92,22 @@ def test_key_uniqueness_stream_sees_repeats_far_apart(spark):
     assert got["total_records"] == all_rows.count()
     assert got["failed_records"] == exact.filter("count > 1").count()
     assert got["status"] == "FAIL"
+
+
+def test_monthly_sales_stream_restarts_without_loss_or_duplicates(spark):
+    import shutil
+    work = tempfile.mkdtemp(prefix="monthly-restart-")
+    _split(spark.read.parquet(f"{SRC}/shop_orders.parquet"), f"{work}/all_orders", 4)
+    _split(spark.read.parquet(f"{SRC}/order_items.parquet"), f"{work}/all_items", 4)
+    orders, items = _files(f"{work}/all_orders"), _files(f"{work}/all_items")
+    os_dir, it_dir = f"{work}/orders", f"{work}/items"
+    shutil.os.makedirs(os_dir)
+    shutil.os.makedirs(it_dir)
+    for f in orders[:1] + items[2:]:
+        shutil.copy(f, os_dir if f in orders else it_dir)
+    SM.streaming_monthly_sales(spark, os_dir, it_dir, f"{work}/state", max_files_per_trigger=1)
+    for f in orders[1:] + items[:2]:
+        shutil.copy(f, os_dir if f in orders else it_dir)
+    SM.streaming_monthly_sales(spark, os_dir, it_dir, f"{work}/state", max_files_per_trigger=1)
+    got = SM.streaming_monthly_sales(spark, os_dir, it_dir, f"{work}/state")
+    assert_same_rows(got, spark_rows(jobs.monthly_sales(spark, SRC)))
