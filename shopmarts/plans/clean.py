@@ -34,12 +34,13 @@ def _weight_unusable(products: DataFrame) -> Column:
 
 def clean_products(products: DataFrame) -> DataFrame:
     """Products typed to cents; all four measures nulled when the weight is missing
-    or not positive. The row and its (possibly null) category are kept."""
-    typed = {c: MONEY for c in products.columns if c not in ("product_id", "product_category_name")}
-    weight_bad = _weight_unusable(products)
-    masked = {c: F.when(weight_bad, F.lit(None).cast(MONEY)).otherwise(F.col(c).cast(MONEY))
-              for c in PRODUCT_MEASURES}
-    return conform(products, {**typed, **masked})
+    or not positive. The row and its (possibly null) category are kept.
+
+    The weight test runs on the raw value, before rounding to cents.
+    """
+    masked = mask(products, _weight_unusable(products), PRODUCT_MEASURES)
+    return conform(masked, {c: MONEY for c in products.columns
+                            if c not in ("product_id", "product_category_name")})
 
 
 def product_quarantine(products: DataFrame) -> DataFrame:
