@@ -21,11 +21,17 @@ def money(c: str | Column) -> Column:
     return col_of(c).cast(MONEY)
 
 
-def to_int(c: str | Column) -> Column:
-    """Whole-number column as int; a value out of the int range raises rather than wraps."""
-    c = col_of(c)
-    return F.when(c.between(-2147483648, 2147483647) | c.isNull(), c.cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit("value out of int range: "), c.cast("string"))).cast("int"))
+def to_int_sql(name: str) -> str:
+    """SQL for a whole-number column as int; a value out of the int range raises
+    (whatever the session's ANSI setting) rather than wrapping or becoming null."""
+    c = f"`{name}`"
+    return (f"CASE WHEN {c} IS NULL OR {c} BETWEEN -2147483648 AND 2147483647 THEN CAST({c} AS INT) "
+            f"ELSE CAST(raise_error(concat('value out of int range: ', CAST({c} AS STRING))) AS INT) END")
+
+
+def to_int(name: str) -> Column:
+    """Column form of :func:`to_int_sql`."""
+    return F.expr(to_int_sql(name))
 
 
 def month_start(ts: str | Column) -> Column:

@@ -6,7 +6,7 @@ pipelined stage with no shuffle, whatever the data volume.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,28 +14,29 @@ from pyspark.sql import functions as F
 from shopmarts.functions.columns import row_json
 
 
-def conform(df: DataFrame, types: dict[str, Column | str]) -> DataFrame:
-    """Select every column, replacing those named in ``types``.
+def conform(df: DataFrame, types: Mapping[str, str] | None = None,
+            exprs: Mapping[str, str] | None = None) -> DataFrame:
+    """Select every column in order, casting those named in ``types`` (column ->
+    Spark type name) and computing those in ``exprs`` (column -> SQL expression).
 
-    A value is either a Spark type name (the column is cast to it) or a ready
-    Column expression. Column order is kept.
+    The projection is one SQL select list, so it costs one call to build.
     """
+    types, exprs = dict(types or {}), dict(exprs or {})
     out = []
     for name in df.columns:
-        spec = types.get(name)
-        if spec is None:
-            out.append(F.col(name))
-        elif isinstance(spec, str):
-            out.append(F.col(name).cast(spec).alias(name))
+        q = f"`{name}`"
+        if name in exprs:
+            out.append(f"{exprs[name]} AS {q}")
+        elif name in types:
+            out.append(f"CAST({q} AS {types[name]}) AS {q}")
         else:
-            out.append(spec.alias(name))
-    return df.select(*out)
+            out.append(q)
+    return df.selectExpr(*out)
 
 
-def mask(df: DataFrame, condition: Column, cols: Sequence[str]) -> DataFrame:
-    """Null the given columns on rows where ``condition`` holds; all rows are kept."""
-    return conform(df, {c: F.when(condition, F.lit(None).cast(df.schema[c].dataType))
-                           .otherwise(F.col(c)) for c in cols})
+def mask(df: DataFrame, condition: str, cols: Sequence[str]) -> DataFrame:
+    """Null the given columns on rows where the SQL ``condition`` holds; all rows are kept."""
+    return conform(df, exprs={c: f"CASE WHEN {condition} THEN NULL ELSE `{c}` END" for c in cols})
 
 
 def repair_chronology(df: DataFrame, chain: Sequence[str]) -> DataFrame:
@@ -51,16 +52,14 @@ def repair_chronology(df: DataFrame, chain: Sequence[str]) -> DataFrame:
     out = []
     for name in df.columns:
         if name in pairs:
-            s, p = F.col(name), F.col(pairs[name])
-            broken = s.isNotNull() & p.isNotNull() & (s < p)
-            flag = (F.when(s.isNull(), F.lit(None).cast("boolean"))
-                    .when(broken, F.lit(False)).otherwise(F.lit(True)))
-            out.append(flag.alias(f"is_{name}_valid"))
-            out.append(F.when(broken, F.lit(None).cast(df.schema[name].dataType))
-                       .otherwise(s).alias(name))
+            s, p = f"`{name}`", f"`{pairs[name]}`"
+            broken = f"({s} IS NOT NULL AND {p} IS NOT NULL AND {s} < {p})"
+            out.append(f"CASE WHEN {s} IS NULL THEN CAST(NULL AS BOOLEAN) WHEN {broken} THEN false "
+                       f"ELSE true END AS `is_{name}_valid`")
+            out.append(f"CASE WHEN {broken} THEN NULL ELSE {s} END AS {s}")
         else:
-            out.append(F.col(name))
-    return df.select(*out)
+            out.append(f"`{name}`")
+    return df.selectExpr(*out)
 
 
 QUARANTINE_COLUMNS = ("source_table", "record_identifier", "rule_id", "rule_name",

@@ -1,6 +1,6 @@
 """Reconciliation: compare pairs of one-row measures and report each comparison.
 
-A check is (name, expected, actual, rule). Expected and actual are Column
+A check is (name, expected, actual, rule). Expected and actual are SQL
 expressions over one-row aggregates; every check becomes a row with
 ``expected``, ``actual``, ``difference = actual - expected`` and ``passed``.
 Differences are computed on the exact values (decimals stay decimals) and only
@@ -12,36 +12,44 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 CHECK_COLUMNS = ("check_name", "expected", "actual", "difference", "passed")
 
 
 @dataclass(frozen=True)
 class Check:
-    """``mode``: 'exact' (null equals null), 'within' (|diff| <= tol, a null fails),
-    'below' (|diff| < tol, a null fails) or 'equal' (equal and both non-null)."""
+    """A comparison of two SQL expressions over a one-row frame of measures.
+
+    ``mode``: 'exact' (null equals null), 'within' (|diff| <= tol, a null fails),
+    'below' (|diff| < tol, a null fails) or 'equal' (equal and both non-null).
+    """
 
     name: str
-    expected: Column
-    actual: Column
+    expected: str
+    actual: str
     mode: str = "exact"
     tolerance: float = 0.0
 
-    def passed(self) -> Column:
-        e, a = self.expected, self.actual
+    def passed_sql(self) -> str:
+        e, a = f"({self.expected})", f"({self.actual})"
         if self.mode == "exact":
-            return e.eqNullSafe(a)
+            return f"{e} <=> {a}"
         if self.mode == "equal":
-            return F.coalesce(e == a, F.lit(False))
-        diff = F.abs(a - e)
+            return f"coalesce({e} = {a}, false)"
         if self.mode == "within":
-            return F.coalesce(diff <= F.lit(self.tolerance), F.lit(False))
+            return f"coalesce(abs({a} - {e}) <= {self.tolerance!r}, false)"
         if self.mode == "below":
-            return F.coalesce(diff < F.lit(self.tolerance), F.lit(False))
+            return f"coalesce(abs({a} - {e}) < {self.tolerance!r}, false)"
         raise ValueError(f"unknown check mode {self.mode!r}")
 
+    def row_sql(self) -> str:
+        name = self.name.replace("'", "\\'")
+        return (f"struct('{name}' AS check_name, CAST(({self.expected}) AS DOUBLE) AS expected, "
+                f"CAST(({self.actual}) AS DOUBLE) AS actual, "
+                f"CAST(({self.actual}) - ({self.expected}) AS DOUBLE) AS difference, "
+                f"{self.passed_sql()} AS passed)")
+
 
 def one_row(*frames: DataFrame) -> DataFrame:
     """Combine one-row aggregates side by side (each side is a single row)."""
@@ -53,13 +61,7 @@ def one_row(*frames: DataFrame) -> DataFrame:
 
 def reconcile(measures: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check over a one-row frame of measures."""
-    rows = F.array(*[F.struct(
-        F.lit(c.name).alias("check_name"),
-        c.expected.cast("double").alias("expected"),
-        c.actual.cast("double").alias("actual"),
-        (c.actual - c.expected).cast("double").alias("difference"),
-        c.passed().alias("passed")) for c in checks])
-    return measures.select(F.inline(rows))
+    return measures.selectExpr("inline(array(" + ", ".join(c.row_sql() for c in checks) + "))")
 
 
 class CheckFailed(RuntimeError):

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.functions.columns import count_if
 
 RESULT_COLUMNS = ("rule_id", "table_name", "column_name", "quality_dimension", "severity",
                   "total_records", "failed_records", "failure_percentage", "status")
@@ -45,14 +44,18 @@ class RowRule:
     in_scope: str | None = None
     severity: str = "HIGH"
 
+    def total_sql(self) -> str:
+        return "count(*)" if self.in_scope is None else f"count(CASE WHEN {self.in_scope} THEN 1 END)"
+
+    def failed_sql(self) -> str:
+        cond = self.fails if self.in_scope is None else f"({self.in_scope}) AND ({self.fails})"
+        return f"count(CASE WHEN {cond} THEN 1 END)"
+
     def total(self) -> Column:
-        return F.count("*") if self.in_scope is None else count_if(F.expr(self.in_scope))
+        return F.expr(self.total_sql())
 
     def failed(self) -> Column:
-        cond = F.expr(self.fails)
-        if self.in_scope is not None:
-            cond = F.expr(self.in_scope) & cond
-        return count_if(cond)
+        return F.expr(self.failed_sql())
 
 
 def completeness(table: str, column: str, severity: str = "HIGH") -> RowRule:
@@ -129,10 +132,16 @@ class ForeignKeyRule:
 Rule = RowRule | UniqueKeyRule | ForeignKeyRule
 
 
-def _meta(rule: Rule) -> list[Column]:
-    return [F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.table).alias("table_name"),
-            F.lit(rule.column_name).alias("column_name"),
-            F.lit(rule.dimension).alias("quality_dimension"), F.lit(rule.severity).alias("severity")]
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _meta_sql(rule: Rule) -> list[str]:
+    return [f"{_sql_text(rule.rule_id)} AS rule_id", f"{_sql_text(rule.table)} AS table_name",
+            f"{_sql_text(rule.column_name)} AS column_name",
+            f"{_sql_text(rule.dimension)} AS quality_dimension",
+            f"{_sql_text(rule.severity)} AS severity"]
 
 
 def row_rule_counts(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
@@ -140,23 +149,24 @@ def row_rule_counts(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
 
     The result has one row per rule (meta columns, ``total_records``,
     ``failed_records``). Counts are additive, so partial results over disjoint
-    slices of a table (micro-batches, for instance) can be summed.
+    slices of a table (micro-batches, for instance) can be summed. The
+    aggregate is written as SQL expressions, parsed once by Spark.
     """
     aggs = []
     for i, r in enumerate(rules):
-        aggs += [r.total().alias(f"t{i}"), r.failed().alias(f"f{i}")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(*_meta(r), F.col(f"t{i}").cast("long").alias("total_records"),
-                              F.col(f"f{i}").cast("long").alias("failed_records"))
-                     for i, r in enumerate(rules)])
-    return wide.select(F.inline(rows))
+        aggs += [f"{r.total_sql()} AS t{i}", f"{r.failed_sql()} AS f{i}"]
+    rows = ", ".join(
+        "struct(" + ", ".join(_meta_sql(r) + [f"CAST(t{i} AS BIGINT) AS total_records",
+                                            f"CAST(f{i} AS BIGINT) AS failed_records"]) + ")"
+        for i, r in enumerate(rules))
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({rows}))")
 
 
 def unique_key_counts(df: DataFrame, rule: UniqueKeyRule) -> DataFrame:
     per_key = df.groupBy(*rule.keys).agg(F.count("*").alias("n"))
-    return per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"),
-                       count_if(F.col("n") > 1).cast("long").alias("failed_records")
-                       ).select(*_meta(rule), "total_records", "failed_records")
+    return per_key.selectExpr("CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records",
+                              "count(CASE WHEN n > 1 THEN 1 END) AS failed_records").selectExpr(
+        *_meta_sql(rule), "total_records", "failed_records")
 
 
 def foreign_key_counts(child: DataFrame, parent: DataFrame, rule: ForeignKeyRule) -> DataFrame:
@@ -164,10 +174,10 @@ def foreign_key_counts(child: DataFrame, parent: DataFrame, rule: ForeignKeyRule
     parent_keys = (parent.select(F.col(rule.parent_column).alias("_k"))
                    .filter(F.col("_k").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
     joined = per_key.join(parent_keys, "_k", "left")
-    return joined.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"),
-        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("n"))), F.lit(0)).cast("long")
-        .alias("failed_records")).select(*_meta(rule), "total_records", "failed_records")
+    return joined.selectExpr(
+        "CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records",
+        "CAST(coalesce(sum(CASE WHEN _hit IS NULL THEN n END), 0) AS BIGINT) AS failed_records"
+    ).selectExpr(*_meta_sql(rule), "total_records", "failed_records")
 
 
 def finalize(counts: DataFrame) -> DataFrame:
@@ -175,13 +185,12 @@ def finalize(counts: DataFrame) -> DataFrame:
 
     PASS when nothing failed; otherwise FAIL for HIGH severity and WARN for LOW.
     """
-    pct = F.coalesce(F.try_divide(F.col("failed_records").cast("double") * 100.0,
-                                  F.col("total_records").cast("double")), F.lit(0.0))
-    status = (F.when(F.col("failed_records") == 0, F.lit("PASS"))
-              .when(F.col("severity") == "LOW", F.lit("WARN")).otherwise(F.lit("FAIL")))
-    return counts.select("rule_id", "table_name", "column_name", "quality_dimension", "severity",
-                         "total_records", "failed_records", pct.alias("failure_percentage"),
-                         status.alias("status"))
+    return counts.selectExpr(
+        "rule_id", "table_name", "column_name", "quality_dimension", "severity", "total_records",
+        "failed_records",
+        "coalesce(try_divide(CAST(failed_records AS DOUBLE) * 100.0, CAST(total_records AS DOUBLE)), 0.0)"
+        " AS failure_percentage",
+        "CASE WHEN failed_records = 0 THEN 'PASS' WHEN severity = 'LOW' THEN 'WARN' ELSE 'FAIL' END AS status")
 
 
 def rule_counts(tables: Mapping[str, DataFrame], rules: Iterable[Rule]) -> DataFrame:
@@ -212,7 +221,7 @@ def score(tables: Mapping[str, DataFrame], rules: Iterable[Rule]) -> DataFrame:
 
 def status_summary(results: DataFrame) -> DataFrame:
     """One row: number of rules and how many passed, warned and failed."""
-    return results.agg(F.count("*").alias("total_rules"),
-                       count_if(F.col("status") == "PASS").alias("passed"),
-                       count_if(F.col("status") == "WARN").alias("warned"),
-                       count_if(F.col("status") == "FAIL").alias("failed"))
+    return results.selectExpr("count(*) AS total_rules",
+                              "count(CASE WHEN status = 'PASS' THEN 1 END) AS passed",
+                              "count(CASE WHEN status = 'WARN' THEN 1 END) AS warned",
+                              "count(CASE WHEN status = 'FAIL' THEN 1 END) AS failed")

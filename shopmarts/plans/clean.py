@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.functions.columns import MONEY, ntz_literal, to_int
+from shopmarts.functions.columns import MONEY, ntz_literal, to_int_sql
 from shopmarts.operators.cleaning import conform, mask, quarantine, repair_chronology
 from shopmarts.sources.schemas import ORDER_CHAIN, PRODUCT_MEASURES
 
@@ -27,9 +27,8 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return repair_chronology(orders, ORDER_CHAIN)
 
 
-def _weight_unusable(products: DataFrame) -> Column:
-    w = F.col("product_weight_g")
-    return w.isNull() | (w <= 0)
+# A product weight that makes all four physical measures unusable.
+WEIGHT_UNUSABLE_SQL = "(product_weight_g IS NULL OR product_weight_g <= 0)"
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -38,9 +37,9 @@ def clean_products(products: DataFrame) -> DataFrame:
 
     The weight test runs on the raw value, before rounding to cents.
     """
-    masked = mask(products, _weight_unusable(products), PRODUCT_MEASURES)
-    return conform(masked, {c: MONEY for c in products.columns
-                            if c not in ("product_id", "product_category_name")})
+    masked = mask(products, WEIGHT_UNUSABLE_SQL, PRODUCT_MEASURES)
+    return conform(masked, types={c: MONEY for c in products.columns
+                                  if c not in ("product_id", "product_category_name")})
 
 
 def product_quarantine(products: DataFrame) -> DataFrame:
@@ -65,13 +64,13 @@ def product_quarantine(products: DataFrame) -> DataFrame:
 
 def clean_order_items(items: DataFrame) -> DataFrame:
     """Items typed: item number as int, price and freight in cents. Negative prices stay."""
-    return conform(items, {"order_item_id": to_int("order_item_id"),
-                           "price": MONEY, "freight_value": MONEY})
+    return conform(items, types={"price": MONEY, "freight_value": MONEY},
+                   exprs={"order_item_id": to_int_sql("order_item_id")})
 
 
 def clean_order_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews with the score as int; text untouched, out-of-range scores kept."""
-    return conform(reviews, {"review_score": to_int("review_score")})
+    return conform(reviews, exprs={"review_score": to_int_sql("review_score")})
 
 
 def clean_order_payments(payments: DataFrame) -> DataFrame:
@@ -81,9 +80,9 @@ def clean_order_payments(payments: DataFrame) -> DataFrame:
     are dropped here and recorded nowhere (the enforcement plan closes that gap).
     """
     kept = payments.filter(F.col("payment_installments") >= 1)
-    return conform(kept, {"payment_sequential": to_int("payment_sequential"),
-                          "payment_installments": to_int("payment_installments"),
-                          "payment_value": MONEY})
+    return conform(kept, types={"payment_value": MONEY},
+                   exprs={"payment_sequential": to_int_sql("payment_sequential"),
+                          "payment_installments": to_int_sql("payment_installments")})
 
 
 def payment_quarantine(payments: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def payment_quarantine(payments: DataFrame) -> DataFrame:
 
 def clean_text_table(df: DataFrame) -> DataFrame:
     """A dimension table with every column as text (customers, sellers, translations)."""
-    return conform(df, {c: "string" for c in df.columns})
+    return conform(df, types={c: "string" for c in df.columns})
 
 
 def invalid_records(products: DataFrame, payments: DataFrame,

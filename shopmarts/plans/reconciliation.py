@@ -93,16 +93,15 @@ def kpi_reconciliation(kpis: DataFrame, monthly: DataFrame, category: DataFrame,
         category.agg(F.sum("gmv").alias("v_category_gmv")),
         monthly.agg(F.sum("gmv").alias("v_monthly_gmv"),
                     F.sum("total_orders").alias("v_monthly_orders")))
-    c = F.col
     checks = [
-        Check("gmv", c("b_gmv"), c("gmv")),
-        Check("freight", c("b_freight"), c("total_freight")),
-        Check("orders", c("b_orders"), c("total_orders")),
-        Check("customers", c("b_customers"), c("total_customers")),
-        Check("payments", c("b_payments"), c("v_payments")),
-        Check("category_gmv", c("b_gmv"), c("v_category_gmv")),
-        Check("monthly_gmv", c("b_gmv"), c("v_monthly_gmv")),
-        Check("monthly_orders", c("b_orders"), c("v_monthly_orders")),
+        Check("gmv", "b_gmv", "gmv"),
+        Check("freight", "b_freight", "total_freight"),
+        Check("orders", "b_orders", "total_orders"),
+        Check("customers", "b_customers", "total_customers"),
+        Check("payments", "b_payments", "v_payments"),
+        Check("category_gmv", "b_gmv", "v_category_gmv"),
+        Check("monthly_gmv", "b_gmv", "v_monthly_gmv"),
+        Check("monthly_orders", "b_orders", "v_monthly_orders"),
     ]
     return reconcile(base.crossJoin(views), checks)
 
@@ -119,11 +118,10 @@ def report_gate(kpis: DataFrame, category: DataFrame, monthly: DataFrame,
                 category.agg(F.coalesce(F.sum("gmv"), _zero()).alias("cat_gmv")),
                 monthly.agg(F.coalesce(F.sum("gmv"), _zero()).alias("mon_gmv"),
                             F.coalesce(F.sum("total_orders"), _zero()).alias("mon_orders")))
-    c = F.col
     return reconcile(m, [
-        Check("category_gmv", c("gmv"), c("cat_gmv"), "within", tolerance),
-        Check("monthly_gmv", c("gmv"), c("mon_gmv"), "within", tolerance),
-        Check("monthly_orders", c("total_orders"), c("mon_orders"), "equal"),
+        Check("category_gmv", "gmv", "cat_gmv", "within", tolerance),
+        Check("monthly_gmv", "gmv", "mon_gmv", "within", tolerance),
+        Check("monthly_orders", "total_orders", "mon_orders", "equal"),
     ])
 
 
@@ -134,9 +132,8 @@ def report_cross_checks(kpis: DataFrame, customers_view: DataFrame, payments_vie
                 customers_view.agg(F.coalesce(F.sum("total_orders"), _zero()).alias("c_orders")),
                 clean_payments.agg(F.coalesce(F.sum("payment_value"), _zero()).alias("b_pay")),
                 payments_view.agg(F.coalesce(F.sum("total_payment_value"), _zero()).alias("v_pay")))
-    c = F.col
-    return reconcile(m, [Check("customer_orders", c("k_orders"), c("c_orders"), "equal"),
-                         Check("payment_total", c("b_pay"), c("v_pay"), "equal")])
+    return reconcile(m, [Check("customer_orders", "k_orders", "c_orders", "equal"),
+                         Check("payment_total", "b_pay", "v_pay", "equal")])
 
 
 def payment_gap(items: DataFrame, payments: DataFrame) -> DataFrame:

@@ -29,9 +29,14 @@ class RawTables:
     source_dir: str
     files: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_FILES))
     fmt: str = "parquet"
+    _frames: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.source_dir, table, self.files, self.fmt)
+        """The table's DataFrame; one handle per table, shared by every plan built
+        from this object (the file listing and schema resolution happen once)."""
+        if table not in self._frames:
+            self._frames[table] = read_raw(self.spark, self.source_dir, table, self.files, self.fmt)
+        return self._frames[table]
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in RAW_SCHEMAS}
