@@ -14,8 +14,10 @@ carry the ids of *every* rule they failed:
 
 Duplicates are found without windows or row ids: rows are first counted per
 distinct content (map-side combined), the survivor per key is a ``min`` of the
-row struct, and copies are re-expanded from their counts. Everything is
-deterministic, so a recomputed partition gives the same split.
+row struct, and copies are re-expanded from their counts (in bounded ranges
+spread over tasks, so even a row repeated billions of times never builds one
+huge array). Everything is deterministic, so a recomputed partition gives the
+same split.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions.columns import row_json
+from shopmarts.operators.aggregates import expand_copies
 from shopmarts.operators import rules as R
 from shopmarts.plans import catalog as Q
 
@@ -68,8 +71,8 @@ def _with_duplicate_flag(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
         cond = c if cond is None else (cond & c)
     joined = distinct.join(survivors, cond, "left")
     is_survivor = F.struct(*[joined[c] for c in cols]).eqNullSafe(F.col("_survivor"))
-    expanded = joined.select(*[joined[c] for c in cols], is_survivor.alias("_is_survivor"),
-                             F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    flagged = joined.select(*[joined[c] for c in cols], is_survivor.alias("_is_survivor"), "_copies")
+    expanded = expand_copies(flagged, "_copies").drop("_copies")
     dup = ~(F.col("_is_survivor") & (F.col("_copy") == 1))
     return expanded, dup
 

@@ -82,3 +82,27 @@ def test_incremental_refresh_equals_full_rebuild(spark):
         if view == "data_quality_summary":
             a, b = a.drop("detected_at"), b.drop("detected_at")
         assert sorted(spark_rows(a), key=repr) == sorted(spark_rows(b), key=repr), view
+
+
+def test_expand_copies_handles_huge_groups_in_ranges(spark):
+    from shopmarts.operators.aggregates import expand_copies
+    df = spark.createDataFrame([("a", 3), ("b", 250_001), ("c", 1)], "k string, n long")
+    out = expand_copies(df, "n", chunk=100_000)
+    counts = {r["k"]: (r["c"], r["lo"], r["hi"], r["d"]) for r in out.groupBy("k").agg(
+        F.count("*").alias("c"), F.min("_copy").alias("lo"), F.max("_copy").alias("hi"),
+        F.count_distinct("_copy").alias("d")).collect()}
+    assert counts == {"a": (3, 1, 3, 3), "b": (250_001, 1, 250_001, 250_001), "c": (1, 1, 1, 1)}
+
+
+def test_enforcement_keeps_one_copy_of_a_much_repeated_row(spark):
+    from tests.builders import frame
+    # made-up seller rows: one row repeated many times, plus a second row with the same key
+    rows = [{"seller_id": "s1", "seller_zip_code_prefix": "01001", "seller_city": "x", "seller_state": "SP"}] * 1200
+    rows.append({"seller_id": "s1", "seller_zip_code_prefix": "99999", "seller_city": "y", "seller_state": "RJ"})
+    sellers = frame(spark, "sellers", rows)
+    from shopmarts.operators import rules as R
+    e = EN.enforce_table("sellers", sellers, {"sellers": sellers}, [R.UniqueKeyRule("sellers", ("seller_id",))],
+                         {"UNIQ-sellers": EN.QUARANTINE_DUPLICATE})
+    kept = e.kept.collect()
+    assert len(kept) == 1 and kept[0]["seller_zip_code_prefix"] == "01001"
+    assert e.quarantined.count() == 1200
