@@ -55,12 +55,70 @@ def start_partials(spark: SparkSession, orders_folder: str, items_folder: str, s
     return queries
 
 
+def _reduce(name: str, df: DataFrame) -> DataFrame:
+    """Merge partials of one stream: sums of sums are exact (null only if all null)."""
+    if name == "orders":
+        return df.groupBy("order_id", "order_month").agg(F.sum("rows").alias("rows"))
+    return df.groupBy("order_id").agg(F.sum("p").alias("p"), F.sum("f").alias("f"))
+
+
+def _children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of committed ``<prefix>=<n>`` sub-folders (those with a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix + "=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _merged(spark: SparkSession, state_dir: str, name: str, upto: int | None = None) -> DataFrame:
+    """Committed partials of one stream (up to batch ``upto`` if given): the
+    newest compaction at or below that point plus the batches after it."""
+    compactions = [c for c in _children(spark, f"{state_dir}/compacted/{name}", "upto")
+                   if upto is None or c <= upto]
+    batches = spark.read.parquet(f"{state_dir}/{name}")
+    if upto is not None:
+        batches = batches.filter(F.col("batch_id") <= upto)
+    if not compactions:
+        return batches.drop("batch_id")
+    last = compactions[-1]
+    base = spark.read.parquet(f"{state_dir}/compacted/{name}/upto={last}")
+    return base.unionByName(batches.filter(F.col("batch_id") > last).drop("batch_id"))
+
+
+def compact_partials(spark: SparkSession, state_dir: str) -> dict[str, int]:
+    """Fold every committed batch's partials into one merged snapshot per stream.
+
+    The snapshot is written as ``compacted/<stream>/upto=<last batch>`` and is
+    never overwritten; readers take the newest snapshot plus later batches, so
+    reading cost stays proportional to the distinct orders, not to the number
+    of micro-batches. Nothing is deleted: older folders can be expired by the
+    storage's own retention. Returns the batch id each stream is compacted up to.
+    """
+    done = {}
+    for name in ("orders", "items"):
+        batches = _children(spark, f"{state_dir}/{name}", "batch_id")
+        compactions = _children(spark, f"{state_dir}/compacted/{name}", "upto")
+        if not batches or (compactions and compactions[-1] >= batches[-1]):
+            continue
+        upto = batches[-1]
+        merged = _merged(spark, state_dir, name, upto)
+        _reduce(name, merged).write.mode("errorifexists").parquet(f"{state_dir}/compacted/{name}/upto={upto}")
+        done[name] = upto
+    return done
+
+
 def monthly_from_partials(spark: SparkSession, state_dir: str) -> DataFrame:
     """Monthly sales merged from everything both streams have committed so far."""
-    orders = (spark.read.parquet(f"{state_dir}/orders").groupBy("order_id", "order_month")
-              .agg(F.sum("rows").alias("rows")))
-    items = (spark.read.parquet(f"{state_dir}/items").groupBy("order_id")
-             .agg(F.sum("p").alias("p"), F.sum("f").alias("f")))
+    orders = _reduce("orders", _merged(spark, state_dir, "orders"))
+    items = _reduce("items", _merged(spark, state_dir, "items"))
     j = orders.join(items, "order_id", "left")
     n = F.col("rows").cast("decimal(20,0)")
     both = F.when(F.col("p").isNotNull() & F.col("f").isNotNull(), (F.col("p") + F.col("f")) * n)

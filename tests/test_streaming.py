@@ -106,8 +106,13 @@ def test_monthly_sales_stream_restarts_without_loss_or_duplicates(spark):
     for f in orders[:1] + items[2:]:
         shutil.copy(f, os_dir if f in orders else it_dir)
     SM.streaming_monthly_sales(spark, os_dir, it_dir, f"{work}/state", max_files_per_trigger=1)
+    # fold the first batches into a snapshot; later batches are read on top of it
+    assert set(SM.compact_partials(spark, f"{work}/state")) == {"orders", "items"}
+    assert SM.compact_partials(spark, f"{work}/state") == {}
     for f in orders[1:] + items[:2]:
         shutil.copy(f, os_dir if f in orders else it_dir)
     SM.streaming_monthly_sales(spark, os_dir, it_dir, f"{work}/state", max_files_per_trigger=1)
     got = SM.streaming_monthly_sales(spark, os_dir, it_dir, f"{work}/state")
     assert_same_rows(got, spark_rows(jobs.monthly_sales(spark, SRC)))
+    SM.compact_partials(spark, f"{work}/state")
+    assert_same_rows(SM.monthly_from_partials(spark, f"{work}/state"), spark_rows(jobs.monthly_sales(spark, SRC)))
