@@ -495,3 +495,12 @@ def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
     return EX.customer_cohorts(r.customers, r.orders)
+
+
+def seller_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return EX.seller_state_flows(r.items, r.sellers, C.clean_orders(r.orders), r.customers)
+
+
+def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return EX.review_response_times(_raw(spark, source_dir).reviews)

@@ -81,6 +81,46 @@ def customer_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
             .orderBy("cohort_month"))
 
 
+def seller_state_flows(items: DataFrame, sellers: DataFrame, cleaned_orders: DataFrame,
+                       customers: DataFrame) -> DataFrame:
+    """Item GMV and delivery time per (seller state, customer state) route.
+
+    Items are first reduced to (order, seller) totals; each order counts once
+    (its latest repaired purchase and delivery times, its customer id's state
+    taken as the smallest state text on record). Unknown sellers, orders or
+    customers fall under a null state. ``avg_delivery_days`` is over orders on
+    the route with both times.
+    """
+    per_seller_order = clean_order_items(items).groupBy("order_id", "seller_id").agg(
+        F.count("*").alias("items"), F.sum("price").alias("gmv"))
+    seller_state = sellers.groupBy("seller_id").agg(F.min("seller_state").alias("seller_state"))
+    order_once = cleaned_orders.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.max("order_purchase_timestamp").alias("purchase"),
+        F.max("order_delivered_customer_date").alias("delivered"))
+    customer_state = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    j = (per_seller_order.join(seller_state, "seller_id", "left")
+         .join(order_once, "order_id", "left").join(customer_state, "customer_id", "left"))
+    return (j.groupBy("seller_state", "customer_state")
+            .agg(F.sum("items").alias("items"), F.count_distinct("order_id").alias("orders"),
+                 F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
+                 F.avg(days_between("purchase", "delivered")).alias("avg_delivery_days"))
+            .orderBy(F.col("gmv").desc_nulls_last(), F.col("seller_state").asc_nulls_last(),
+                     F.col("customer_state").asc_nulls_last()))
+
+
+def review_response_times(reviews: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per month of review creation: reviews, mean days until the answer, and the
+    share answered more than ``late_after_days`` days after creation."""
+    r = clean_order_reviews(reviews)
+    days = days_between("review_creation_date", "review_answer_timestamp")
+    return (r.groupBy(month_start("review_creation_date").alias("review_month"))
+            .agg(F.count("*").alias("reviews"), F.avg(days).alias("avg_answer_days"),
+                 count_if(days > late_after_days).alias("late_answers"))
+            .withColumn("late_answer_share", ratio("late_answers", "reviews"))
+            .orderBy(F.col("review_month").asc_nulls_last()))
+
+
 SELLER_DELIVERY_PERFORMANCE_SQL = """
 WITH co AS (
   SELECT order_id,
@@ -120,3 +160,29 @@ SELECT cohort_month, COUNT(*) AS people, COUNT(*) FILTER (WHERE last_month > coh
   CAST(COUNT(*) FILTER (WHERE last_month > cohort_month) AS DOUBLE) / COUNT(*) AS returning_share
 FROM p GROUP BY cohort_month ORDER BY cohort_month
 """
+
+SELLER_STATE_FLOWS_SQL = """
+WITH so AS (SELECT order_id, seller_id, COUNT(*) AS items, SUM(CAST(price AS DECIMAL(18,2))) AS gmv
+            FROM order_items GROUP BY order_id, seller_id),
+ss AS (SELECT seller_id, MIN(seller_state) AS seller_state FROM sellers GROUP BY seller_id),
+co AS (SELECT order_id, customer_id, order_purchase_timestamp,
+         CASE WHEN order_delivered_customer_date < order_delivered_carrier_date THEN NULL
+              ELSE order_delivered_customer_date END AS d FROM shop_orders),
+oo AS (SELECT order_id, MIN(customer_id) AS customer_id, MAX(order_purchase_timestamp) AS purchase, MAX(d) AS delivered
+       FROM co GROUP BY order_id),
+cs AS (SELECT customer_id, MIN(customer_state) AS customer_state FROM customers GROUP BY customer_id)
+SELECT ss.seller_state, cs.customer_state, CAST(SUM(so.items) AS BIGINT) AS items,
+  COUNT(DISTINCT so.order_id) AS orders, CAST(SUM(so.gmv) AS DECIMAL(28,2)) AS gmv,
+  AVG(CAST(date_diff('microsecond', oo.purchase, oo.delivered) AS DOUBLE) / 86400000000.0) AS avg_delivery_days
+FROM so LEFT JOIN ss ON so.seller_id = ss.seller_id LEFT JOIN oo ON so.order_id = oo.order_id
+LEFT JOIN cs ON oo.customer_id = cs.customer_id
+GROUP BY 1, 2 ORDER BY gmv DESC NULLS LAST, seller_state NULLS LAST, customer_state NULLS LAST
+"""
+
+REVIEW_RESPONSE_TIMES_SQL = """
+SELECT CAST(date_trunc('month', review_creation_date) AS TIMESTAMP) AS review_month, COUNT(*) AS reviews,
+  AVG(CAST(date_diff('microsecond', review_creation_date, review_answer_timestamp) AS DOUBLE) / 86400000000.0) AS avg_answer_days,
+  COUNT(*) FILTER (WHERE CAST(date_diff('microsecond', review_creation_date, review_answer_timestamp) AS DOUBLE) / 86400000000.0 > 30) AS late_answers,
+  CAST(COUNT(*) FILTER (WHERE CAST(date_diff('microsecond', review_creation_date, review_answer_timestamp) AS DOUBLE) / 86400000000.0 > 30) AS DOUBLE) / COUNT(*) AS late_answer_share
+FROM order_reviews GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

@@ -79,6 +79,8 @@ CASES = [
     ("seller_delivery_performance", EX.SELLER_DELIVERY_PERFORMANCE_SQL, (), True),
     ("category_review_scores", EX.CATEGORY_REVIEW_SCORES_SQL, (), True),
     ("customer_cohorts", EX.CUSTOMER_COHORTS_SQL, (), True),
+    ("seller_state_flows", EX.SELLER_STATE_FLOWS_SQL, (), True),
+    ("review_response_times", EX.REVIEW_RESPONSE_TIMES_SQL, (), True),
 ]
 
 
