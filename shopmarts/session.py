@@ -41,10 +41,16 @@ def shared_dir(spark: SparkSession) -> str:
     survive the loss of any executor. Only when the setting is absent (local
     development and tests) is a fresh folder created and registered.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
     if not path:
         path = tempfile.mkdtemp(prefix="shopmarts-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        try:
+            spark.conf.set("spark.checkpoint.dir", path)
+        except Exception:
+            # Some deployments refuse runtime changes to core settings; the
+            # SparkContext's checkpoint folder set below still applies.
+            pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
