@@ -48,12 +48,26 @@ def ranked_top(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "
 
 
 def share_of_total(df: DataFrame, count_col: str, out_col: str,
-                   partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``count * 100 / total`` where total is the sum of ``count_col`` over the
-    (already grouped, hence small) rows, optionally per partition."""
-    w = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-    return df.withColumn(out_col, F.col(count_col).cast("double") * 100.0
-                         / F.sum(count_col).over(w).cast("double"))
+                   partition_by: Sequence[str] = (), scale: float = 100.0) -> DataFrame:
+    """Add ``count * scale / total``, the total being the sum of ``count_col``
+    over all rows (or per ``partition_by`` group, nulls grouping together).
+
+    The total is an aggregate joined back (a one-row side is broadcast), so
+    no window gathers the rows into a single task however many groups exist.
+    """
+    keys = list(partition_by)
+    totals = df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
+        F.sum(count_col).alias("_total"))
+    if keys:
+        cond = None
+        for k in keys:
+            c = F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+            cond = c if cond is None else (cond & c)
+        joined = df.join(totals, cond, "left")
+    else:
+        joined = df.crossJoin(F.broadcast(totals))
+    share = F.col(count_col).cast("double") * scale / F.col("_total").cast("double")
+    return joined.select(*[F.col(c) for c in df.columns], share.alias(out_col))
 
 
 def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy",

@@ -9,11 +9,11 @@ ever move ``n`` rows to one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions.columns import count_if, days_between, month_start, ratio
-from shopmarts.operators.aggregates import first_by_priority, ranked_top
+from shopmarts.operators.aggregates import first_by_priority, ranked_top, share_of_total
 from shopmarts.plans.clean import clean_order_items, clean_order_payments, clean_order_reviews
 from shopmarts.plans.kpis import order_item_totals, person_order_pairs
 
@@ -83,9 +83,7 @@ def installment_usage(payments: DataFrame) -> DataFrame:
     cp = clean_order_payments(payments)
     grouped = cp.groupBy("payment_type", "payment_installments").agg(
         F.count("*").alias("payments"), F.sum("payment_value").alias("total_value"))
-    per_type = Window.partitionBy("payment_type")
-    return (grouped.withColumn("share_of_type", F.col("payments").cast("double")
-                               / F.sum("payments").over(per_type).cast("double"))
+    return (share_of_total(grouped, "payments", "share_of_type", ["payment_type"], scale=1.0)
             .orderBy("payment_type", "payment_installments"))
 
 
