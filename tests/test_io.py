@@ -61,3 +61,15 @@ def test_optional_na_tokens(spark):
     assert kept["customer_city"] == "NA"
     nulled = read_csv_export(spark, folder, RAW_SCHEMAS["customers"], na_tokens=("NA",)).collect()[0]
     assert nulled["customer_city"] is None and nulled["customer_zip_code_prefix"] == "01037"
+
+
+def test_parallel_range_read(spark):
+    from shopmarts.sources.jdbc import DERBY_DRIVER, read_table, write_table
+    url = private_database_url()
+    # made-up rows: ids 0..999 with a text value
+    df = spark.range(1000).selectExpr("id", "CAST(id * 3 AS STRING) AS v")
+    write_table(df, url, "NUMBERS", DERBY_DRIVER)
+    back = read_table(spark, url, "NUMBERS", DERBY_DRIVER, partition_column="ID", lower_bound=0,
+                      upper_bound=1000, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(spark_rows(back)) == sorted(spark_rows(df))
