@@ -468,15 +468,16 @@ def warehouse_table_roundtrip(spark: SparkSession, source_dir: str, url: str | N
 # ---- rule enforcement ---------------------------------------------------------------------------
 
 def enforce_rules(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Apply every catalogued rule's action; write kept tables and the quarantine
-    table to the ``enforced`` layer and return per-table counts of the stored rows."""
+    """Apply every catalogued rule's action and return per-table counts.
+
+    Each table is tagged once and stored once in the ``enforced`` layer; kept
+    and quarantined rows are read from the stored table.
+    """
     from shopmarts.plans import enforce as EN
     raw = _raw(spark, source_dir).as_dict()
     wh = _warehouse(spark, "enforce_rules", warehouse_dir)
-    stored = {}
-    for table, e in EN.enforce_rules(raw).items():
-        stored[table] = EN.Enforced(wh.write(e.kept, "enforced", table),
-                                    wh.write(e.quarantined, "enforced", f"{table}__quarantined"))
+    written = wh.write_all(EN.tag_tables(raw), "enforced")
+    stored = {t: EN.split_tagged(t, df) for t, df in written.items()}
     return EN.enforcement_summary(raw, stored)
 
 

@@ -77,47 +77,73 @@ def _with_duplicate_flag(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return expanded, dup
 
 
-def enforce_table(table: str, df: DataFrame, tables: Mapping[str, DataFrame],
-                  rules: Sequence[R.Rule], actions: Mapping[str, str]) -> Enforced:
-    """Split one table into kept and quarantined rows under the given actions."""
+def tag_table(table: str, df: DataFrame, tables: Mapping[str, DataFrame],
+              rules: Sequence[R.Rule], actions: Mapping[str, str]) -> DataFrame:
+    """The table's rows (copies re-expanded) with ``failed_rule_ids``, the ids of
+    every quarantining rule the row fails, and ``quarantined`` (any failure).
+
+    Rows with no failure already carry their mapped values (for example a
+    missing category read as 'Unknown'); quarantined rows keep the raw values.
+    """
     raw_cols = df.columns
     work = df
-    failures: list[Column] = []
+    failures: list[str] = []
     for r in rules:
         if isinstance(r, R.UniqueKeyRule) and r.table == table and actions.get(r.rule_id) == QUARANTINE_DUPLICATE:
             work, dup = _with_duplicate_flag(work.select(*raw_cols), r.keys)
-            failures.append(F.when(dup, F.lit(r.rule_id)))
+            work = work.withColumn("_dup", dup)
+            failures.append(f"CASE WHEN _dup THEN '{r.rule_id}' END")
     for i, r in enumerate(rules):
         if isinstance(r, R.ForeignKeyRule) and r.child == table and actions.get(r.rule_id) == QUARANTINE_ROW:
             marker = f"_ref{i}"
             parent = (tables[r.parent].select(F.col(r.parent_column).alias(f"_pk{i}"))
                       .filter(F.col(f"_pk{i}").isNotNull()).distinct().withColumn(marker, F.lit(True)))
             work = work.join(parent, work[r.column] == parent[f"_pk{i}"], "left").drop(f"_pk{i}")
-            failures.append(F.when(F.col(marker).isNull(), F.lit(r.rule_id)))
+            failures.append(f"CASE WHEN {marker} IS NULL THEN '{r.rule_id}' END")
     for r in rules:
         if isinstance(r, R.RowRule) and r.table == table and actions.get(r.rule_id) == QUARANTINE_ROW:
-            cond = F.expr(r.fails) if r.in_scope is None else (F.expr(r.in_scope) & F.expr(r.fails))
-            failures.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(r.rule_id)))
-    failed = (F.filter(F.array(*failures), lambda x: x.isNotNull()) if failures
-              else F.array().cast("array<string>"))
-    tagged = work.withColumn("failed_rule_ids", failed)
-    kept = tagged.filter(F.size("failed_rule_ids") == 0).select(*raw_cols)
-    for r in rules:
-        if isinstance(r, R.RowRule) and r.table == table and actions.get(r.rule_id) == MAP_UNKNOWN:
-            kept = kept.withColumn(r.column_name, F.coalesce(F.col(r.column_name), F.lit("Unknown")))
-    quarantined = tagged.filter(F.size("failed_rule_ids") > 0).select(
+            cond = r.fails if r.in_scope is None else f"({r.in_scope}) AND ({r.fails})"
+            rid = r.rule_id.replace("'", "\\'")
+            failures.append(f"CASE WHEN coalesce({cond}, false) THEN '{rid}' END")
+    failed = (f"filter(array({', '.join(failures)}), x -> x IS NOT NULL)" if failures
+              else "CAST(array() AS array<string>)")
+    tagged = work.selectExpr(*[f"`{c}`" for c in raw_cols], f"{failed} AS failed_rule_ids")
+    mapped = {r.column_name for r in rules if isinstance(r, R.RowRule) and r.table == table
+              and actions.get(r.rule_id) == MAP_UNKNOWN}
+    out = [f"CASE WHEN size(failed_rule_ids) = 0 THEN coalesce(`{c}`, 'Unknown') ELSE `{c}` END AS `{c}`"
+           if c in mapped else f"`{c}`" for c in raw_cols]
+    return tagged.selectExpr(*out, "failed_rule_ids", "size(failed_rule_ids) > 0 AS quarantined")
+
+
+def split_tagged(table: str, tagged: DataFrame) -> Enforced:
+    """Kept and quarantined rows of a tagged table (stored or not)."""
+    raw_cols = [c for c in tagged.columns if c not in ("failed_rule_ids", "quarantined")]
+    kept = tagged.filter(~F.col("quarantined")).select(*raw_cols)
+    quarantined = tagged.filter(F.col("quarantined")).select(
         F.lit(table).alias("source_table"), "failed_rule_ids",
         row_json(raw_cols).alias("original_values_or_context"))
     return Enforced(kept, quarantined)
 
 
-def enforce_rules(tables: Mapping[str, DataFrame], rules: Sequence[R.Rule] | None = None,
-                  actions: Mapping[str, str] | None = None) -> dict[str, Enforced]:
-    """Kept and quarantined rows of every table under the catalog's actions."""
+def enforce_table(table: str, df: DataFrame, tables: Mapping[str, DataFrame],
+                  rules: Sequence[R.Rule], actions: Mapping[str, str]) -> Enforced:
+    """Split one table into kept and quarantined rows under the given actions."""
+    return split_tagged(table, tag_table(table, df, tables, rules, actions))
+
+
+def tag_tables(tables: Mapping[str, DataFrame], rules: Sequence[R.Rule] | None = None,
+               actions: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """Tagged rows of every table under the catalog's actions (see :func:`tag_table`)."""
     rules = list(rules or Q.all_rules())
     acts = dict(default_actions(rules))
     acts.update(actions or {})
-    return {t: enforce_table(t, df, tables, rules, acts) for t, df in tables.items()}
+    return {t: tag_table(t, df, tables, rules, acts) for t, df in tables.items()}
+
+
+def enforce_rules(tables: Mapping[str, DataFrame], rules: Sequence[R.Rule] | None = None,
+                  actions: Mapping[str, str] | None = None) -> dict[str, Enforced]:
+    """Kept and quarantined rows of every table under the catalog's actions."""
+    return {t: split_tagged(t, tagged) for t, tagged in tag_tables(tables, rules, actions).items()}
 
 
 def enforcement_summary(tables: Mapping[str, DataFrame], result: Mapping[str, Enforced]) -> DataFrame:
