@@ -52,8 +52,9 @@ def share_of_total(df: DataFrame, count_col: str, out_col: str,
     """Add ``count * scale / total``, the total being the sum of ``count_col``
     over all rows (or per ``partition_by`` group, nulls grouping together).
 
-    The total is an aggregate joined back (a one-row side is broadcast), so
-    no window gathers the rows into a single task however many groups exist.
+    The total is an aggregate attached back (per group by a join on the group
+    keys, overall as a scalar subquery), so no window gathers the rows into a
+    single task however many groups exist.
     """
     keys = list(partition_by)
     totals = df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
@@ -65,7 +66,7 @@ def share_of_total(df: DataFrame, count_col: str, out_col: str,
             cond = c if cond is None else (cond & c)
         joined = df.join(totals, cond, "left")
     else:
-        joined = df.crossJoin(F.broadcast(totals))
+        joined = df.withColumn("_total", totals.select("_total").scalar())
     share = F.col(count_col).cast("double") * scale / F.col("_total").cast("double")
     return joined.select(*[F.col(c) for c in df.columns], share.alias(out_col))
 
@@ -90,3 +91,14 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy",
     hi = F.least(n.cast("long"), F.col("_range") * chunk + chunk)
     expanded = spread.withColumn(index_col, F.explode(F.sequence(lo, hi))).drop("_range")
     return small.unionByName(expanded)
+
+
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side, as one row.
+
+    Each column becomes a scalar subquery over its aggregate (Spark runs every
+    aggregate once and merges subqueries over the same plan), so no join of
+    any kind is involved. Column names must be unique across the frames.
+    """
+    base = frames[0].sparkSession.range(1)
+    return base.select(*[f.select(c).scalar().alias(c) for f in frames for c in f.columns])

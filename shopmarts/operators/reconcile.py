@@ -14,6 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shopmarts.operators.aggregates import one_row
+
+__all__ = ["Check", "CheckFailed", "one_row", "reconcile", "require_all_passed"]
+
 CHECK_COLUMNS = ("check_name", "expected", "actual", "difference", "passed")
 
 
@@ -51,14 +55,6 @@ class Check:
                 f"{self.passed_sql()} AS passed)")
 
 
-def one_row(*frames: DataFrame) -> DataFrame:
-    """Combine one-row aggregates side by side (each side is a single row)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.crossJoin(f)
-    return out
-
-
 def reconcile(measures: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check over a one-row frame of measures."""
     return measures.selectExpr("inline(array(" + ", ".join(c.row_sql() for c in checks) + "))")

@@ -56,7 +56,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float, eps: float) -> Dat
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _local_summary(column, k), "value string, count long, is_total boolean")
     merged = summaries.groupBy("value", "is_total").agg(F.sum("count").alias("count"))
-    totals = merged.filter("is_total").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"))
+    n = merged.filter("is_total").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).scalar()
     candidates = merged.filter(~F.col("is_total")).select("value", F.col("count").alias("estimate"))
-    return (candidates.crossJoin(totals)
+    return (candidates.withColumn("n", n)
             .filter(F.col("estimate") >= F.lit(support - eps) * F.col("n")))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions.columns import row_json
-from shopmarts.operators.aggregates import expand_copies
+from shopmarts.operators.aggregates import expand_copies, one_row
 from shopmarts.operators import rules as R
 from shopmarts.plans import catalog as Q
 
@@ -151,9 +151,9 @@ def enforcement_summary(tables: Mapping[str, DataFrame], result: Mapping[str, En
     parts = []
     for t, df in tables.items():
         e = result[t]
-        parts.append(df.agg(F.count("*").alias("input_rows"))
-                     .crossJoin(e.kept.agg(F.count("*").alias("kept_rows")))
-                     .crossJoin(e.quarantined.agg(F.count("*").alias("quarantined_rows")))
+        parts.append(one_row(df.agg(F.count("*").alias("input_rows")),
+                             e.kept.agg(F.count("*").alias("kept_rows")),
+                             e.quarantined.agg(F.count("*").alias("quarantined_rows")))
                      .select(F.lit(t).alias("table_name"), "input_rows", "kept_rows", "quarantined_rows"))
     out = parts[0]
     for p in parts[1:]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions.columns import count_if, month_start, percentage, ratio
-from shopmarts.operators.aggregates import share_of_total
+from shopmarts.operators.aggregates import one_row, share_of_total
 from shopmarts.plans.clean import clean_order_items, clean_order_payments, clean_order_reviews
 
 
@@ -55,8 +55,8 @@ def order_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame,
                reviews: DataFrame) -> DataFrame:
     """Headline KPIs in one row.
 
-    Each input is aggregated on its own and the one-row results are joined, so no
-    table multiplies another. ``total_customers`` counts people who have an order
+    Each input is aggregated on its own and the one-row results are placed side
+    by side as scalar subqueries, so no table multiplies another. ``total_customers`` counts people who have an order
     (customers without orders are left out); ``aov`` divides item GMV by *all*
     orders, with or without items; the review average is per review row.
     """
@@ -72,7 +72,7 @@ def order_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame,
                       F.count("*").alias("total_items"))
     review_agg = clean_order_reviews(reviews).agg(
         ratio(F.sum("review_score"), F.count("review_score")).alias("average_review_score"))
-    return (order_agg.crossJoin(people_agg).crossJoin(item_agg).crossJoin(review_agg)
+    return (one_row(order_agg, people_agg, item_agg, review_agg)
             .select("total_orders", "total_customers", "gmv", "total_freight",
                     (F.col("gmv") + F.col("total_freight")).alias("merchandise_plus_freight"),
                     ratio("gmv", "total_orders").alias("aov"),
@@ -192,7 +192,7 @@ def data_quality_summary(invalid: DataFrame, cleaned_orders: DataFrame,
         percentage(count_if(F.col(flags[0])), F.count(flags[0])).alias("valid_order_timestamp_percentage"))
     prods = products.agg(count_if(F.col("product_category_name").isNull())
                          .alias("products_with_missing_category"))
-    return inv.crossJoin(ords).crossJoin(prods).select(
+    return one_row(inv, ords, prods).select(
         "total_invalid_records", "invalid_product_records", "invalid_payment_records",
         "orders_with_timestamp_anomalies", "products_with_missing_category",
         "valid_order_timestamp_percentage")

@@ -37,8 +37,8 @@ def row_count_audit(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> D
     for label, key in names:
         s = raw[key].agg(F.count("*").alias("staging_rows"))
         c = clean[key].agg(F.count("*").alias("clean_rows"))
-        parts.append(s.crossJoin(c).select(F.lit(label).alias("table_name"), "staging_rows",
-                                           "clean_rows"))
+        parts.append(one_row(s, c).select(F.lit(label).alias("table_name"), "staging_rows",
+                                          "clean_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -103,7 +103,7 @@ def kpi_reconciliation(kpis: DataFrame, monthly: DataFrame, category: DataFrame,
         Check("monthly_gmv", "b_gmv", "v_monthly_gmv"),
         Check("monthly_orders", "b_orders", "v_monthly_orders"),
     ]
-    return reconcile(base.crossJoin(views), checks)
+    return reconcile(one_row(base, views), checks)
 
 
 def report_gate(kpis: DataFrame, category: DataFrame, monthly: DataFrame,

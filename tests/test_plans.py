@@ -51,3 +51,11 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
 def test_distinct_counts_do_not_expand_rows(spark):
     for name in ("customer_analysis", "monthly_sales", "order_kpis"):
         assert "Expand" not in _plan(getattr(jobs, name)(spark, SRC)), name
+
+
+@pytest.mark.parametrize("name", ["order_kpis", "data_quality_summary", "kpi_reconciliation", "report_gate",
+                                  "report_cross_checks", "row_count_audit", "volume_reconciliation",
+                                  "payment_gap", "order_status_share", "approx_top_products"])
+def test_no_cartesian_or_nested_loop_joins(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, SRC))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
