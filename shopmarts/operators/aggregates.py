@@ -96,9 +96,11 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy",
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side, as one row.
 
-    Each column becomes a scalar subquery over its aggregate (Spark runs every
-    aggregate once and merges subqueries over the same plan), so no join of
-    any kind is involved. Column names must be unique across the frames.
+    Each frame becomes one struct-valued scalar subquery (Spark runs every
+    aggregate once, also when frames nest), so no join of any kind is
+    involved. Column names must be unique across the frames.
     """
     base = frames[0].sparkSession.range(1)
-    return base.select(*[f.select(c).scalar().alias(c) for f in frames for c in f.columns])
+    packed = base.select(*[f.select(F.struct(*[F.col(c) for c in f.columns])).scalar().alias(f"_row{i}")
+                           for i, f in enumerate(frames)])
+    return packed.select(*[F.col(f"_row{i}.{c}").alias(c) for i, f in enumerate(frames) for c in f.columns])
