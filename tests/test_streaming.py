@@ -116,3 +116,17 @@ def test_monthly_sales_stream_restarts_without_loss_or_duplicates(spark):
     assert_same_rows(got, spark_rows(jobs.monthly_sales(spark, SRC)))
     SM.compact_partials(spark, f"{work}/state")
     assert_same_rows(SM.monthly_from_partials(spark, f"{work}/state"), spark_rows(jobs.monthly_sales(spark, SRC)))
+
+
+def test_streaming_rules_on_odd_tables(spark):
+    odd = data_dir("odd")
+    keys = jobs.streaming_key_uniqueness(spark, odd)
+    batch = jobs.dq_uniqueness(spark, odd).filter("rule_id = 'UNIQ-orders'")
+    assert_same_rows(keys, spark_rows(batch))
+    quality = jobs.streaming_order_quality(spark, odd)
+    expected = jobs.dq_completeness(spark, odd).filter("table_name = 'orders'").unionByName(
+        jobs.dq_chronology(spark, odd))
+    assert_same_rows(quality, spark_rows(expected))
+    ingested = jobs.streaming_order_ingest(spark, odd)
+    assert sorted(spark_rows(ingested), key=repr) == sorted(
+        spark_rows(spark.read.parquet(f"{odd}/shop_orders.parquet")), key=repr)
