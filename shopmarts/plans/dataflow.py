@@ -28,6 +28,7 @@ from shopmarts.plans import kpis as K
 from shopmarts.plans import reconciliation as RC
 from shopmarts.plans import reports as P
 from shopmarts.sources.schemas import DEFAULT_FILES, RAW_SCHEMAS
+from shopmarts.sources.tables import read_raw
 from shopmarts.sources.warehouse import Warehouse, path_exists
 
 AUDIT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("source_rows", LongType()),
@@ -45,6 +46,9 @@ def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
                  concurrency: int = 4) -> DataFrame:
     """Load each raw export under its declared schema into ``staging/<input name>``.
 
+    ``fmt`` names the export format (``parquet``, ``csv`` with a header line and
+    quoted multi-line text, or any Spark source).
+
     Values are stored unchanged. Source rows are counted while the table is
     written (an observed metric, no second pass); the stored table is counted
     when read back. A missing input is reported (status ``MISSING``) and
@@ -62,7 +66,7 @@ def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
     def load(item):
         stem, (logical, path) = item
         obs = Observation(f"staging_{stem}_{uuid.uuid4().hex}")
-        df = spark.read.schema(RAW_SCHEMAS[logical]).format(fmt).load(path)
+        df = read_raw(spark, source_dir, logical, files, fmt)
         stored = wh.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), "staging", stem)
         source_rows = int(obs.get["rows"])
         staged_rows = stored.count()

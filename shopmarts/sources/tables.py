@@ -13,12 +13,18 @@ def read_raw(spark: SparkSession, source_dir: str, table: str,
              files: dict[str, str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read one raw export by logical name, under its declared schema.
 
+    ``fmt`` is a Spark source name; ``csv`` exports (header line, quoted text,
+    multi-line fields) go through :func:`shopmarts.sources.csv.read_csv_export`.
+
     Only the columns a plan later uses are read from the file: Catalyst prunes the
     declared schema down to them and pushes filters into the scan.
     """
     stem = (files or DEFAULT_FILES)[table]
-    return spark.read.schema(RAW_SCHEMAS[table]).format(fmt).load(
-        f"{source_dir.rstrip('/')}/{stem}.{fmt}")
+    path = f"{source_dir.rstrip('/')}/{stem}.{fmt}"
+    if fmt == "csv":
+        from shopmarts.sources.csv import read_csv_export
+        return read_csv_export(spark, path, RAW_SCHEMAS[table])
+    return spark.read.schema(RAW_SCHEMAS[table]).format(fmt).load(path)
 
 
 @dataclass

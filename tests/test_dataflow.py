@@ -10,6 +10,7 @@ import pytest
 
 from shopmarts.operators.reconcile import CheckFailed
 from shopmarts.plans import dataflow as DF
+from shopmarts.sources.schemas import DEFAULT_FILES
 from shopmarts.sources.warehouse import Warehouse
 from tests.builders import tidy_export, write_export
 from tests.compare import spark_rows
@@ -122,3 +123,20 @@ def test_full_refresh_stops_at_gate_without_snapshot(spark):
         DF.full_refresh(spark, data_dir("sf0.01"), wh, expected, dt.datetime(2024, 1, 1), hist)
     assert wh.exists("analytics", "monthly_sales")
     assert not os.path.exists(f"{hist}/manifest")
+
+
+def test_staging_load_from_csv_exports(spark):
+    src = data_dir("odd")
+    csv_dir = tempfile.mkdtemp(prefix="csv-export-")
+    for stem in DEFAULT_FILES.values():
+        (spark.read.parquet(f"{src}/{stem}.parquet").repartition(3).write.option("header", True)
+         .option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{csv_dir}/{stem}.csv"))
+    wh = _wh(spark)
+    audit = {r["table_name"]: r["status"] for r in DF.staging_load(spark, csv_dir, wh, fmt="csv").collect()}
+    assert set(audit.values()) == {"OK"}
+    for stem in DEFAULT_FILES.values():
+        staged = wh.read("staging", stem)
+        original = spark.read.parquet(f"{src}/{stem}.parquet")
+        assert staged.exceptAll(original).count() == 0 and original.exceptAll(staged).count() == 0, stem
