@@ -43,7 +43,7 @@ def _now() -> _dt.datetime:
 
 def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
                  files: Mapping[str, str] | None = None, fmt: str = "parquet",
-                 concurrency: int = 4) -> DataFrame:
+                 concurrency: int = 4, on_missing: str = "skip") -> DataFrame:
     """Load each raw export under its declared schema into ``staging/<input name>``.
 
     ``fmt`` names the export format (``parquet``, ``csv`` with a header line and
@@ -52,7 +52,8 @@ def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
     Values are stored unchanged. Source rows are counted while the table is
     written (an observed metric, no second pass); the stored table is counted
     when read back. A missing input is reported (status ``MISSING``) and
-    skipped while the others load.
+    skipped while the others load; with ``on_missing="raise"`` a missing input
+    fails the load before anything is written.
     """
     files = dict(files or DEFAULT_FILES)
     present, rows = {}, []
@@ -62,6 +63,8 @@ def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
             present[stem] = (logical, path)
         else:
             rows.append((stem, None, None, "MISSING"))
+    if rows and on_missing == "raise":
+        raise FileNotFoundError("missing raw exports: " + ", ".join(r[0] for r in rows))
 
     def load(item):
         stem, (logical, path) = item

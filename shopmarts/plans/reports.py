@@ -49,14 +49,25 @@ def monthly_trend(monthly: DataFrame) -> DataFrame:
     return monthly.select(label.alias("month"), *[c for c in monthly.columns if c != "order_month"])
 
 
-def top_categories(category: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` categories with the highest GMV ('Unknown' included), ranked."""
-    return ranked_top(category, n, [F.col("gmv").desc_nulls_last(), F.col("product_category").asc()])
+def _gmv_desc(col: str, null_first: bool):
+    return F.col(col).desc_nulls_first() if null_first else F.col(col).desc_nulls_last()
 
 
-def top_customers(customers: DataFrame, n: int = 500) -> DataFrame:
-    """The ``n`` people with the highest item GMV, null GMV last, ranked."""
-    return ranked_top(customers, n, [F.col("total_gmv").desc_nulls_last(),
+def top_categories(category: DataFrame, n: int = 10, null_gmv_first: bool = False) -> DataFrame:
+    """The ``n`` categories with the highest GMV ('Unknown' included), ranked.
+
+    Null GMV ranks last unless ``null_gmv_first`` (the views' own ordering).
+    """
+    return ranked_top(category, n, [_gmv_desc("gmv", null_gmv_first), F.col("product_category").asc()])
+
+
+def top_customers(customers: DataFrame, n: int = 500, null_gmv_first: bool = False) -> DataFrame:
+    """The ``n`` people with the highest item GMV, ranked; ties by id.
+
+    Null GMV (people whose orders have no items) ranks last unless
+    ``null_gmv_first`` (the customer view's own ordering).
+    """
+    return ranked_top(customers, n, [_gmv_desc("total_gmv", null_gmv_first),
                                      F.col("customer_unique_id").asc()])
 
 

@@ -39,6 +39,10 @@ def test_missing_input_is_reported_and_skipped(spark):
     audit = {r["table_name"]: r["status"] for r in DF.staging_load(spark, src, _wh(spark)).collect()}
     assert audit["sellers"] == "MISSING"
     assert sum(1 for s in audit.values() if s == "OK") == 7
+    wh = _wh(spark)
+    with pytest.raises(FileNotFoundError):
+        DF.staging_load(spark, src, wh, on_missing="raise")
+    assert not os.path.exists(wh.path("staging", "customers"))
 
 
 def test_scoring_run_is_union_of_rule_families_and_replaced(spark):

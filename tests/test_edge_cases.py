@@ -212,3 +212,12 @@ def test_view_sort_orders(spark, ):
     scores = [r["review_score"] for r in jobs.review_analysis(spark, folder).collect()]
     assert scores == [None, 5, 1]
     assert K.review_analysis is not None
+
+
+def test_top_customers_null_gmv_option(spark):
+    from shopmarts.plans import reports as P
+    people = spark.createDataFrame([("u1", 1, Decimal("5.00")), ("u2", 1, None), ("u3", 2, Decimal("9.00"))],
+                                   "customer_unique_id string, total_orders long, total_gmv decimal(28,2)")
+    last = [r["customer_unique_id"] for r in P.top_customers(people, 3).collect()]
+    first = [r["customer_unique_id"] for r in P.top_customers(people, 3, null_gmv_first=True).collect()]
+    assert last == ["u3", "u1", "u2"] and first == ["u2", "u3", "u1"]
