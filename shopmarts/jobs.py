@@ -505,3 +505,13 @@ def seller_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return EX.review_response_times(_raw(spark, source_dir).reviews)
+
+
+def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return EX.freight_share_by_category(r.items, r.products)
+
+
+def payment_type_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _raw(spark, source_dir)
+    return EX.payment_type_by_state(r.payments, r.orders, r.customers)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions.columns import count_if, days_between, month_start, ratio
-from shopmarts.plans.clean import clean_order_items, clean_order_reviews
+from shopmarts.operators.aggregates import share_of_total
+from shopmarts.plans.clean import clean_order_items, clean_order_payments, clean_order_reviews
 from shopmarts.plans.kpis import person_order_pairs
 
 
@@ -121,6 +122,42 @@ def review_response_times(reviews: DataFrame, late_after_days: int = 30) -> Data
             .orderBy(F.col("review_month").asc_nulls_last()))
 
 
+def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Freight as a share of price plus freight per category and shipping-limit month.
+
+    Items whose price or freight is missing count in ``items`` but not in the
+    sums behind the share; a missing product or category is 'Unknown'.
+    """
+    cats = products.select("product_id", "product_category_name")
+    rows = (clean_order_items(items).join(cats, "product_id", "left")
+            .withColumn("product_category", F.coalesce("product_category_name", F.lit("Unknown"))))
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    return (rows.groupBy("product_category", month_start("shipping_limit_date").alias("month"))
+            .agg(F.count("*").alias("items"),
+                 F.sum(F.when(both, F.col("price"))).alias("price"),
+                 F.sum(F.when(both, F.col("freight_value"))).alias("freight"))
+            .withColumn("freight_share", ratio("freight", F.col("price") + F.col("freight")))
+            .orderBy("product_category", F.col("month").asc_nulls_last()))
+
+
+def payment_type_by_state(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Clean payments, value and share of the state's payments per (customer state, payment type).
+
+    Payments are reduced per (order, type) before meeting orders; an order's
+    customer is its smallest customer id on record and that customer's state
+    the smallest state text; unknown orders or customers fall under a null state.
+    """
+    per_order = clean_order_payments(payments).groupBy("order_id", "payment_type").agg(
+        F.count("*").alias("payments"), F.sum("payment_value").alias("value"))
+    order_customer = orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
+    customer_state = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    j = per_order.join(order_customer, "order_id", "left").join(customer_state, "customer_id", "left")
+    grouped = j.groupBy("customer_state", "payment_type").agg(
+        F.sum("payments").alias("payments"), F.sum("value").cast("decimal(28,2)").alias("total_value"))
+    return (share_of_total(grouped, "payments", "share_of_state", ["customer_state"], scale=1.0)
+            .orderBy(F.col("customer_state").asc_nulls_last(), F.col("payment_type").asc_nulls_last()))
+
+
 SELLER_DELIVERY_PERFORMANCE_SQL = """
 WITH co AS (
   SELECT order_id,
@@ -186,3 +223,32 @@ SELECT CAST(date_trunc('month', review_creation_date) AS TIMESTAMP) AS review_mo
   CAST(COUNT(*) FILTER (WHERE CAST(date_diff('microsecond', review_creation_date, review_answer_timestamp) AS DOUBLE) / 86400000000.0 > 30) AS DOUBLE) / COUNT(*) AS late_answer_share
 FROM order_reviews GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = """
+WITH r AS (
+  SELECT COALESCE(p.product_category_name, 'Unknown') AS product_category,
+    CAST(date_trunc('month', i.shipping_limit_date) AS TIMESTAMP) AS month,
+    CAST(i.price AS DECIMAL(18,2)) AS price, CAST(i.freight_value AS DECIMAL(18,2)) AS freight
+  FROM order_items i LEFT JOIN products p ON i.product_id = p.product_id)
+SELECT product_category, month, COUNT(*) AS items,
+  CAST(SUM(CASE WHEN price IS NOT NULL AND freight IS NOT NULL THEN price END) AS DECIMAL(28,2)) AS price,
+  CAST(SUM(CASE WHEN price IS NOT NULL AND freight IS NOT NULL THEN freight END) AS DECIMAL(28,2)) AS freight,
+  CAST(SUM(CASE WHEN price IS NOT NULL AND freight IS NOT NULL THEN freight END) AS DOUBLE)
+    / NULLIF(CAST(SUM(CASE WHEN price IS NOT NULL AND freight IS NOT NULL THEN price END)
+                  + SUM(CASE WHEN price IS NOT NULL AND freight IS NOT NULL THEN freight END) AS DOUBLE), 0) AS freight_share
+FROM r GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST
+"""
+
+PAYMENT_TYPE_BY_STATE_SQL = """
+WITH p AS (SELECT order_id, payment_type, COUNT(*) AS payments, SUM(CAST(payment_value AS DECIMAL(18,2))) AS value
+           FROM order_payments WHERE payment_installments >= 1 GROUP BY 1, 2),
+oc AS (SELECT order_id, MIN(customer_id) AS customer_id FROM shop_orders GROUP BY 1),
+cs AS (SELECT customer_id, MIN(customer_state) AS customer_state FROM customers GROUP BY 1),
+g AS (SELECT cs.customer_state, p.payment_type, CAST(SUM(p.payments) AS BIGINT) AS payments,
+        CAST(SUM(p.value) AS DECIMAL(28,2)) AS total_value
+      FROM p LEFT JOIN oc ON p.order_id = oc.order_id LEFT JOIN cs ON oc.customer_id = cs.customer_id
+      GROUP BY 1, 2)
+SELECT customer_state, payment_type, payments, total_value,
+  CAST(payments AS DOUBLE) / SUM(payments) OVER (PARTITION BY customer_state) AS share_of_state
+FROM g ORDER BY customer_state NULLS LAST, payment_type NULLS LAST
+"""

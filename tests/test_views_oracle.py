@@ -81,6 +81,8 @@ CASES = [
     ("customer_cohorts", EX.CUSTOMER_COHORTS_SQL, (), True),
     ("seller_state_flows", EX.SELLER_STATE_FLOWS_SQL, (), True),
     ("review_response_times", EX.REVIEW_RESPONSE_TIMES_SQL, (), True),
+    ("freight_share_by_category", EX.FREIGHT_SHARE_BY_CATEGORY_SQL, (), True),
+    ("payment_type_by_state", EX.PAYMENT_TYPE_BY_STATE_SQL, (), True),
 ]
 
 
