@@ -1,13 +1,17 @@
 """Aggregation building blocks that stay exact and skew-safe at any scale.
 
-* Distinct counts next to other aggregates go through an explicit two-level
-  aggregation (group by key + counted column, then by key), which Spark
-  partially aggregates on the map side; no ``Expand`` multiplies the input.
+* A distinct count next to other aggregates is planned by Spark as a
+  two-level aggregation (group by key + counted column, then by key) with
+  map-side combining; views keep to one distinct count per aggregate, and
+  where two are needed the input is reduced first.
 * "First row per key" is an ordinary aggregate of a struct (min of
   ``(priority, tie-break, payload)``), so a hot key is combined map-side
   instead of being sorted inside one window partition.
 * Top-n uses ``orderBy().limit()``, which Spark runs as a per-partition
   bounded heap (``TakeOrderedAndProject``), never a global sort.
+* Totals and one-row aggregates are attached by joins on group keys or as
+  scalar subqueries, never by a cross join or an unpartitioned window.
+* Repeated rows are re-expanded in bounded ranges spread over tasks.
 """
 
 from __future__ import annotations
@@ -18,11 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sum_or_null(c: str | Column) -> Column:
-    """``sum`` that is null over no non-null values (Spark's default), named for clarity."""
-    return F.sum(c)
-
-
 def first_by_priority(df: DataFrame, key: str | Sequence[str], order: Sequence[Column],
                       payload: Sequence[str]) -> DataFrame:
     """One row per key: the payload of the row that sorts first by ``order``.
