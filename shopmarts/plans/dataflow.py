@@ -205,10 +205,13 @@ def report_datasets(views: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def report_export(wh: Warehouse) -> DataFrame:
+def report_export(wh: Warehouse, csv_dir: str | None = None) -> DataFrame:
     """Run the report gate; on success write one dataset per section and the manifest.
 
     Raises :class:`CheckFailed` (and writes nothing) when any gate check fails.
+    With ``csv_dir`` each section is also written there as one CSV file with a
+    header (sections are small by construction: at most a few hundred rows),
+    for people who open the report in a spreadsheet.
     """
     views = published_views(wh)
     gate = RC.report_gate(views["order_kpis"], views["category_sales"], views["monthly_sales"])
@@ -217,6 +220,10 @@ def report_export(wh: Warehouse) -> DataFrame:
     counts = wh.write_all(data, "report", after=lambda name, stored: stored.count())
     rows = [(section, source, grain, purpose, counts[source])
             for section, source, grain, purpose in REPORT_SECTIONS]
+    if csv_dir:
+        for _, source, _, _ in REPORT_SECTIONS:
+            (wh.read("report", source).coalesce(1).write.mode("overwrite").option("header", True)
+             .option("escape", '"').csv(f"{csv_dir.rstrip('/')}/{source}"))
     manifest = wh.spark.createDataFrame(
         rows, "section string, source string, grain string, purpose string, rows long")
     return wh.write(manifest, "report", "_manifest")

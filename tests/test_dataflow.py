@@ -144,3 +144,19 @@ def test_staging_load_from_csv_exports(spark):
         staged = wh.read("staging", stem)
         original = spark.read.parquet(f"{src}/{stem}.parquet")
         assert staged.exceptAll(original).count() == 0 and original.exceptAll(staged).count() == 0, stem
+
+
+def test_report_sections_as_csv_files(spark):
+    import glob
+    src = tidy_export(spark)
+    wh = _wh(spark)
+    DF.staging_load(spark, src, wh)
+    DF.clean_layer_build(wh)
+    DF.analytics_publish(wh)
+    out = tempfile.mkdtemp(prefix="report-csv-")
+    manifest = {r["source"]: r["rows"] for r in DF.report_export(wh, csv_dir=out).collect()}
+    for source, n in manifest.items():
+        files = glob.glob(f"{out}/{source}/*.csv")
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8") as f:
+            assert len(f.read().strip().splitlines()) == n + 1
