@@ -91,3 +91,29 @@ def test_first_by_priority_picks_the_smallest_row_per_key(spark, rows):
     for k, rank, v in rows:
         expected[k] = min(expected.get(k, (rank, v)), (rank, v))
     assert got == expected
+
+
+@SETTINGS
+@given(counts=st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.integers(1, 40)),
+                       min_size=1, max_size=6, unique_by=lambda t: t[0]))
+def test_expand_copies_makes_exactly_n_numbered_rows(spark, counts):
+    from shopmarts.operators.aggregates import expand_copies
+    df = spark.createDataFrame(counts, "k string, n long")
+    got = sorted((r["k"], r["_copy"]) for r in expand_copies(df, "n", chunk=7).collect())
+    assert got == sorted((k, i) for k, n in counts for i in range(1, n + 1))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from(["p", "q"]),
+                               st.integers(1, 9)), min_size=1, max_size=12))
+def test_share_of_total_per_group_and_overall(spark, rows):
+    from shopmarts.operators.aggregates import share_of_total
+    df = spark.createDataFrame(rows, "g string, h string, n long")
+    per_group = {(r["g"], r["h"], r["n"], round(r["s"], 12)) for r in
+                 share_of_total(df, "n", "s", ["g"], scale=1.0).collect()}
+    totals: dict = {}
+    for g, _, n in rows:
+        totals[g] = totals.get(g, 0) + n
+    assert per_group == {(g, h, n, round(n / totals[g], 12)) for g, h, n in rows}
+    overall = sum(r["s"] for r in share_of_total(df, "n", "s").collect())
+    assert abs(overall - 100.0) < 1e-9
