@@ -3,26 +3,16 @@
 * Order completeness and chronology rules are conditional counts, so they are
   a single global streaming aggregate (state: two counters per rule) whose
   complete result replaces the stored scores after every micro-batch.
-* Key uniqueness needs per-key state: ``applyInPandasWithState`` keeps a row
-  count per order id and emits, per batch, the rows added and the keys that
-  just became repeated; the per-batch deltas are stored under their batch id
-  and summed. However far apart the repeats arrive, the key's state sees them.
+* Key uniqueness needs per-key state: a streaming count per order id (map-side
+  combined, so hot ids cost one row per task) whose updated values are logged
+  per batch; the largest logged count of an id is its count. However far apart
+  the repeats arrive, the id's state sees them.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# The pandas functions below run on executors; ship them by value so workers
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from shopmarts.operators import rules as R
 from shopmarts.plans import catalog as Q
@@ -51,38 +41,32 @@ def streaming_order_quality(spark: SparkSession, folder: str, state_dir: str,
     return spark.read.parquet(scores_path)
 
 
-def _count_keys(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else 0
-    added = 0
-    for pdf in batches:
-        added += len(pdf)
-    now = seen + added
-    state.update((now,))
-    yield pd.DataFrame({"rows": [added], "new_repeats": [1 if seen < 2 <= now else 0]})
-
-
 def streaming_key_uniqueness(spark: SparkSession, folder: str, state_dir: str,
                              file_glob: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Catch the order stream up and return the ``UNIQ-orders`` rule over everything seen."""
+    """Catch the order stream up and return the ``UNIQ-orders`` rule over everything seen.
+
+    A streaming ``groupBy(order_id).count()`` keeps one counter per order id in
+    the state store; Spark combines rows map-side before the state update, so
+    a hot id costs one row per task. Each micro-batch's updated counters are
+    logged under its batch id (a replay rewrites its own entry); counts only
+    grow, so an id's count is the largest logged value.
+    """
     stream = read_stream(spark, folder, "orders", file_glob, max_files_per_trigger).select("order_id")
-    deltas = stream.groupBy("order_id").applyInPandasWithState(
-        _count_keys, "rows long, new_repeats long", "n long", "append", GroupStateTimeout.NoTimeout)
-    deltas_path = f"{state_dir}/deltas"
+    counts = stream.groupBy("order_id").agg(F.count("*").alias("n"))
+    log = f"{state_dir}/counts"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        (batch.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-                   F.coalesce(F.sum("new_repeats"), F.lit(0)).alias("new_repeats"))
-         .write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
-    q = (deltas.writeStream.outputMode("append").foreachBatch(store)
+    q = (counts.writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", f"{state_dir}/_checkpoints/keys")
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
     rule = R.UniqueKeyRule("orders", ("order_id",))
-    totals = spark.read.parquet(deltas_path).agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_records"),
-        F.coalesce(F.sum("new_repeats"), F.lit(0)).cast("long").alias("failed_records"))
+    latest = spark.read.parquet(log).groupBy("order_id").agg(F.max("n").alias("n"))
+    totals = latest.selectExpr("CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records",
+                               "count(CASE WHEN n > 1 THEN 1 END) AS failed_records")
     meta = [F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.table).alias("table_name"),
             F.lit(rule.column_name).alias("column_name"),
             F.lit(rule.dimension).alias("quality_dimension"), F.lit(rule.severity).alias("severity")]
