@@ -20,15 +20,10 @@ from pyspark.sql import functions as F
 
 from shopmarts.functions.columns import month_start, ratio
 from shopmarts.plans.clean import clean_order_items
+from shopmarts.streaming import partials as P
 from shopmarts.streaming.sources import read_stream, run_until_caught_up
 
 
-def _partial_writer(path: str, reduce):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
 def order_partials(batch: DataFrame) -> DataFrame:
     return (batch.groupBy("order_id", month_start("order_purchase_timestamp").alias("order_month"))
             .agg(F.count("*").alias("rows")))
@@ -49,7 +44,7 @@ def start_partials(spark: SparkSession, orders_folder: str, items_folder: str, s
             ("order_items", items_folder, items_glob, item_partials, "items")):
         stream = read_stream(spark, folder, table, glob, max_files_per_trigger)
         queries.append(stream.writeStream
-                       .foreachBatch(_partial_writer(f"{state_dir}/{name}", reduce))
+                       .foreachBatch(P.batch_writer(f"{state_dir}/{name}", reduce))
                        .option("checkpointLocation", f"{state_dir}/_checkpoints/{name}")
                        .trigger(availableNow=True).start())
     return queries
@@ -62,56 +57,20 @@ def _reduce(name: str, df: DataFrame) -> DataFrame:
     return df.groupBy("order_id").agg(F.sum("p").alias("p"), F.sum("f").alias("f"))
 
 
-def _children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of committed ``<prefix>=<n>`` sub-folders (those with a _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix + "=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _merged(spark: SparkSession, state_dir: str, name: str, upto: int | None = None) -> DataFrame:
-    """Committed partials of one stream (up to batch ``upto`` if given): the
-    newest compaction at or below that point plus the batches after it."""
-    compactions = [c for c in _children(spark, f"{state_dir}/compacted/{name}", "upto")
-                   if upto is None or c <= upto]
-    batches = spark.read.parquet(f"{state_dir}/{name}")
-    if upto is not None:
-        batches = batches.filter(F.col("batch_id") <= upto)
-    if not compactions:
-        return batches.drop("batch_id")
-    last = compactions[-1]
-    base = spark.read.parquet(f"{state_dir}/compacted/{name}/upto={last}")
-    return base.unionByName(batches.filter(F.col("batch_id") > last).drop("batch_id"))
+def _merged(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    return P.merged(spark, f"{state_dir}/{name}", f"{state_dir}/compacted/{name}")
 
 
 def compact_partials(spark: SparkSession, state_dir: str) -> dict[str, int]:
-    """Fold every committed batch's partials into one merged snapshot per stream.
-
-    The snapshot is written as ``compacted/<stream>/upto=<last batch>`` and is
-    never overwritten; readers take the newest snapshot plus later batches, so
-    reading cost stays proportional to the distinct orders, not to the number
-    of micro-batches. Nothing is deleted: older folders can be expired by the
-    storage's own retention. Returns the batch id each stream is compacted up to.
-    """
+    """Fold every committed batch's partials into one merged snapshot per stream
+    (see :mod:`shopmarts.streaming.partials`); returns the batch id each stream
+    was compacted up to, for streams with something new."""
     done = {}
     for name in ("orders", "items"):
-        batches = _children(spark, f"{state_dir}/{name}", "batch_id")
-        compactions = _children(spark, f"{state_dir}/compacted/{name}", "upto")
-        if not batches or (compactions and compactions[-1] >= batches[-1]):
-            continue
-        upto = batches[-1]
-        merged = _merged(spark, state_dir, name, upto)
-        _reduce(name, merged).write.mode("errorifexists").parquet(f"{state_dir}/compacted/{name}/upto={upto}")
-        done[name] = upto
+        upto = P.compact(spark, f"{state_dir}/{name}", f"{state_dir}/compacted/{name}",
+                         lambda df, n=name: _reduce(n, df))
+        if upto is not None:
+            done[name] = upto
     return done
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators import rules as R
 from shopmarts.plans import catalog as Q
+from shopmarts.streaming import partials as P
 from shopmarts.streaming.sources import read_stream, run_until_caught_up
 
 
@@ -41,6 +42,16 @@ def streaming_order_quality(spark: SparkSession, folder: str, state_dir: str,
     return spark.read.parquet(scores_path)
 
 
+def _latest_counts(df: DataFrame) -> DataFrame:
+    """Counts only grow, so an id's count is its largest logged value."""
+    return df.groupBy("order_id").agg(F.max("n").alias("n"))
+
+
+def compact_key_counts(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the logged key counters into one snapshot (nothing is deleted)."""
+    return P.compact(spark, f"{state_dir}/counts", f"{state_dir}/compacted/counts", _latest_counts)
+
+
 def streaming_key_uniqueness(spark: SparkSession, folder: str, state_dir: str,
                              file_glob: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,17 +65,13 @@ def streaming_key_uniqueness(spark: SparkSession, folder: str, state_dir: str,
     """
     stream = read_stream(spark, folder, "orders", file_glob, max_files_per_trigger).select("order_id")
     counts = stream.groupBy("order_id").agg(F.count("*").alias("n"))
-    log = f"{state_dir}/counts"
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(store)
+    q = (counts.writeStream.outputMode("update")
+         .foreachBatch(P.batch_writer(f"{state_dir}/counts", lambda b: b))
          .option("checkpointLocation", f"{state_dir}/_checkpoints/keys")
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
     rule = R.UniqueKeyRule("orders", ("order_id",))
-    latest = spark.read.parquet(log).groupBy("order_id").agg(F.max("n").alias("n"))
+    latest = _latest_counts(P.merged(spark, f"{state_dir}/counts", f"{state_dir}/compacted/counts"))
     totals = latest.selectExpr("CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records",
                                "count(CASE WHEN n > 1 THEN 1 END) AS failed_records")
     meta = [F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.table).alias("table_name"),

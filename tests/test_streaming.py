@@ -87,6 +87,10 @@ def test_key_uniqueness_stream_sees_repeats_far_apart(spark):
     for i, f in enumerate(sorted(glob.glob(f"{work}/orders/*/*.parquet"))):
         shutil.copy(f, f"{flat}/part-{i:03d}.parquet")
     got = SQ.streaming_key_uniqueness(spark, flat, f"{work}/state", max_files_per_trigger=1).collect()[0]
+    # folding the counter log changes nothing
+    assert SQ.compact_key_counts(spark, f"{work}/state") is not None
+    again = SQ.streaming_key_uniqueness(spark, flat, f"{work}/state").collect()[0]
+    assert tuple(again) == tuple(got)
     all_rows = spark.read.parquet(flat)
     exact = all_rows.groupBy("order_id").count()
     assert got["total_records"] == all_rows.count()
