@@ -60,14 +60,14 @@ def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
     for logical, stem in files.items():
         path = f"{source_dir.rstrip('/')}/{stem}.{fmt}"
         if path_exists(spark, path):
-            present[stem] = (logical, path)
+            present[stem] = logical
         else:
             rows.append((stem, None, None, "MISSING"))
     if rows and on_missing == "raise":
         raise FileNotFoundError("missing raw exports: " + ", ".join(r[0] for r in rows))
 
     def load(item):
-        stem, (logical, path) = item
+        stem, logical = item
         obs = Observation(f"staging_{stem}_{uuid.uuid4().hex}")
         df = read_raw(spark, source_dir, logical, files, fmt)
         stored = wh.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), "staging", stem)
