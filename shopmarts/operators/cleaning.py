@@ -46,7 +46,7 @@ def repair_chronology(df: DataFrame, chain: Sequence[str]) -> DataFrame:
     ``is_<S>_valid`` is null when S is null, false when both are present and S is
     strictly earlier than P, else true (also when P is null); S is nulled when its
     flag is false. Predecessors are always the raw values, never repaired ones, so
-    all steps are judged in one projection. The flag stands just before its step.
+    all steps are compared in one projection. The flag stands just before its step.
     """
     pairs = {step: prev for prev, step in zip(chain, chain[1:])}
     out = []
