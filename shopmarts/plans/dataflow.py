@@ -273,13 +273,15 @@ def report_snapshot(wh: Warehouse, at: _dt.datetime, history_dir: str | None = N
     while path_exists(spark, f"{history}/copies/{label}"):
         k += 1
         label = f"{base}_{k}"
-    rows = []
-    for section, source, _, _ in REPORT_SECTIONS:
+    def copy(section_source):
+        section, source = section_source
         data = wh.read("report", source)
         data.write.mode("overwrite").parquet(f"{history}/latest/{source}")
         data.write.mode("errorifexists").parquet(f"{history}/copies/{label}/{source}")
-        n = spark.read.parquet(f"{history}/copies/{label}/{source}").count()
-        rows.append((label, section, n))
+        return (label, section, spark.read.parquet(f"{history}/copies/{label}/{source}").count())
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(copy, [(section, source) for section, source, _, _ in REPORT_SECTIONS]))
     manifest = spark.createDataFrame(rows, "snapshot string, section string, rows long")
     manifest.drop("snapshot").write.mode("errorifexists").parquet(f"{history}/manifest/snapshot={label}")
     return manifest
