@@ -116,12 +116,13 @@ def clean_layer_build(wh: Warehouse, files: Mapping[str, str] | None = None,
         "sellers": C.clean_text_table, "product_category_name_translation": C.clean_text_table,
     }
     spark = wh.spark
-    counts = wh.write_all({files[t]: build(s[t]) for t, build in builders.items()}, "clean",
-                          after=lambda name, stored: stored.count())
-    out = [(files[t], counts[files[t]]) for t in builders]
-    invalid = wh.write(C.invalid_records(s["products"], s["order_payments"], detected_at or _now()),
-                       "quality", "invalid_records")
-    out.append(("invalid_records", invalid.count()))
+    invalid = C.invalid_records(s["products"], s["order_payments"], detected_at or _now())
+    with ThreadPoolExecutor(max_workers=1) as side:
+        quarantine = side.submit(lambda: wh.write(invalid, "quality", "invalid_records").count())
+        counts = wh.write_all({files[t]: build(s[t]) for t, build in builders.items()}, "clean",
+                              after=lambda name, stored: stored.count())
+        out = [(files[t], counts[files[t]]) for t in builders]
+        out.append(("invalid_records", quarantine.result()))
     return spark.createDataFrame(out, "table_name string, rows_written long")
 
 
