@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmarts.llm.contamination import contaminated_documents
 from shopmarts.llm.exact import exact_duplicates as find_exact_duplicates
+from shopmarts.llm.lines import remove_repeated_lines
 from shopmarts.llm.near import near_duplicates as find_near_duplicates
 from shopmarts.llm.packing import pack, token_pieces
 from shopmarts.llm.store import keep
@@ -40,3 +42,16 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by four-word shingles."""
     return find_near_duplicates(spark, table(spark, source_dir, "documents"), words=4)
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the words and items of the benchmark that it holds."""
+    found = contaminated_documents(
+        spark, table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "item_ids"), 256).alias(
+        "items_sha256"), "contaminated")
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the passages that stand in an earlier one, and how many lines each lost."""
+    return remove_repeated_lines(spark, table(spark, source_dir, "documents"), count_as="removed_lines")
