@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.llm.contamination import contaminated_documents
 from shopmarts.llm.exact import exact_duplicates as find_exact_duplicates
+from shopmarts.llm.page_text import extract_text
 from shopmarts.llm.lines import remove_repeated_lines
 from shopmarts.llm.near import near_duplicates as find_near_duplicates
 from shopmarts.llm.packing import pack, token_pieces
+from shopmarts.llm.quality import fit_quality, score_quality
 from shopmarts.llm.store import keep
 from shopmarts.llm.token_files import read_token_files, write_token_files
 from shopmarts.llm.tokens import tokenizer_path
@@ -55,3 +57,23 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents without the passages that stand in an earlier one, and how many lines each lost."""
     return remove_repeated_lines(spark, table(spark, source_dir, "documents"), count_as="removed_lines")
+
+
+def _fold(column: str, folds: int) -> Column:
+    """Which of ``folds`` parts a row belongs to, by its id."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality scores of all documents; a fifth of the labels is held out from learning."""
+    documents = table(spark, source_dir, "documents")
+    model = fit_quality(documents, table(spark, source_dir, "labels").where(_fold("doc_id", 5) != 0))
+    return score_quality(spark, documents, model).select(
+        "doc.doc_id", F.coalesce(_fold("doc.doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_text(table(spark, source_dir, "pages")).select(
+        "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
