@@ -11,6 +11,7 @@ from shopmarts.llm.page_text import extract_text
 from shopmarts.llm.lines import remove_repeated_lines
 from shopmarts.llm.near import near_duplicates as find_near_duplicates
 from shopmarts.llm.packing import pack, token_pieces
+from shopmarts.llm.pii import KINDS, find_personal_data, listed
 from shopmarts.llm.quality import fit_quality, score_quality
 from shopmarts.llm.store import keep
 from shopmarts.llm.token_files import read_token_files, write_token_files
@@ -77,3 +78,13 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article of every web page."""
     return extract_text(table(spark, source_dir, "pages")).select(
         "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how much personal data the strict patterns find and where all of it stands."""
+    found = find_personal_data(spark, table(spark, source_dir, "documents"))
+    kinds = F.transform("strict", lambda x: x.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
