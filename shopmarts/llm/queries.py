@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopmarts.llm.contamination import contaminated_documents
 from shopmarts.llm.exact import exact_duplicates as find_exact_duplicates
 from shopmarts.llm.page_text import extract_text
+from shopmarts.llm.language_model import fit_language_model, score_texts
 from shopmarts.llm.lines import remove_repeated_lines
 from shopmarts.llm.near import near_duplicates as find_near_duplicates
 from shopmarts.llm.packing import pack, token_pieces
@@ -88,3 +89,13 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
               for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probabilities of all documents; a tenth of them is held out from learning."""
+    documents = table(spark, source_dir, "documents")
+    held_out = F.coalesce(_fold("doc_id", 10) == 0, F.lit(False))
+    model, counts = fit_language_model(spark, documents.where(~held_out))
+    return score_texts(spark, documents, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
