@@ -43,39 +43,50 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def _tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id and the ids of the whole text with the end id, as little-endian unsigned integers."""
+def _tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_type: str) -> DataFrame:
+    """doc_id, number of ids of the whole text with the end id, and the ids, compressed for their way through the cluster."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 ids, at = encode(batch.column(1)[a:b])
-                ids = np.insert(ids, at[1:], end_id).astype("<u4")
-                at = (at + np.arange(len(at))) * 4
-                column = pa.Array.from_buffers(pa.large_binary(), b - a, [None, pa.py_buffer(at), pa.py_buffer(ids)])
-                yield pa.record_batch([batch.column(0)[a:b], column.cast(pa.binary())], ["doc_id", "ids"])
+                ids = np.insert(ids, at[1:], end_id).astype(id_type)
+                at = (at + np.arange(len(at))).tolist()
+                packed = [pa.compress(ids[x:y].tobytes(), "zstd", asbytes=True) for x, y in zip(at, at[1:])]
+                yield pa.record_batch([batch.column(0)[a:b], pa.array(np.diff(at)), pa.array(packed, pa.binary())],
+                                      ["doc_id", "n_tokens", "ids"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {_type(docs)}, ids binary")
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
+        run, f"doc_id {_type(docs)}, n_tokens long, ids binary")
+
+
+def _id_type(tokenizer: str, end_id: int) -> str:
+    """The narrowest unsigned type that holds all ids."""
+    return "<u2" if max(encoder(tokenizer).tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+
+
+def _unpacked(packed: pa.Scalar, n: int, kind: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed.as_buffer(), n * np.dtype(kind).itemsize, "zstd"), kind)
 
 
 def _type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def _id_counts(tokenised: DataFrame) -> DataFrame:
+def _id_counts(tokenised: DataFrame, id_type: str) -> DataFrame:
     """How often each id occurs; a task sends one row per distinct id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+            for n, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = np.bincount(_unpacked(ids, n, id_type))
                 if len(found) > len(total):
                     total = np.concatenate((total, np.zeros(len(found) - len(total), np.int64)))
                 total[:len(found)] += found
         ids = np.flatnonzero(total)
         yield pa.record_batch([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
-    return tokenised.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return tokenised.select("n_tokens", "ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -85,9 +96,10 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, tokenizer
     has the end id alone. Rows without an id come first; rows that repeat an id follow each
     other. An empty table writes no rows. ``path/ids`` lists each rank's id.
     """
-    tokenised = keep(spark, _tokenised(docs, tokenizer, end_id), "tokenised")
+    id_type = _id_type(tokenizer, end_id)
+    tokenised = keep(spark, _tokenised(docs, tokenizer, end_id, id_type), "tokenised")
     # At most one row per id of the tokenizer's vocabulary reaches the driver.
-    ranked = [x.id for x in _id_counts(tokenised).orderBy(F.desc("n"), "id").collect()]
+    ranked = [x.id for x in _id_counts(tokenised, id_type).orderBy(F.desc("n"), "id").collect()]
     spark.createDataFrame([(k, i) for k, i in enumerate(ranked)], "rank int, id long").coalesce(1).write.parquet(
         f"{path}/ids")
     ranks = np.zeros(max(ranked, default=0) + 1, np.uint32)
@@ -96,22 +108,20 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, tokenizer
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            coded, starts, sizes = [], [], []
-            for ids in batch.column(1):
-                values = np.frombuffer(ids.as_buffer(), "<u4")
-                coded.append(encode_ranks(ranks[values]))
+            coded, starts = [], []
+            for n, ids in zip(batch.column(1).to_pylist(), batch.column(2)):
+                coded.append(encode_ranks(ranks[_unpacked(ids, n, id_type)]))
                 starts.append(before)
-                sizes.append(len(values))
-                before += len(values)
+                before += n
             yield pa.record_batch([
                 batch.column(0), pa.array([shard] * len(batch), pa.int32()), pa.array(starts, pa.int64()),
-                pa.array(sizes, pa.int64()), pa.array([x for x, _ in coded], pa.binary()),
+                batch.column(1), pa.array([x for x, _ in coded], pa.binary()),
                 pa.array([x for _, x in coded], pa.binary()),
             ], ["doc_id", "shard", "shard_start", "n_tokens", "control", "data"])
 
     tokenised.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
         run, f"doc_id {_type(docs)}, shard int, shard_start long, n_tokens long, control binary, data binary",
-    ).write.parquet(f"{path}/tokens")
+    ).write.option("compression", "zstd").parquet(f"{path}/tokens")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
