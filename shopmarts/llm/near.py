@@ -197,7 +197,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
         F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     meetings = keep(spark, meetings.join(blocks, "leader").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "blocks")
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    # The tables joined with the texts grow with them, so neither side is ever broadcast.
+    texts = docs.select("doc_id", F.col("text").cast("string")).hint("merge")
     links = keep(spark, _verified(meetings.select(
         "leader", "block", F.lit(0).alias("chunk"), "doc_id", F.col("doc_id").alias("label"), F.lit(True).alias("query"),
     ).join(texts, "doc_id"), words, percent).union(copies), "links")
