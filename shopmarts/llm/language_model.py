@@ -26,7 +26,7 @@ FREQUENT_CLASSES = 31  # as many of the most frequent words have a class of thei
 FEATURES = 4
 BUCKETS = 4096
 ROUNDS = 3
-STEP_TOKENS = 8192
+STEP_TOKENS = 16384
 # Tokens whose counts every executor holds, 16 bytes each.
 MOST_FREQUENT = 500_000
 END = np.uint64(0x0123456789ABCDEF)
@@ -148,12 +148,13 @@ def _round(spark: SparkSession, docs: DataFrame, model: LanguageModel, rate: flo
                     some, right = features[at:at + STEP_TOKENS], classes[at:at + STEP_TOKENS]
                     error = -_class_probabilities(weights, bias, some)
                     error[np.arange(len(right)), right] += 1
+                    error = error.astype(np.float64).ravel()
                     for k in range(FEATURES):
-                        order = np.argsort(some[:, k])
-                        rows = some[order, k]
-                        first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-                        n = np.diff(np.append(first, len(rows)))[:, None]
-                        weights[rows[first]] += rate * np.add.reduceat(error[order], first) / (n + 2)
+                        rows = some[:, k] - k * BUCKETS
+                        cells = (rows[:, None] * CLASSES + np.arange(CLASSES)).ravel()
+                        gradient = np.bincount(cells, error, BUCKETS * CLASSES).reshape(BUCKETS, CLASSES)
+                        n = np.bincount(rows, minlength=BUCKETS)[:, None]
+                        weights[k * BUCKETS:(k + 1) * BUCKETS] += rate * gradient / (n + 2)
                 seen += len(hashes)
         if seen:
             for k in range(FEATURES):
