@@ -52,7 +52,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window_lines: in
         "id", "digest").agg(F.collect_set("at").alias("covered")), "covered").select(
         F.col("id").alias("covered_id"), F.col("digest").alias("covered_digest"), "covered")
 
-    joined = rows.join(covered, F.col("id").eqNullSafe(F.col("covered_id")) & (
+    # Covered lines grow with the corpus, so they are never broadcast.
+    joined = rows.join(covered.hint("merge"), F.col("id").eqNullSafe(F.col("covered_id")) & (
         F.col("digest") == F.col("covered_digest")), "left")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
     text = F.when(F.col("covered").isNull(), F.col("doc.text")).otherwise(
