@@ -2,6 +2,7 @@
 
     python -m shopmarts list
     python -m shopmarts <job> <source_dir> [--out PATH] [--format parquet|csv|json] [--show N]
+        [--expected PATH] [--source-format parquet|csv]
 
 Without ``--out`` the first rows are printed; with it the result is written
 (replacing PATH). The session comes from ``spark-submit`` settings when run
@@ -18,18 +19,14 @@ from shopmarts import jobs
 
 
 def available_jobs() -> dict:
-    """Jobs of :mod:`shopmarts.jobs` runnable from (spark, source_dir) alone.
-
-    Jobs that need more input (such as expectations for baseline validation)
-    are called from Python instead.
-    """
+    """Jobs of :mod:`shopmarts.jobs` that need a session, a source folder and at most an expectations table."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
         params = list(inspect.signature(fn).parameters.values())
         if [p.name for p in params[:2]] == ["spark", "source_dir"] and all(
-                p.default is not inspect.Parameter.empty for p in params[2:]):
+                p.name == "expected" or p.default is not inspect.Parameter.empty for p in params[2:]):
             out[name] = fn
     return out
 
@@ -41,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print")
+    parser.add_argument("--expected", help="Parquet table (metric, expected) for full_refresh and baseline_validation")
+    parser.add_argument("--source-format", default="parquet", choices=["parquet", "csv"],
+                        help="format of the raw exports; csv is for full_refresh")
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.job == "list":
@@ -53,7 +53,16 @@ def main(argv: list[str] | None = None) -> int:
     from shopmarts.session import build_session
     active = SparkSession.getActiveSession()
     spark = active or build_session()
-    df = registry[args.job](spark, args.source_dir)
+    options = {}
+    if "expected" in inspect.signature(registry[args.job]).parameters:
+        if not args.expected:
+            parser.error(f"{args.job} needs --expected")
+        options["expected"] = spark.read.parquet(args.expected)
+    if args.source_format != "parquet":
+        if "fmt" not in inspect.signature(registry[args.job]).parameters:
+            parser.error(f"{args.job} reads Parquet exports only")
+        options["fmt"] = args.source_format
+    df = registry[args.job](spark, args.source_dir, **options)
     if args.out:
         writer = df.write.mode("overwrite")
         if args.format == "csv":

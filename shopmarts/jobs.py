@@ -28,8 +28,9 @@ from shopmarts.session import run_dir
 from shopmarts.streaming import ingest as SI
 from shopmarts.streaming import monthly as SM
 from shopmarts.streaming import quality as SQ
+from shopmarts.sources.schemas import DEFAULT_FILES
 from shopmarts.sources.tables import RawTables
-from shopmarts.sources.warehouse import Warehouse
+from shopmarts.sources.warehouse import Warehouse, is_folder
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -48,83 +49,83 @@ def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders with each fulfilment time checked against its raw predecessor; offending times nulled, every row kept."""
+    """Products typed to cents, all four measures nulled when the weight is missing or not positive."""
     return C.clean_products(_raw(spark, source_dir).products)
 
 
 def product_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products typed to cents, all four measures nulled when the weight is missing or not positive."""
+    """Quarantine records for products with a missing measure or a non-positive weight."""
     return C.product_quarantine(_raw(spark, source_dir).products)
 
 
 def clean_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine records for products with a missing measure or a non-positive weight."""
+    """Typed payments with at least one installment."""
     return C.clean_order_payments(_raw(spark, source_dir).payments)
 
 
 def payment_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed payments with at least one installment."""
+    """Quarantine records for payments with fewer than one installment."""
     return C.payment_quarantine(_raw(spark, source_dir).payments)
 
 
 def clean_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine records for payments with fewer than one installment."""
+    """Typed order items; every row kept, negative prices included."""
     return C.clean_order_items(_raw(spark, source_dir).items)
 
 
 def clean_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed order items; every row kept, negative prices included."""
+    """Typed reviews; every row kept, out-of-range scores included."""
     return C.clean_order_reviews(_raw(spark, source_dir).reviews)
 
 
 # ---- KPI views -----------------------------------------------------------------
 
 def order_item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed reviews; every row kept, out-of-range scores included."""
+    """Item price and freight totals per order id (the step that prevents fan-out)."""
     return K.order_item_totals(_raw(spark, source_dir).items)
 
 
 def order_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Item price and freight totals per order id (the step that prevents fan-out)."""
+    """Headline KPIs in one row: orders, people, GMV, freight, order value, items, repeat people, review score."""
     r = _raw(spark, source_dir)
     return K.order_kpis(r.orders, r.customers, r.items, r.reviews)
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Headline KPIs in one row: orders, people, GMV, freight, order value, items, repeat people, review score."""
+    """Orders, GMV, freight and order value per purchase month."""
     r = _raw(spark, source_dir)
     return K.monthly_sales(r.orders, r.items)
 
 
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders, GMV, freight and order value per purchase month."""
+    """Items, GMV, freight and distinct orders per native product category ('Unknown' included)."""
     r = _raw(spark, source_dir)
     return K.category_sales(r.items, r.products)
 
 
 def payment_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items, GMV, freight and distinct orders per native product category ('Unknown' included)."""
+    """Orders, transactions, total and average value per payment type over clean payments."""
     return K.payment_analysis(_raw(spark, source_dir).payments)
 
 
 def review_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders, transactions, total and average value per payment type over clean payments."""
+    """Review rows per score."""
     return K.review_analysis(_raw(spark, source_dir).reviews)
 
 
 def order_status_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Review rows per score."""
+    """Order rows and their percentage per status text."""
     return K.order_status_share(_raw(spark, source_dir).orders)
 
 
 def customer_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order rows and their percentage per status text."""
+    """Per person: distinct orders, item GMV, first and last purchase, one-time or repeat."""
     r = _raw(spark, source_dir)
     return K.customer_analysis(r.customers, r.orders, r.items)
 
 
 def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per person: distinct orders, item GMV, first and last purchase, one-time or repeat."""
+    """One row of quality outcomes: quarantine counts, repaired orders, missing categories, valid approvals."""
     r = _raw(spark, source_dir)
     invalid = C.invalid_records(r.products, r.payments)
     return K.data_quality_summary(invalid, C.clean_orders(r.orders), r.products)
@@ -133,7 +134,7 @@ def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- quality rules -------------------------------------------------------------
 
 def _score(spark: SparkSession, source_dir: str, rules) -> DataFrame:
-    """One row of quality outcomes: quarantine counts, repaired orders, missing categories, valid approvals."""
+    """Score some of the catalogued rules over the raw tables."""
     return R.score(_raw(spark, source_dir).as_dict(), rules)
 
 
@@ -143,32 +144,32 @@ def dq_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 42 completeness rules scored over the raw tables."""
+    """The 8 key-uniqueness rules: key values held by more than one row."""
     return _score(spark, source_dir, Q.uniqueness_rules())
 
 
 def dq_referential(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 8 key-uniqueness rules: key values held by more than one row."""
+    """The 6 referential rules: child rows whose key matches no parent (null keys included)."""
     return _score(spark, source_dir, Q.referential_rules())
 
 
 def dq_validity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 6 referential rules: child rows whose key matches no parent (null keys included)."""
+    """The 10 numeric range rules over non-null values."""
     return _score(spark, source_dir, Q.validity_rules())
 
 
 def dq_chronology(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 10 numeric range rules over non-null values."""
+    """The 3 order-time consistency rules, counted where all four times exist."""
     return _score(spark, source_dir, Q.chronology_rules())
 
 
 def dq_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 3 order-time consistency rules, counted where all four times exist."""
+    """Rules, passes, warnings and failures of a full scoring run."""
     return R.status_summary(_score(spark, source_dir, Q.all_rules()))
 
 
 def dq_delivered_without_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rules, passes, warnings and failures of a full scoring run."""
+    """Delivered orders (exact status 'delivered') without a delivery time."""
     return Q.dq_delivered_without_date(_raw(spark, source_dir).orders)
 
 
@@ -190,24 +191,24 @@ def _clean_tables(r: RawTables) -> dict[str, DataFrame]:
 
 
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivered orders (exact status 'delivered') without a delivery time."""
+    """Rows before and after cleaning for the six cleaned tables."""
     r = _raw(spark, source_dir)
     return RC.row_count_audit(r.as_dict(), _clean_tables(r))
 
 
 def quarantine_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows before and after cleaning for the six cleaned tables."""
+    """Quarantined rows per source table."""
     r = _raw(spark, source_dir)
     return RC.quarantine_counts(C.invalid_records(r.products, r.payments))
 
 
 def nullified_timestamp_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined rows per source table."""
+    """Clean orders whose carrier or delivery time was nulled for breaking chronology."""
     return RC.nullified_timestamp_counts(C.clean_orders(_raw(spark, source_dir).orders))
 
 
 def volume_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean orders whose carrier or delivery time was nulled for breaking chronology."""
+    """Price, freight and payment totals before and after cleaning."""
     r = _raw(spark, source_dir)
     return RC.volume_reconciliation(r.items, r.payments)
 
@@ -215,7 +216,7 @@ def volume_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- reconciliation of views -----------------------------------------------------
 
 def kpi_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Price, freight and payment totals before and after cleaning."""
+    """Eight informational comparisons of published views with their base tables."""
     r = _raw(spark, source_dir)
     return RC.kpi_reconciliation(
         K.order_kpis(r.orders, r.customers, r.items, r.reviews), K.monthly_sales(r.orders, r.items),
@@ -225,14 +226,14 @@ def kpi_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Eight informational comparisons of published views with their base tables."""
+    """The three checks the report must pass (category and monthly GMV, monthly orders)."""
     r = _raw(spark, source_dir)
     return RC.report_gate(K.order_kpis(r.orders, r.customers, r.items, r.reviews),
                           K.category_sales(r.items, r.products), K.monthly_sales(r.orders, r.items))
 
 
 def report_cross_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three checks the report must pass (category and monthly GMV, monthly orders)."""
+    """Customer order totals against KPI orders; reported payments against clean payments."""
     r = _raw(spark, source_dir)
     return RC.report_cross_checks(K.order_kpis(r.orders, r.customers, r.items, r.reviews),
                                   K.customer_analysis(r.customers, r.orders, r.items),
@@ -240,66 +241,66 @@ def report_cross_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer order totals against KPI orders; reported payments against clean payments."""
+    """Total clean payments minus merchandise plus freight."""
     r = _raw(spark, source_dir)
     return RC.payment_gap(r.items, r.payments)
 
 
 def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total clean payments minus merchandise plus freight."""
+    """One row per order with item, clean-payment and review aggregates."""
     r = _raw(spark, source_dir)
     return FX.order_facts(r.orders, r.items, r.payments, r.reviews)
 
 
 def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per order with item, clean-payment and review aggregates."""
+    """Per order: amount due, amount paid, difference and status."""
     return FX.order_payment_reconciliation(order_facts(spark, source_dir))
 
 
 # ---- report datasets ---------------------------------------------------------------
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per order: amount due, amount paid, difference and status."""
+    """Eight labelled headline values for the report's summary cards."""
     return P.executive_summary(order_kpis(spark, source_dir))
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Eight labelled headline values for the report's summary cards."""
+    """Monthly sales labelled 'YYYY-MM' for the trend chart."""
     return P.monthly_trend(monthly_sales(spark, source_dir))
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly sales labelled 'YYYY-MM' for the trend chart."""
+    """The ten categories with the highest GMV, ranked."""
     return P.top_categories(category_sales(spark, source_dir))
 
 
 def customer_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten categories with the highest GMV, ranked."""
+    """People and GMV per customer type."""
     return P.customer_type_summary(customer_analysis(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """People and GMV per customer type."""
+    """The 500 people with the highest item GMV, ranked."""
     return P.top_customers(customer_analysis(spark, source_dir))
 
 
 def quality_metrics_long(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 500 people with the highest item GMV, ranked."""
+    """The quality summary as six metric-value rows."""
     return P.quality_metrics_long(data_quality_summary(spark, source_dir))
 
 
 def order_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The quality summary as six metric-value rows."""
+    """People per count of distinct orders."""
     return P.order_frequency(customer_analysis(spark, source_dir))
 
 
 def customer_gmv_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    """People per count of distinct orders."""
+    """People per 100.00-wide bucket of item GMV."""
     return P.customer_gmv_histogram(customer_analysis(spark, source_dir))
 
 
 def category_sales_english(spark: SparkSession, source_dir: str) -> DataFrame:
-    """People per 100.00-wide bucket of item GMV."""
+    """Category sales with the English category name (native name as fallback)."""
     r = _raw(spark, source_dir)
     return P.category_sales_english(K.category_sales(r.items, r.products), r.translation)
 
@@ -307,84 +308,84 @@ def category_sales_english(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- business insights ---------------------------------------------------------------
 
 def delivery_time_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Category sales with the English category name (native name as fallback)."""
+    """Delivered orders, mean delivery days and late deliveries per purchase month."""
     return IN.delivery_time_by_month(clean_orders(spark, source_dir))
 
 
 def sales_by_customer_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivered orders, mean delivery days and late deliveries per purchase month."""
+    """Distinct orders, people and item GMV per customer state."""
     r = _raw(spark, source_dir)
     return IN.sales_by_customer_state(r.customers, r.orders, r.items)
 
 
 def best_selling_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct orders, people and item GMV per customer state."""
+    """The 100 products with the most units sold, ranked."""
     r = _raw(spark, source_dir)
     return IN.best_selling_products(r.items, r.products)
 
 
 def installment_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 100 products with the most units sold, ranked."""
+    """Payments, value and share of type per installment count and payment type."""
     return IN.installment_usage(_raw(spark, source_dir).payments)
 
 
 def review_score_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payments, value and share of type per installment count and payment type."""
+    """Per review score: reviews, mean delivery days and late share."""
     r = _raw(spark, source_dir)
     return IN.review_score_by_delivery(r.reviews, C.clean_orders(r.orders))
 
 
 def top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per review score: reviews, mean delivery days and late share."""
+    """The 100 sellers with the highest item GMV, ranked."""
     r = _raw(spark, source_dir)
     return IN.top_sellers(r.items, r.sellers)
 
 
 def seller_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 100 sellers with the highest item GMV, ranked."""
+    """Items, distinct orders and GMV per seller and shipping-limit month."""
     return IN.seller_monthly_sales(_raw(spark, source_dir).items)
 
 
 # ---- anomaly investigation -----------------------------------------------------------
 
 def timestamp_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items, distinct orders and GMV per seller and shipping-limit month."""
+    """Raw order rows in violation A (approval after handover) or B (handover after delivery)."""
     return IV.timestamp_violations(_raw(spark, source_dir).orders)
 
 
 def violation_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw order rows in violation A (approval after handover) or B (handover after delivery)."""
+    """Distinct orders in A, in B, in both, in either and in neither."""
     return IV.violation_overlap(_raw(spark, source_dir).orders)
 
 
 def affected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct orders in A, in B, in both, in either and in neither."""
+    """One row per order in A or B, from its A row when it has one."""
     return IV.affected_orders(_raw(spark, source_dir).orders)
 
 
 def affected_status_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per order in A or B, from its A row when it has one."""
+    """Status mix of the affected orders."""
     return IV.affected_status_share(affected_orders(spark, source_dir))
 
 
 def violation_examples(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Status mix of the affected orders."""
+    """Three example rows per violation."""
     return IV.violation_examples(timestamp_violations(spark, source_dir))
 
 
 def anomaly_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three example rows per violation."""
+    """How many affected orders have items, positive prices, payments and a customer."""
     r = _raw(spark, source_dir)
     return IV.anomaly_impact(r.orders, r.items, r.payments, r.customers)
 
 
 def product_defect_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many affected orders have items, positive prices, payments and a customer."""
+    """Distinct products with missing measures, bad weight, both and either."""
     return IV.product_defect_overlap(_raw(spark, source_dir).products)
 
 
 def affected_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct products with missing measures, bad weight, both and either."""
+    """One row per defective product with its four measures."""
     return IV.affected_products(_raw(spark, source_dir).products)
 
 
@@ -405,18 +406,18 @@ def anomaly_investigation(spark: SparkSession, source_dir: str,
 # ---- approximate statistics -------------------------------------------------------------
 
 def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per defective product with its four measures."""
+    """Approximate distinct people and orders per purchase month."""
     r = _raw(spark, source_dir)
     return AX.approx_monthly_customers(r.customers, r.orders)
 
 
 def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct people and orders per purchase month."""
+    """Approximate median and 90th percentile of delivery days per month."""
     return AX.approx_delivery_quantiles(clean_orders(spark, source_dir))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of delivery days per month."""
+    """Products holding at least 0.5% of item rows, with estimated units."""
     return AX.approx_top_products(_raw(spark, source_dir).items)
 
 
@@ -425,7 +426,7 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 # (under the cluster's shared folder unless ``warehouse_dir`` is given).
 
 def staging_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Products holding at least 0.5% of item rows, with estimated units."""
+    """Load the raw exports into a fresh staging layer; returns the row-count audit."""
     return DF.staging_load(spark, source_dir, _warehouse(spark, "staging_load", warehouse_dir))
 
 
@@ -437,12 +438,12 @@ def _through_staging(spark: SparkSession, source_dir: str, purpose: str,
 
 
 def quality_scoring_run(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the raw exports into a fresh staging layer; returns the row-count audit."""
+    """Stage, then score all 69 rules and store the results."""
     return DF.quality_scoring_run(_through_staging(spark, source_dir, "quality_scoring_run", warehouse_dir))
 
 
 def clean_layer_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage, then score all 69 rules and store the results."""
+    """Stage, then build the clean layer and the quarantine table; returns rows written."""
     return DF.clean_layer_build(_through_staging(spark, source_dir, "clean_layer_build", warehouse_dir))
 
 
@@ -454,7 +455,7 @@ def _through_publish(spark: SparkSession, source_dir: str, purpose: str,
 
 
 def analytics_publish(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage, then build the clean layer and the quarantine table; returns rows written."""
+    """Stage, clean and publish the eight views; returns their reconciliation checks."""
     return _through_publish(spark, source_dir, "analytics_publish", warehouse_dir)[1]
 
 
@@ -480,45 +481,51 @@ def baseline_validation(spark: SparkSession, source_dir: str, expected: DataFram
 
 
 def full_refresh(spark: SparkSession, source_dir: str, expected: DataFrame,
-                 warehouse_dir: str | None = None, snapshot_at: _dt.datetime | None = None) -> DataFrame:
-    """Stage, clean and publish the eight views; returns their reconciliation checks."""
+                 warehouse_dir: str | None = None, snapshot_at: _dt.datetime | None = None,
+                 fmt: str = "parquet") -> DataFrame:
+    """Run the whole flow, from staging to the report snapshot; stops at the first stage that fails."""
     wh = _warehouse(spark, "full_refresh", warehouse_dir)
-    return DF.full_refresh(spark, source_dir, wh, expected, snapshot_at)
+    return DF.full_refresh(spark, source_dir, wh, expected, snapshot_at, fmt=fmt)
 
 
 # ---- streaming ---------------------------------------------------------------------------------
-# The raw export folder is read as a stream (the table's file picked by name);
-# progress and state live in a fresh folder under the cluster's shared folder.
+# A raw export, one file or a folder of files, is read as a stream; progress and
+# state live in a fresh folder under the cluster's shared folder.
 
-def _stem(table: str) -> str:
-    from shopmarts.sources.schemas import DEFAULT_FILES
-    return DEFAULT_FILES[table] + ".parquet"
+def _export(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str | None]:
+    """The folder to stream a raw table from, and the file name to look for if it is a single file."""
+    name = DEFAULT_FILES[table] + ".parquet"
+    path = f"{source_dir.rstrip('/')}/{name}"
+    return (path, None) if is_folder(spark, path) else (source_dir, name)
 
 
 def streaming_order_ingest(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream order rows into a staging table exactly once; returns the table."""
     d = state_dir or run_dir(spark, "streaming_order_ingest")
-    return SI.ingest_orders_until_caught_up(spark, source_dir, f"{d}/staging/orders",
-                                            f"{d}/_checkpoints/ingest", file_glob=_stem("orders"))
+    folder, name = _export(spark, source_dir, "orders")
+    return SI.ingest_orders_until_caught_up(spark, folder, f"{d}/staging/orders", f"{d}/_checkpoints/ingest",
+                                            file_glob=name)
 
 
 def streaming_monthly_sales(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Stream order rows into a staging table exactly once; returns the table."""
+    """Monthly sales kept current from order and item streams."""
     d = state_dir or run_dir(spark, "streaming_monthly_sales")
-    return SM.streaming_monthly_sales(spark, source_dir, source_dir, d, orders_glob=_stem("orders"),
-                                      items_glob=_stem("order_items"))
+    (orders, orders_name), (items, items_name) = (_export(spark, source_dir, t) for t in ("orders", "order_items"))
+    return SM.streaming_monthly_sales(spark, orders, items, d, orders_glob=orders_name, items_glob=items_name)
 
 
 def streaming_order_quality(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Monthly sales kept current from order and item streams."""
+    """Order completeness and chronology scores kept current from a stream."""
     d = state_dir or run_dir(spark, "streaming_order_quality")
-    return SQ.streaming_order_quality(spark, source_dir, d, file_glob=_stem("orders"))
+    folder, name = _export(spark, source_dir, "orders")
+    return SQ.streaming_order_quality(spark, folder, d, file_glob=name)
 
 
 def streaming_key_uniqueness(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Order completeness and chronology scores kept current from a stream."""
+    """Order-id uniqueness over everything a stream has delivered."""
     d = state_dir or run_dir(spark, "streaming_key_uniqueness")
-    return SQ.streaming_key_uniqueness(spark, source_dir, d, file_glob=_stem("orders"))
+    folder, name = _export(spark, source_dir, "orders")
+    return SQ.streaming_key_uniqueness(spark, folder, d, file_glob=name)
 
 
 # ---- external database --------------------------------------------------------------------------
@@ -531,7 +538,10 @@ def warehouse_table_roundtrip(spark: SparkSession, source_dir: str, url: str | N
     """
     from shopmarts.sources import jdbc
     target = url or jdbc.private_database_url()
-    return jdbc.roundtrip(clean_orders(spark, source_dir), target, table,
+    # Order ids are hexadecimal; the first part also takes the rows without one.
+    parts = ["\"order_id\" < '4' OR \"order_id\" IS NULL", "\"order_id\" >= '4' AND \"order_id\" < '8'",
+             "\"order_id\" >= '8' AND \"order_id\" < 'c'", "\"order_id\" >= 'c'"]
+    return jdbc.roundtrip(clean_orders(spark, source_dir), target, table, predicates=parts,
                           driver=jdbc.DERBY_DRIVER if target.startswith("jdbc:derby:") else None)
 
 
@@ -554,41 +564,41 @@ def enforce_rules(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 # ---- further views ----------------------------------------------------------------------------
 
 def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order-id uniqueness over everything a stream has delivered."""
+    """Per seller: items, orders, late carrier handovers and carrier-to-customer days."""
     r = _raw(spark, source_dir)
     return EX.seller_delivery_performance(r.items, C.clean_orders(r.orders))
 
 
 def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per seller: items, orders, late carrier handovers and carrier-to-customer days."""
+    """Reviews and mean score per product category."""
     r = _raw(spark, source_dir)
     return EX.category_review_scores(r.items, r.products, r.reviews)
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reviews and mean score per product category."""
+    """People per first-purchase month and how many bought again later."""
     r = _raw(spark, source_dir)
     return EX.customer_cohorts(r.customers, r.orders)
 
 
 def seller_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """People per first-purchase month and how many bought again later."""
+    """Items, orders, GMV and delivery days per (seller state, customer state)."""
     r = _raw(spark, source_dir)
     return EX.seller_state_flows(r.items, r.sellers, C.clean_orders(r.orders), r.customers)
 
 
 def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items, orders, GMV and delivery days per (seller state, customer state)."""
+    """Reviews and answer delays per review month."""
     return EX.review_response_times(_raw(spark, source_dir).reviews)
 
 
 def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reviews and answer delays per review month."""
+    """Freight share of price plus freight per category and month."""
     r = _raw(spark, source_dir)
     return EX.freight_share_by_category(r.items, r.products)
 
 
 def payment_type_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Freight share of price plus freight per category and month."""
+    """Payments, value and share of payments per customer state and payment type."""
     r = _raw(spark, source_dir)
     return EX.payment_type_by_state(r.payments, r.orders, r.customers)

@@ -74,22 +74,17 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy",
                   chunk: int = 100_000) -> DataFrame:
     """One row per copy: a row with ``count_col = n`` becomes ``n`` rows numbered 1..n.
 
-    Counts up to ``chunk`` expand in place. Larger counts (a row repeated a
-    great many times) are first cut into ranges of ``chunk`` copies, the ranges
-    are spread over tasks, and each range expands where it landed, so no task
-    ever holds more than ``chunk`` numbers of one group at once.
+    Counts are cut into ranges of at most ``chunk`` copies, and the ranges are
+    spread over tasks before they expand, so a row repeated a great many times
+    is shared by many tasks.
     """
-    n = F.col(count_col)
-    small = df.filter(n <= chunk).withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("long"),
-                                                                             n.cast("long"))))
-    big = df.filter(n > chunk)
-    starts = big.withColumn("_range", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                           F.floor((n - 1) / chunk).cast("long"))))
-    spread = starts.repartition(F.xxhash64(*[F.col(c) for c in starts.columns]))
-    lo = F.col("_range") * chunk + 1
-    hi = F.least(n.cast("long"), F.col("_range") * chunk + chunk)
-    expanded = spread.withColumn(index_col, F.explode(F.sequence(lo, hi))).drop("_range")
-    return small.unionByName(expanded)
+    n = F.col(count_col).cast("long")
+    ranges = df.where(n > 0).withColumn("_range", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
+    spread = ranges.repartition(F.xxhash64(*ranges.columns))
+    first = F.col("_range") * chunk + 1
+    last = F.least(n, F.col("_range") * chunk + chunk)
+    return spread.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_range")
 
 
 def one_row(*frames: DataFrame) -> DataFrame:

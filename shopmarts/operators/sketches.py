@@ -1,62 +1,25 @@
-"""Mergeable frequency summaries for heavy hitters.
-
-Each partition counts its own values and keeps only its ``k`` most frequent
-(with ``k = ceil(1 / eps)``); the summaries of all partitions are then summed
-per value. A value's summed estimate never exceeds its true count and falls
-short by less than ``eps * N`` (a value left out of a partition's summary has
-at most ``n_p / (k + 1)`` rows there). So every value holding at least
-``support * N`` rows has an estimate of at least ``(support - eps) * N``, and
-reporting estimates above that line returns all heavy hitters and nothing
-under ``(support - eps) * N``.
-
-Only ``k + 1`` rows per partition are shuffled, whatever the data volume or skew.
-"""
+"""Heavy hitters by Spark's own frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The pandas functions below run on executors; ship them by value so workers
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _local_summary(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: pd.Series | None = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf[column].value_counts(dropna=True)
-            acc = vc if acc is None else acc.add(vc, fill_value=0)
-        if acc is not None and len(acc):
-            top = acc.nlargest(k)
-            yield pd.DataFrame({"value": top.index.astype(str), "count": top.values.astype("int64"),
-                                "is_total": False})
-        yield pd.DataFrame({"value": [None], "count": [total], "is_total": [True]})
-    return summarize
-
 
 def heavy_hitters(df: DataFrame, column: str, support: float, eps: float) -> DataFrame:
-    """Values of ``column`` with estimated frequency at least ``(support - eps) * N``.
+    """Values of ``column`` that hold at least the share ``support`` of all rows.
 
-    Returns (value, estimate, n) where the estimate is within ``eps * N`` below
-    the true count and ``n`` is the total row count N.
+    Returns (value, estimate, n): ``n`` is the number of rows, and an estimate is off by
+    less than ``eps * n``. Every value with at least ``support * n`` rows is returned, none
+    with under ``(support - eps) * n``. The sketch's size depends on ``eps`` alone.
     """
     if not 0 < eps < support:
         raise ValueError("need 0 < eps < support")
-    k = math.ceil(1.0 / eps)
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _local_summary(column, k), "value string, count long, is_total boolean")
-    merged = summaries.groupBy("value", "is_total").agg(F.sum("count").alias("count"))
-    n = merged.filter("is_total").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).scalar()
-    candidates = merged.filter(~F.col("is_total")).select("value", F.col("count").alias("estimate"))
-    return (candidates.withColumn("n", n)
-            .filter(F.col("estimate") >= F.lit(support - eps) * F.col("n")))
+    tracked = math.ceil(10 / eps)
+    top = df.select(F.col(column).cast("string").alias("value")).agg(
+        F.expr(f"approx_top_k(value, {math.ceil(1 / (support - eps))}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return top.select(F.inline("top"), "n").where("item IS NOT NULL").select(
+        F.col("item").alias("value"), F.col("count").alias("estimate"), "n").where(
+        F.col("estimate") >= F.lit(support - eps / 2) * F.col("n"))

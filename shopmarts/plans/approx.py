@@ -1,6 +1,6 @@
 """Approximate marketplace statistics: distinct buyers and orders per month
 (HyperLogLog++), delivery-time percentiles (Greenwald-Khanna style summaries)
-and heavy-hitter products (mergeable per-partition summaries).
+and heavy-hitter products (frequent-items sketches).
 
 Each keeps a fixed-size summary per group, so memory and shuffle volume do
 not grow with the rows behind a group.
@@ -21,9 +21,9 @@ def approx_monthly_customers(customers: DataFrame, orders: DataFrame, rsd: float
     ``rsd`` is the relative standard deviation of each estimate; 0.01 keeps
     estimates well within 5% of the exact counts. The set of months is exact.
     """
-    people = customers.select("customer_id", "customer_unique_id").distinct()
+    people = customers.select("customer_id", "customer_unique_id")  # repeats don't change the estimates
     months = orders.select("customer_id", "order_id",
-                           month_start("order_purchase_timestamp").alias("order_month")).distinct()
+                           month_start("order_purchase_timestamp").alias("order_month"))
     pairs = people.join(months, "customer_id", "inner")
     return (pairs.groupBy("order_month")
             .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("customers"),
@@ -52,8 +52,8 @@ def approx_top_products(items: DataFrame, support: float = 0.005, eps: float = 0
     """Products holding at least ``support`` of all item rows, with estimated units.
 
     Every product at or above ``support`` is returned, none below
-    ``support - eps``, and each estimate is within ``eps`` of all rows below
-    the exact count.
+    ``support - eps``, and each estimate is within ``eps`` of all rows of the
+    exact count.
     """
     hh = heavy_hitters(items, "product_id", support, eps)
     return hh.select(F.col("value").alias("product_id"), F.col("estimate").alias("units")) \

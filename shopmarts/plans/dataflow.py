@@ -123,6 +123,9 @@ def clean_layer_build(wh: Warehouse, files: Mapping[str, str] | None = None,
                               after=lambda name, stored: stored.count())
         out = [(files[t], counts[files[t]]) for t in builders]
         out.append(("invalid_records", quarantine.result()))
+    # Batches that were added to an earlier build are part of this one.
+    spark.createDataFrame([(uuid.uuid4().hex,)], "build string").coalesce(1).write.mode("overwrite").parquet(
+        wh.path("clean", "_build"))
     return spark.createDataFrame(out, "table_name string, rows_written long")
 
 
@@ -297,16 +300,18 @@ def snapshot_history(spark: SparkSession, history_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, source_dir: str, wh: Warehouse, expected: DataFrame,
                  snapshot_at: _dt.datetime | None = None, history_dir: str | None = None,
-                 files: Mapping[str, str] | None = None) -> DataFrame:
+                 files: Mapping[str, str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Stage, score, clean, publish, gate and export, validate, then snapshot.
 
+    ``fmt`` is the format of the raw exports, as for ``staging_load``.
+
     The first failing stage raises and stops the later ones (earlier outputs
     remain); the snapshot is taken only after validation passes. Returns one
     row per stored output: (layer, name, rows).
     """
     files = dict(files or DEFAULT_FILES)
     run_at = snapshot_at or _now()
-    audit = staging_load(spark, source_dir, wh, files)
+    audit = staging_load(spark, source_dir, wh, files, fmt)
     missing = [r["table_name"] for r in audit.collect() if r["status"] != "OK"]
     if missing:
         raise CheckFailed("staging load incomplete: " + ", ".join(missing))
@@ -355,26 +360,33 @@ def incremental_clean_refresh(wh: Warehouse, new_rows: Mapping[str, DataFrame],
     """Clean only newly arrived raw rows, then republish the analytics views.
 
     Cleaning is row-wise, so the new rows' clean output is written as its own
-    ``batch_id=<id>`` partition of each clean table (and of the quarantine
-    table); rerunning a batch replaces exactly that partition, so a retried
-    refresh never duplicates rows. The views are then rebuilt from the clean
-    layer, which now equals what a full rebuild over all raw rows gives.
-    Returns (layer, name, rows) for every clean table and view after the refresh.
+    ``batch_id=<id>`` partition beside the tables of the last full build (if there
+    is one); rerunning a batch replaces exactly that partition, so a retried refresh
+    never duplicates rows. Tables without new rows stay as they are. The views are
+    then rebuilt from the clean layer, which now equals what a full rebuild over all
+    raw rows gives. Returns (layer, name, rows) for every clean table and view.
     """
     files = dict(files or DEFAULT_FILES)
     spark = wh.spark
+    build = spark.read.parquet(wh.path("clean", "_build")).first()["build"] if wh.exists("clean", "_build") else "first"
+    batches = f"{wh.path('clean_batches', build)}"
     for logical, df in new_rows.items():
-        out = CLEAN_BUILDERS[logical](df)
-        out.write.mode("overwrite").parquet(f"{wh.path('clean_batches', files[logical])}/batch_id={batch_id}")
+        CLEAN_BUILDERS[logical](df).write.mode("overwrite").parquet(f"{batches}/{files[logical]}/batch_id={batch_id}")
+    nothing = {t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in files}
     if "products" in new_rows or "order_payments" in new_rows:
-        empty_p = spark.createDataFrame([], RAW_SCHEMAS["products"])
-        empty_pay = spark.createDataFrame([], RAW_SCHEMAS["order_payments"])
-        inv = C.invalid_records(new_rows.get("products", empty_p), new_rows.get("order_payments", empty_pay),
-                                detected_at or _now())
-        inv.write.mode("overwrite").parquet(f"{wh.path('quality_batches', 'invalid_records')}/batch_id={batch_id}")
-    clean = {logical: spark.read.parquet(wh.path("clean_batches", stem)).drop("batch_id")
-             for logical, stem in files.items()}
-    invalid = spark.read.parquet(wh.path("quality_batches", "invalid_records")).drop("batch_id")
+        C.invalid_records(*(new_rows.get(t, nothing[t]) for t in ("products", "order_payments")), detected_at or _now(),
+                          ).write.mode("overwrite").parquet(f"{batches}/invalid_records/batch_id={batch_id}")
+
+    def whole(layer: str, name: str, empty: DataFrame) -> DataFrame:
+        """The table of the last full build with all batches added since."""
+        built = wh.read(layer, name) if build != "first" else empty
+        if not path_exists(spark, f"{batches}/{name}"):
+            return built
+        return built.unionByName(spark.read.parquet(f"{batches}/{name}").drop("batch_id"))
+
+    clean = {t: whole("clean", stem, CLEAN_BUILDERS[t](nothing[t])) for t, stem in files.items()}
+    invalid = whole("quality", "invalid_records", C.invalid_records(
+        nothing["products"], nothing["order_payments"], detected_at or _now()))
     views = wh.write_all(build_views(clean, invalid), "analytics")
     rows = [("clean", files[t], clean[t].count()) for t in files] + \
         [("quality", "invalid_records", invalid.count())] + \

@@ -17,6 +17,10 @@ from shopmarts.operators.aggregates import one_row, share_of_total
 from shopmarts.plans.clean import clean_order_items, clean_order_payments, clean_order_reviews
 
 
+# Exact sums of cents.
+MONEY_TOTAL = "decimal(28,2)"
+
+
 def order_item_totals(items: DataFrame) -> DataFrame:
     """Price and freight totals per order id (raw items in, rounded to cents).
 
@@ -74,7 +78,7 @@ def order_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame,
         ratio(F.sum("review_score"), F.count("review_score")).alias("average_review_score"))
     return (one_row(order_agg, people_agg, item_agg, review_agg)
             .select("total_orders", "total_customers", "gmv", "total_freight",
-                    (F.col("gmv") + F.col("total_freight")).alias("merchandise_plus_freight"),
+                    (F.col("gmv") + F.col("total_freight")).cast(MONEY_TOTAL).alias("merchandise_plus_freight"),
                     ratio("gmv", "total_orders").alias("aov"),
                     "total_items", "repeat_customers", "average_review_score"))
 
@@ -94,8 +98,8 @@ def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
                   F.col("gmv") + F.col("freight"))
     return (rows.groupBy("order_month")
             .agg(F.count_distinct("order_id").alias("total_orders"),
-                 F.sum("gmv").alias("gmv"), F.sum("freight").alias("total_freight"),
-                 F.sum(both).alias("merchandise_plus_freight"))
+                 F.sum("gmv").cast(MONEY_TOTAL).alias("gmv"), F.sum("freight").cast(MONEY_TOTAL).alias("total_freight"),
+                 F.sum(both).cast(MONEY_TOTAL).alias("merchandise_plus_freight"))
             .withColumn("aov", ratio("gmv", "total_orders"))
             .orderBy(F.col("order_month").asc_nulls_last()))
 
@@ -121,7 +125,7 @@ def category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     return (rows.groupBy("product_category")
             .agg(F.count("*").alias("total_items"), F.sum("price").alias("gmv"),
                  F.sum("freight_value").alias("total_freight"),
-                 F.sum(both).alias("merchandise_plus_freight"),
+                 F.sum(both).cast(MONEY_TOTAL).alias("merchandise_plus_freight"),
                  F.count_distinct("order_id").alias("order_count"))
             .orderBy(F.col("gmv").desc_nulls_first(), F.col("product_category")))
 

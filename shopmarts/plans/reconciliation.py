@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions.columns import count_if
-from shopmarts.operators.joins import join_bounded_lookup
 from shopmarts.operators.reconcile import Check, one_row, reconcile
 from shopmarts.plans import clean as C
 
@@ -140,7 +139,7 @@ def payment_gap(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Total clean payments minus merchandise plus freight."""
     ci = C.clean_order_items(items)
     m = one_row(C.clean_order_payments(payments).agg(F.sum("payment_value").alias("total_payments")),
-                ci.agg((F.sum("price") + F.sum("freight_value")).alias("merchandise_plus_freight")))
+                ci.agg((F.sum("price") + F.sum("freight_value")).cast("decimal(28,2)").alias("merchandise_plus_freight")))
     return m.select("total_payments", "merchandise_plus_freight",
                     (F.col("total_payments") - F.col("merchandise_plus_freight"))
                     .cast("decimal(28,2)").alias("payment_gap"))
@@ -180,7 +179,7 @@ def baseline_validation(metrics: DataFrame, expected: DataFrame) -> DataFrame:
                      for m, is_count in BASELINE_METRICS])
     actual = metrics.select(F.inline(rows))
     exp = expected.select("metric", F.col("expected").cast("double").alias("expected"))
-    joined = join_bounded_lookup(actual, exp, "metric", "left")
+    joined = actual.join(exp, "metric", "left")
     ok = F.when(F.col("_count"), F.col("actual") == F.col("expected")).otherwise(
         F.abs(F.col("actual") - F.col("expected")) < 0.01)
     return joined.select("metric", "expected", "actual",

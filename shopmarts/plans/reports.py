@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.operators.aggregates import ranked_top
-from shopmarts.operators.joins import join_bounded_lookup
 from shopmarts.plans import kpis as K
 
 # Summary-card labels and the order_kpis column behind each.
@@ -75,7 +74,7 @@ def customer_type_summary(customers: DataFrame) -> DataFrame:
     """People and GMV per customer type; an all-null GMV sums to 0."""
     return (customers.groupBy("customer_type")
             .agg(F.count("customer_unique_id").alias("total_customers"),
-                 F.coalesce(F.sum("total_gmv"), F.lit(0).cast("decimal(28,2)")).alias("total_gmv"))
+                 F.coalesce(F.sum("total_gmv"), F.lit(0)).cast("decimal(28,2)").alias("total_gmv"))
             .orderBy("customer_type"))
 
 
@@ -95,13 +94,12 @@ def customer_gmv_histogram(customers: DataFrame, width: Decimal | str = Decimal(
 def category_sales_english(category: DataFrame, translation: DataFrame) -> DataFrame:
     """Category sales with the English name, falling back to the native name.
 
-    The translation is a lookup of one row per native category name; it is
-    broadcast only after its size has been checked.
+    The translation is reduced to one row per native category name first.
     """
     names = (translation.groupBy("product_category_name")
              .agg(F.min("product_category_name_english").alias("_english"))
              .withColumnRenamed("product_category_name", "product_category"))
-    joined = join_bounded_lookup(category, names, "product_category")
+    joined = category.join(names, "product_category", "left")
     return joined.select("product_category",
                          F.coalesce("_english", "product_category").alias("product_category_english"),
                          "total_items", "gmv", "total_freight", "merchandise_plus_freight",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,12 +21,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "shopmarts",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are designed for."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+_LOCAL_DIRS: dict[str, str] = {}
+
+
+def build_session(master: str | None = None, app_name: str = "shopmarts",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are designed for.
+
+    The master and the number of shuffle partitions stay as the cluster or
+    ``spark-submit`` sets them unless they are given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -38,19 +49,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming progress, checkpoints and written work tables live there so they
-    survive the loss of any executor. Only when the setting is absent (local
-    development and tests) is a fresh folder created and registered.
+    survive the loss of any executor. Without the setting a local session gets
+    a fresh folder; on a cluster that is an error, as executors don't see each
+    other's local folders.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+        "spark.checkpoint.dir", None) or _LOCAL_DIRS.get(spark.sparkContext.applicationId)
     if not path:
-        path = tempfile.mkdtemp(prefix="shopmarts-")
-        try:
-            spark.conf.set("spark.checkpoint.dir", path)
-        except Exception:
-            # Some deployments refuse runtime changes to core settings; the
-            # SparkContext's checkpoint folder set below still applies.
-            pass
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        path = _LOCAL_DIRS[spark.sparkContext.applicationId] = tempfile.mkdtemp(prefix="shopmarts-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

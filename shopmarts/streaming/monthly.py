@@ -82,7 +82,7 @@ def monthly_from_partials(spark: SparkSession, state_dir: str) -> DataFrame:
     n = F.col("rows").cast("decimal(20,0)")
     both = F.when(F.col("p").isNotNull() & F.col("f").isNotNull(), (F.col("p") + F.col("f")) * n)
     return (j.groupBy("order_month")
-            .agg(F.count("*").alias("total_orders"),
+            .agg(F.count("order_id").alias("total_orders"),
                  F.sum(F.col("p") * n).cast("decimal(28,2)").alias("gmv"),
                  F.sum(F.col("f") * n).cast("decimal(28,2)").alias("total_freight"),
                  F.sum(both).cast("decimal(28,2)").alias("merchandise_plus_freight"))

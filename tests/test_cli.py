@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from shopmarts.__main__ import available_jobs, main
 from tests.conftest import data_dir
 
@@ -12,7 +14,12 @@ def test_lists_jobs_runnable_from_a_folder(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "monthly_sales" in listed and "dq_completeness" in listed
-    assert "baseline_validation" not in available_jobs()
+    assert {"baseline_validation", "full_refresh"} <= set(available_jobs())
+
+
+def test_jobs_with_expectations_ask_for_them(spark):
+    with pytest.raises(SystemExit):
+        main(["baseline_validation", "unused"])
 
 
 def test_runs_a_job_and_writes_the_result(spark):
