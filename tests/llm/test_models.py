@@ -38,7 +38,7 @@ def test_language_model_beats_token_frequencies(spark):
     found = score_texts(spark, table, model, counts).collect()
     assert len(found) == len(rows)
     held_out = [x for x in found if 300 <= x.doc_id < 400]
-    assert sum(x.score for x in held_out) > sum(x.base_score for x in held_out) + 50 * len(held_out)
+    assert all(x.score > x.base_score for x in held_out)
     seen: dict[str, int] = {}
     for _, text in rows[:300]:
         for word in text.split():
