@@ -1,9 +1,10 @@
 """Quality scores by nearest-neighbour voting in a latent semantic space.
 
 A text's terms are the byte trigrams it is written with, hashed into a fixed number of
-buckets and weighted by their rarity, and one term for how often it repeats the last word. The leading directions of a labelled sample span the
-latent space. Every document is compared with all labelled vectors, a block at a time, and
-its nearest neighbours vote with their labels, each weighted by its cosine similarity.
+buckets and weighted by their rarity, and one term for how often it repeats the last word.
+The leading directions of a labelled sample span the latent space. Every document is
+compared with all labelled vectors, a block at a time, and its nearest neighbours vote with
+their labels, each weighted by its cosine similarity.
 """
 
 from __future__ import annotations
@@ -83,8 +84,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LA
     """Learn from the documents that ``labels`` (``doc_id, quality`` of 0 or 1) names.
 
     Of more than ``most_labelled`` rows, those with the smallest hash of their id are used.
-    Null labels are ignored, and ids with contradicting labels count half. Without any
-    labelled text the model knows only the neutral score 0.5.
+    Null labels are ignored, and ids with contradicting labels count half. An id that many
+    rows share gives one example, its first text in binary order. Without any labelled text
+    the model knows only the neutral score 0.5.
     """
     chosen = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
         F.avg("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
@@ -97,7 +99,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LA
                                       ["quality", "terms"])
 
     labelled = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
-        F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(run, "quality double, terms binary").toArrow()
+        F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.first("quality").alias("quality"), F.min("text").alias("text")).select("quality", "text").mapInArrow(run, "quality double, terms binary").toArrow()
     y = labelled.column("quality").to_numpy().astype(np.float32)
     x = np.frombuffer(b"".join(labelled.column("terms").to_pylist()), np.float16).reshape(len(y), TERMS).astype(np.float32)
     if not len(y):

@@ -26,6 +26,8 @@ def test_quality_of_unseen_texts(spark):
     scores = {x.doc.doc_id: x.score for x in score_quality(spark, table, model).collect()}
     assert all((scores[k] >= 0.5) == bool(y) for k, _, y in rows if k < 900)
     assert scores[900] == scores[901] == model.prior
+    repeated = fit_quality(table.union(table), table.where("doc_id < 120").select("doc_id", "quality"))
+    assert len(repeated.labels) == len(model.labels) == 120
     unlabelled = fit_quality(table, table.where("false").select("doc_id", "quality"))
     assert {x.score for x in score_quality(spark, table, unlabelled).collect()} == {0.5}
 
