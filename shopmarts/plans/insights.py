@@ -63,15 +63,16 @@ def best_selling_products(items: DataFrame, products: DataFrame, n: int = 100) -
     """The ``n`` products with the most units sold, with category and GMV.
 
     Items are aggregated per product first (map-side combined, so a hot product
-    costs one row per task); only the ``n`` winners are then joined to products,
-    a side whose size is bounded by ``n``.
+    costs one row per task). The ids of the ``n`` winners are broadcast to pick
+    their rows from products, so the rest of that table is never shuffled.
     """
     per_product = clean_order_items(items).groupBy("product_id").agg(
         F.count("*").alias("units"), F.sum("price").alias("gmv"))
     top = ranked_top(per_product, n, [F.col("units").desc(), F.col("gmv").desc_nulls_last(),
                                       F.col("product_id").asc()])
-    cats = products.select("product_id", "product_category_name")
-    joined = cats.join(F.broadcast(top), "product_id", "right")
+    cats = products.select("product_id", "product_category_name").join(
+        F.broadcast(top.select("product_id")), "product_id", "left_semi")
+    joined = top.join(cats, "product_id", "left")
     return (joined.select(F.col("rank").cast("int").alias("rank"), "product_id",
                           F.coalesce("product_category_name", F.lit("Unknown")).alias("product_category"),
                           "units", "gmv")
@@ -112,8 +113,8 @@ def review_score_by_delivery(reviews: DataFrame, cleaned_orders: DataFrame) -> D
 def top_sellers(items: DataFrame, sellers: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` sellers with the highest item GMV, with items, orders and state.
 
-    Items are aggregated per seller before anything is joined; the seller
-    lookup then meets only the ``n`` ranked rows.
+    Items are aggregated per seller before anything is joined. The ``n`` ranked
+    rows then look up their state among the sellers, reduced to one row each.
     """
     ci = clean_order_items(items).filter(F.col("seller_id").isNotNull())
     per_seller = ci.groupBy("seller_id").agg(
@@ -121,7 +122,7 @@ def top_sellers(items: DataFrame, sellers: DataFrame, n: int = 100) -> DataFrame
         F.sum("price").alias("gmv"))
     top = ranked_top(per_seller, n, [F.col("gmv").desc_nulls_last(), F.col("seller_id").asc()])
     states = first_by_priority(sellers, "seller_id", [F.col("seller_state")], ["seller_state"])
-    joined = states.join(F.broadcast(top), "seller_id", "right")
+    joined = top.join(states, "seller_id", "left")
     return joined.select(F.col("rank").cast("int").alias("rank"), "seller_id", "seller_state",
                          "items", "orders", "gmv").orderBy("rank")
 

@@ -59,3 +59,16 @@ def test_distinct_counts_do_not_expand_rows(spark):
 def test_no_cartesian_or_nested_loop_joins(spark, name):
     plan = _plan(getattr(jobs, name)(spark, SRC))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_product_lookup_is_reduced_before_it_is_shuffled(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = jobs.best_selling_products(spark, SRC)
+        found.collect()
+        plan = _plan(found).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "LeftSemi, BuildRight" in plan
+    assert "ReusedExchange" in plan  # the items are read and added up once
