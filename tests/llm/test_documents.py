@@ -113,6 +113,20 @@ def test_repeated_lines(spark, none):
     assert remove_repeated_lines(spark, none).count() == 0
 
 
+def test_repeated_passages_in_one_or_two_lines(spark):
+    one = " ".join(f"The {w} of this passage stands here again." for w in WORDS[:7])  # 56 words
+    long = " ".join(WORDS[100:160])  # 60 words without a sentence end
+    two = " ".join(WORDS[200:226]) + "\n" + " ".join(WORDS[230:255])  # 51 words
+    own = "This sentence is  only in this text. "
+    names = " ".join(WORDS[300:330]) + " by J. R. R. {} and others"
+    rows = [(1, f"{one}\n{long}\n{two}"), (2, f"a\n{one}\nb"), (3, f"{long}\nb"), (4, two), (5, f"a\n{own}{one} And so it goes on.\n\nb  c"),
+            (6, names.format("Ott")), (7, names.format("Ode").replace("w3", "v3"))]
+    found = remove_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), count_as="n").collect()
+    assert {x.doc_id: (x.text, x.n) for x in found} == {
+        1: (rows[0][1], 0), 2: ("a\nb", 1), 3: ("b", 1), 4: ("", 2), 5: (f"a\n{own}And so it goes on.\n\nb  c", 1),
+        6: (rows[5][1], 0), 7: (rows[6][1], 0)}
+
+
 def test_contamination(spark):
     def split(text):
         return re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
