@@ -11,12 +11,15 @@ from shopmarts.llm.page_text import extract_text
 from shopmarts.llm.language_model import fit_language_model, score_texts
 from shopmarts.llm.lines import remove_repeated_lines
 from shopmarts.llm.near import near_duplicates as find_near_duplicates
+from shopmarts.llm.neighbours import nearest_neighbours
 from shopmarts.llm.packing import pack, token_pieces
 from shopmarts.llm.pii import KINDS, find_personal_data, listed
 from shopmarts.llm.quality import fit_quality, score_quality
+from shopmarts.llm.resampling import resample
 from shopmarts.llm.store import keep
 from shopmarts.llm.token_files import read_token_files, write_token_files
 from shopmarts.llm.tokens import tokenizer_path
+from shopmarts.llm.whitening import whiten
 from shopmarts.session import run_dir
 
 
@@ -99,3 +102,19 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_texts(spark, documents, model, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one, searched among all."""
+    vectors = table(spark, source_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark's texts."""
+    return resample(spark, table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), percent=25)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 32 whitened components of all embeddings."""
+    return whiten(table(spark, source_dir, "embeddings"), most=32).withColumn("deviation", F.col("deviation").cast("long"))
