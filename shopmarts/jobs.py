@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmarts.operators import rules as R
 from shopmarts.plans import approx as AX
+from shopmarts.plans import baskets as BK
 from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
 from shopmarts.plans import dataflow as DF
@@ -22,8 +23,10 @@ from shopmarts.plans import facts as FX
 from shopmarts.plans import insights as IN
 from shopmarts.plans import investigation as IV
 from shopmarts.plans import kpis as K
+from shopmarts.plans import people as PE
 from shopmarts.plans import reconciliation as RC
 from shopmarts.plans import reports as P
+from shopmarts.plans import wording as WO
 from shopmarts.session import run_dir
 from shopmarts.streaming import ingest as SI
 from shopmarts.streaming import monthly as SM
@@ -602,3 +605,39 @@ def payment_type_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments, value and share of payments per customer state and payment type."""
     r = _raw(spark, source_dir)
     return EX.payment_type_by_state(r.payments, r.orders, r.customers)
+
+
+# ---- people, baskets and wording ----------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products held by a common order, with their lift over chance."""
+    return BK.products_bought_together(_raw(spark, source_dir).items)
+
+
+def kpi_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline KPIs as they stood at the end of every past month."""
+    r = _raw(spark, source_dir)
+    return PE.kpi_history_backfill(r.orders, r.customers, r.items, r.reviews)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People scored from 1 to 5 by recency, frequency and value of their orders."""
+    r = _raw(spark, source_dir)
+    return PE.customer_rfm_scores(r.customers, r.orders, r.items)
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and median days between people's consecutive purchases per first-purchase month."""
+    r = _raw(spark, source_dir)
+    return PE.repeat_purchase_interval(r.customers, r.orders)
+
+
+def city_name_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a city with the standard name of that city."""
+    r = _raw(spark, source_dir)
+    return WO.city_name_mapping(r.customers, r.sellers)
+
+
+def review_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of review comments with the number and mean score of the reviews that use them."""
+    return WO.review_word_scores(_raw(spark, source_dir).reviews)

@@ -12,6 +12,8 @@
 * Totals and one-row aggregates are attached by joins on group keys or as
   scalar subqueries, never by a cross join or an unpartitioned window.
 * Repeated rows are re-expanded in bounded ranges spread over tasks.
+* Ranks and medians come from counts per value and running totals in two
+  levels, so no task ever sorts all rows.
 """
 
 from __future__ import annotations
@@ -87,6 +89,26 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy",
     return spread.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_range")
 
 
+def rows_below(values: DataFrame, value: str, step: Column, groups: Sequence[str]) -> DataFrame:
+    """How many rows of its group hold a lower value, for every distinct value.
+
+    Returns ``groups..., value, n, below, total``: the rows holding the value, those
+    holding a lower one, and all rows of the group. ``step`` must not fall where the value
+    grows, and splits each group into parts: values are put in order within a part, and
+    parts within their group, so neither may grow with the number of rows. Groups and values
+    must not be null.
+    """
+    keys = [*groups, "_step"]
+    counts = values.groupBy(*groups, value).agg(F.count("*").alias("n")).withColumn("_step", step)
+    group = Window.partitionBy(*groups)
+    before = group.orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.groupBy(*keys).agg(F.sum("n").alias("_n")).select(
+        *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"), F.sum("_n").over(group).alias("total"))
+    lower = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("_lower", F.coalesce(F.sum("n").over(lower), F.lit(0))).join(starts, keys).select(
+        *groups, value, "n", (F.col("_start") + F.col("_lower")).alias("below"), "total")
+
+
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side, as one row.
 

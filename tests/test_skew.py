@@ -9,10 +9,12 @@ import tempfile
 import pytest
 
 from shopmarts import jobs
+from shopmarts.plans import baskets as BK
 from shopmarts.plans import catalog as Q
 from shopmarts.plans import extras as EX
 from shopmarts.plans import insights as IN
 from shopmarts.plans import kpis as K
+from shopmarts.plans import people as PE
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -74,7 +76,9 @@ CASES = [("customer_analysis", K.CUSTOMER_ANALYSIS_SQL), ("order_kpis", K.ORDER_
          ("sales_by_customer_state", IN.SALES_BY_CUSTOMER_STATE_SQL), ("top_sellers", IN.TOP_SELLERS_SQL),
          ("seller_monthly_sales", IN.SELLER_MONTHLY_SALES_SQL), ("dq_referential", Q.DQ_REFERENTIAL_SQL),
          ("dq_uniqueness", Q.DQ_UNIQUENESS_SQL), ("category_review_scores", EX.CATEGORY_REVIEW_SCORES_SQL),
-         ("customer_cohorts", EX.CUSTOMER_COHORTS_SQL)]
+         ("customer_cohorts", EX.CUSTOMER_COHORTS_SQL),
+         ("products_bought_together", BK.PRODUCTS_BOUGHT_TOGETHER_SQL), ("customer_rfm_scores", PE.CUSTOMER_RFM_SCORES_SQL),
+         ("repeat_purchase_interval", PE.REPEAT_PURCHASE_INTERVAL_SQL), ("kpi_history_backfill", PE.KPI_HISTORY_BACKFILL_SQL)]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shopmarts import jobs
+from shopmarts.plans import baskets as BK
 from shopmarts.plans import catalog as Q
 from shopmarts.plans import clean as C
 from shopmarts.plans import extras as EX
@@ -12,8 +13,10 @@ from shopmarts.plans import facts as FX
 from shopmarts.plans import insights as IN
 from shopmarts.plans import investigation as IV
 from shopmarts.plans import kpis as K
+from shopmarts.plans import people as PE
 from shopmarts.plans import reconciliation as RC
 from shopmarts.plans import reports as P
+from shopmarts.plans import wording as WO
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -83,6 +86,12 @@ CASES = [
     ("review_response_times", EX.REVIEW_RESPONSE_TIMES_SQL, (), True),
     ("freight_share_by_category", EX.FREIGHT_SHARE_BY_CATEGORY_SQL, (), True),
     ("payment_type_by_state", EX.PAYMENT_TYPE_BY_STATE_SQL, (), True),
+    ("products_bought_together", BK.PRODUCTS_BOUGHT_TOGETHER_SQL, (), False),
+    ("kpi_history_backfill", PE.KPI_HISTORY_BACKFILL_SQL, (), True),
+    ("customer_rfm_scores", PE.CUSTOMER_RFM_SCORES_SQL, (), False),
+    ("repeat_purchase_interval", PE.REPEAT_PURCHASE_INTERVAL_SQL, (), True),
+    ("city_name_mapping", WO.CITY_NAME_MAPPING_SQL, (), False),
+    ("review_word_scores", WO.REVIEW_WORD_SCORES_SQL, (), False),
 ]
 
 
