@@ -31,6 +31,7 @@ from shopmarts.session import run_dir
 from shopmarts.streaming import ingest as SI
 from shopmarts.streaming import monthly as SM
 from shopmarts.streaming import quality as SQ
+from shopmarts.streaming import referential as SR
 from shopmarts.sources.schemas import DEFAULT_FILES
 from shopmarts.sources.tables import RawTables
 from shopmarts.sources.warehouse import Warehouse, is_folder
@@ -491,6 +492,14 @@ def full_refresh(spark: SparkSession, source_dir: str, expected: DataFrame,
     return DF.full_refresh(spark, source_dir, wh, expected, snapshot_at, fmt=fmt)
 
 
+def csv_to_report(spark: SparkSession, csv_dir: str, expected: DataFrame,
+                  warehouse_dir: str | None = None) -> DataFrame:
+    """Run the whole flow on CSV exports; returns the validated report metrics beside the expected ones."""
+    target = warehouse_dir or run_dir(spark, "csv_to_report")
+    full_refresh(spark, csv_dir, expected, target, fmt="csv")
+    return DF.baseline_validation(Warehouse(spark, target), expected)
+
+
 # ---- streaming ---------------------------------------------------------------------------------
 # A raw export, one file or a folder of files, is read as a stream; progress and
 # state live in a fresh folder under the cluster's shared folder.
@@ -531,6 +540,12 @@ def streaming_key_uniqueness(spark: SparkSession, source_dir: str, state_dir: st
     return SQ.streaming_key_uniqueness(spark, folder, d, file_glob=name)
 
 
+def streaming_referential_quality(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Referential rule scores kept current while parents and children arrive as streams."""
+    tables = {t: _export(spark, source_dir, t) for t in DEFAULT_FILES}
+    return SR.streaming_referential_quality(spark, tables, state_dir or run_dir(spark, "streaming_referential_quality"))
+
+
 # ---- external database --------------------------------------------------------------------------
 
 def warehouse_table_roundtrip(spark: SparkSession, source_dir: str, url: str | None = None,
@@ -590,6 +605,12 @@ def seller_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     return EX.seller_state_flows(r.items, r.sellers, C.clean_orders(r.orders), r.customers)
 
 
+def late_delivery_by_seller_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of orders delivered after the estimate per seller state and purchase month."""
+    r = _raw(spark, source_dir)
+    return EX.late_delivery_by_seller_state(r.items, r.sellers, C.clean_orders(r.orders))
+
+
 def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews and answer delays per review month."""
     return EX.review_response_times(_raw(spark, source_dir).reviews)

@@ -76,17 +76,18 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy",
                   chunk: int = 100_000) -> DataFrame:
     """One row per copy: a row with ``count_col = n`` becomes ``n`` rows numbered 1..n.
 
-    Counts are cut into ranges of at most ``chunk`` copies, and the ranges are
-    spread over tasks before they expand, so a row repeated a great many times
-    is shared by many tasks.
+    Rows of at most ``chunk`` copies expand where they are. Larger counts are cut into
+    ranges of that size, which are spread over tasks before they expand, so a row repeated
+    a great many times is shared by many tasks.
     """
     n = F.col(count_col).cast("long")
-    ranges = df.where(n > 0).withColumn("_range", F.explode(F.sequence(
+    few = df.where((n > 0) & (n <= chunk)).withColumn(index_col, F.explode(F.sequence(F.lit(1).cast("long"), n)))
+    ranges = df.where(n > chunk).withColumn("_range", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
     spread = ranges.repartition(F.xxhash64(*ranges.columns))
     first = F.col("_range") * chunk + 1
     last = F.least(n, F.col("_range") * chunk + chunk)
-    return spread.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_range")
+    return few.unionByName(spread.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_range"))
 
 
 def rows_below(values: DataFrame, value: str, step: Column, groups: Sequence[str]) -> DataFrame:

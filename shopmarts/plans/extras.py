@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.functions.columns import count_if, days_between, month_start, ratio
 from shopmarts.operators.aggregates import share_of_total
-from shopmarts.plans.clean import clean_order_items, clean_order_payments, clean_order_reviews
+from shopmarts.plans.clean import CLEAN_ORDERS_SQL, clean_order_items, clean_order_payments, clean_order_reviews
 from shopmarts.plans.kpis import person_order_pairs
 
 
@@ -122,6 +122,24 @@ def review_response_times(reviews: DataFrame, late_after_days: int = 30) -> Data
             .orderBy(F.col("review_month").asc_nulls_last()))
 
 
+def late_delivery_by_seller_state(items: DataFrame, sellers: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
+    """Share of delivered orders that came after the estimate, per seller state and purchase month.
+
+    An order counts once in every state that one of its sellers is in; unknown sellers are
+    in the null state. Orders without items, a purchase or a delivery time are left out.
+    """
+    states = sellers.groupBy("seller_id").agg(F.min("seller_state").alias("seller_state"))
+    order_states = (items.select("order_id", "seller_id").distinct().join(states, "seller_id", "left")
+                    .select("order_id", "seller_state").distinct())
+    delivered = F.col("order_delivered_customer_date")
+    months = (cleaned_orders.where(F.col("order_purchase_timestamp").isNotNull() & delivered.isNotNull())
+              .groupBy("order_id", month_start("order_purchase_timestamp").alias("order_month"))
+              .agg(F.max(F.coalesce(delivered > F.col("order_estimated_delivery_date"), F.lit(False))).alias("late")))
+    return (order_states.join(months, "order_id").groupBy("seller_state", "order_month")
+            .agg(F.count("*").alias("delivered_orders"), count_if(F.col("late")).alias("late_orders"))
+            .withColumn("late_share", ratio("late_orders", "delivered_orders")))
+
+
 def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Freight as a share of price plus freight per category and shipping-limit month.
 
@@ -252,3 +270,15 @@ SELECT customer_state, payment_type, payments, total_value,
   CAST(payments AS DOUBLE) / SUM(payments) OVER (PARTITION BY customer_state) AS share_of_state
 FROM g ORDER BY customer_state NULLS LAST, payment_type NULLS LAST
 """
+
+LATE_DELIVERY_BY_SELLER_STATE_SQL = f"""
+WITH co AS ({CLEAN_ORDERS_SQL}),
+d AS (SELECT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS TIMESTAMP) AS order_month,
+        order_delivered_customer_date > order_estimated_delivery_date AS late
+      FROM co WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL),
+s AS (SELECT DISTINCT order_id, seller_state FROM order_items LEFT JOIN sellers USING (seller_id))
+SELECT seller_state, order_month, COUNT(DISTINCT order_id) AS delivered_orders,
+  COUNT(DISTINCT order_id) FILTER (WHERE late) AS late_orders,
+  COUNT(DISTINCT order_id) FILTER (WHERE late)::DOUBLE / COUNT(DISTINCT order_id) AS late_share
+FROM s JOIN d USING (order_id) GROUP BY 1, 2
+"""

@@ -160,7 +160,8 @@ def customer_analysis(customers: DataFrame, orders: DataFrame, items: DataFrame)
 
     Pairs are customers rows joined to orders rows on customer_id (repeated rows
     make extra pairs); each pair carries its order's item total. Both sides are
-    reduced per key before the join, so repeats only add weight, never rows.
+    reduced per key before the join, so repeats only add weight, never rows. The
+    rows come in no order, as there is one per person.
     """
     totals = order_item_totals(items).select("order_id", F.col("gmv").alias("p"))
     pairs = person_order_pairs(customers, orders, ["customer_unique_id"], totals)
@@ -171,8 +172,7 @@ def customer_analysis(customers: DataFrame, orders: DataFrame, items: DataFrame)
                  F.min("first_ts").alias("first_order_date"),
                  F.max("last_ts").alias("last_order_date"))
             .withColumn("customer_type", F.when(F.col("total_orders") > 1, F.lit("Repeat"))
-                        .otherwise(F.lit("One-Time")))
-            .orderBy(F.col("total_gmv").desc_nulls_first(), F.col("customer_unique_id")))
+                        .otherwise(F.lit("One-Time"))))
 
 
 def data_quality_summary(invalid: DataFrame, cleaned_orders: DataFrame,
@@ -278,7 +278,7 @@ SELECT c.customer_unique_id, COUNT(DISTINCT o.order_id) AS total_orders,
   CASE WHEN COUNT(DISTINCT o.order_id) > 1 THEN 'Repeat' ELSE 'One-Time' END AS customer_type
 FROM customers c JOIN shop_orders o ON c.customer_id = o.customer_id
 LEFT JOIN t ON o.order_id = t.order_id
-GROUP BY c.customer_unique_id ORDER BY total_gmv DESC NULLS FIRST, c.customer_unique_id
+GROUP BY c.customer_unique_id
 """
 
 DATA_QUALITY_SUMMARY_SQL = """

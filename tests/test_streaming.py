@@ -7,9 +7,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shopmarts import jobs
+from shopmarts.operators import rules as R
+from shopmarts.plans import catalog as Q
+from shopmarts.sources.schemas import DEFAULT_FILES
 from shopmarts.streaming import ingest as SI
 from shopmarts.streaming import monthly as SM
 from shopmarts.streaming import quality as SQ
+from shopmarts.streaming import referential as SR
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -134,3 +138,32 @@ def test_streaming_rules_on_odd_tables(spark):
     ingested = jobs.streaming_order_ingest(spark, odd)
     assert sorted(spark_rows(ingested), key=repr) == sorted(
         spark_rows(spark.read.parquet(f"{odd}/shop_orders.parquet")), key=repr)
+
+
+def test_late_parents_clear_their_orphans(spark):
+    work = tempfile.mkdtemp(prefix="referential-")
+    tables = {"orders": "order_id", "customers": "customer_id", "order_items": "order_id", "order_payments": "order_id",
+              "order_reviews": "order_id", "products": "product_id", "sellers": "seller_id"}
+    raw = {t: spark.read.parquet(f"{SRC}/{DEFAULT_FILES[t]}.parquet") for t in tables}
+    children = ("order_items", "order_payments", "order_reviews")
+    for t in tables:
+        late = F.pmod(F.hash(tables[t]), F.lit(3)) == (0 if t in children else 1)
+        raw[t].where(~late).repartition(2).write.parquet(f"{work}/{t}/first")
+        raw[t].where(late).write.parquet(f"{work}/later/{t}")
+    folders = {t: (f"{work}/{t}/first", None) for t in tables}
+
+    def scores(source):
+        return {r.rule_id: (r.total_records, r.failed_records) for r in source.collect()}
+
+    def batch():
+        return scores(R.score({t: spark.read.parquet(folders[t][0]) for t in tables}, Q.referential_rules()))
+
+    first = scores(SR.streaming_referential_quality(spark, folders, f"{work}/state", max_files_per_trigger=1))
+    assert first == batch() and first["REF-order_items-orders"][1] > 1000
+    assert SR.compact_referential_keys(spark, f"{work}/state") is not None
+    for t in tables:
+        spark.read.parquet(f"{work}/later/{t}").write.mode("append").parquet(f"{work}/{t}/first")
+    final = SR.streaming_referential_quality(spark, folders, f"{work}/state")
+    assert scores(final) == batch()
+    assert_same_rows(final, spark_rows(jobs.dq_referential(spark, SRC)))
+    assert_same_rows(SR.streaming_referential_quality(spark, folders, f"{work}/state"), spark_rows(final))

@@ -35,7 +35,7 @@ CASES = [
     ("payment_analysis", K.PAYMENT_ANALYSIS_SQL, (), True),
     ("review_analysis", K.REVIEW_ANALYSIS_SQL, (), True),
     ("order_status_share", K.ORDER_STATUS_SHARE_SQL, (), True),
-    ("customer_analysis", K.CUSTOMER_ANALYSIS_SQL, (), True),
+    ("customer_analysis", K.CUSTOMER_ANALYSIS_SQL, (), False),
     ("data_quality_summary", K.DATA_QUALITY_SUMMARY_SQL, (), False),
     ("dq_completeness", Q.DQ_COMPLETENESS_SQL, (), False),
     ("dq_uniqueness", Q.DQ_UNIQUENESS_SQL, (), False),
@@ -86,6 +86,7 @@ CASES = [
     ("review_response_times", EX.REVIEW_RESPONSE_TIMES_SQL, (), True),
     ("freight_share_by_category", EX.FREIGHT_SHARE_BY_CATEGORY_SQL, (), True),
     ("payment_type_by_state", EX.PAYMENT_TYPE_BY_STATE_SQL, (), True),
+    ("late_delivery_by_seller_state", EX.LATE_DELIVERY_BY_SELLER_STATE_SQL, (), False),
     ("products_bought_together", BK.PRODUCTS_BOUGHT_TOGETHER_SQL, (), False),
     ("kpi_history_backfill", PE.KPI_HISTORY_BACKFILL_SQL, (), True),
     ("customer_rfm_scores", PE.CUSTOMER_RFM_SCORES_SQL, (), False),
