@@ -21,21 +21,37 @@ WINDOW_LINES = 3
 # No unit has more words: two lines of over 50 words together are then three units at least.
 UNIT_WORDS = 25
 
-_LONG = rf"^\s*+(?:\S++\s++){{{UNIT_WORDS}}}\S|[。！？].*[。！？]"
+# White space and its complement as plain sets, which match several times faster than \s and \S.
+_GAP = r"[ \t\n\x0B\f\r]"
+_WORD = r"[^ \t\n\x0B\f\r]"
+# The least bytes that a text of more words can have.
+_LONG_BYTES = 2 * UNIT_WORDS + 1
+_MANY_WORDS = rf"^{_GAP}*+(?:{_WORD}++{_GAP}++){{{UNIT_WORDS}}}{_WORD}"
 # A sentence ends only after four words or more without a full stop, so that initials and abbreviations in a row are
 # no sentences. Just these words decide, so a passage is split alike wherever it stands.
-_PLAIN = r"(?:[^\s.!?]++\s++)"
-_SENTENCE = rf"\s*+(?=\S)(?:{_PLAIN}{{0,3}}+[^\s.!?]*+[.!?]\S*+\s*+)*+{_PLAIN}*+(?:\S++\s*+)?+"
+_NO_STOP = r"[^ \t\n\x0B\f\r.!?]"
+_PLAIN = rf"(?:{_NO_STOP}++{_GAP}++)"
+_SENTENCE = (rf"{_GAP}*+(?={_WORD})(?:{_PLAIN}{{0,3}}+{_NO_STOP}*+[.!?]{_WORD}*+{_GAP}*+)*+"
+             rf"{_PLAIN}*+(?:{_WORD}++{_GAP}*+)?+")
 _FULL_STOP = r"(?<=[。！？])(?=[^。！？])(?<=[^。！？]{8}[。！？])"
-_UNIT = rf"\s*+(?:\S++\s*+){{1,{UNIT_WORDS}}}+"
+_UNIT = rf"{_GAP}*+(?:{_WORD}++{_GAP}*+){{1,{UNIT_WORDS}}}+"
 
 
 def _units(text: Column) -> Column:
     """The lines of a text, long ones in parts: the number of the line, and the part with the spaces after it."""
+    def has_full_stop(line: Column) -> Column:
+        return line.contains("。") | line.contains("！") | line.contains("？")
+
+    def cut(sentence: Column) -> Column:
+        return F.when(F.octet_length(sentence) >= _LONG_BYTES, F.regexp_extract_all(
+            sentence, F.lit(_UNIT), F.lit(0))).otherwise(F.array(sentence))
+
     def parts(line: Column) -> Column:
-        sentences = F.flatten(F.transform(F.split(line, _FULL_STOP), lambda x: F.regexp_extract_all(x, F.lit(_SENTENCE), F.lit(0))))
-        return F.when(line.rlike(_LONG), F.flatten(F.transform(
-            sentences, lambda x: F.regexp_extract_all(x, F.lit(_UNIT), F.lit(0))))).otherwise(F.array(line))
+        stretches = F.when(has_full_stop(line), F.split(line, _FULL_STOP)).otherwise(F.array(line))
+        sentences = F.flatten(F.transform(stretches, lambda x: F.regexp_extract_all(x, F.lit(_SENTENCE), F.lit(0))))
+        long = ((F.octet_length(line) >= _LONG_BYTES) & line.rlike(_MANY_WORDS)) | (
+            has_full_stop(line) & line.rlike("[。！？].*[。！？]"))
+        return F.when(long, F.flatten(F.transform(sentences, cut))).otherwise(F.array(line))
 
     return F.flatten(F.transform(F.split(text, "\n"), lambda line, at: F.transform(
         parts(line), lambda x: F.struct(at.alias("line"), x.alias("text")))))
@@ -83,7 +99,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window_lines: in
     windows = keep(spark, windows, "windows")
 
     here = F.struct("id", "digest", "first")
-    repeated = windows.groupBy("hash").agg(F.min(here).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join reads two plain shuffles and can split a very common window over tasks.
+    repeated = keep(spark, windows.groupBy("hash").agg(
+        F.min(here).alias("earliest"), F.count("*").alias("n")).where("n > 1"), "repeated")
     later = windows.join(repeated.select("hash", "earliest"), "hash").where(~here.eqNullSafe(F.col("earliest")))
     # At most one number per unit of the document is gathered.
     covered = keep(spark, later.select("id", "digest", F.explode(F.sequence("first", "last")).alias("at")).groupBy(

@@ -200,3 +200,27 @@ def test_bounds_never_exceed_a_packing():
         assert np.bincount(used, sizes).max() <= 100
         assert lower_bound(sizes, 100) <= used.max() + 1
     assert lower_bound(np.full(10, 51), 100) == 10
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    lines = [" ".join(rng.choice(WORDS[:9], rng.integers(0, 3))) for _ in range(14)]
+    rows = [(int(k) if k % 9 else None, "\n".join(rng.choice(lines, rng.integers(0, 14)))) for k in rng.permutation(300)]
+    seen: dict[tuple, tuple] = {}
+    windows = []
+    for k, text in rows:
+        solid = [(at, line.strip()) for at, line in enumerate(text.split("\n")) if line.strip()]
+        for i in range(len(solid) - 2):
+            place = (k is not None, k or 0, text if k is None else "", solid[i][0])
+            key = tuple(line for _, line in solid[i:i + 3])
+            windows.append((key, place, (k, text), range(solid[i][0], solid[i + 2][0] + 1)))
+            if k is not None:
+                seen[key] = min(seen.get(key, place), place)
+    unnamed = {key for key, place, _, _ in windows if not place[0]}
+    cut: dict[tuple, set[int]] = {}
+    for key, place, row, covered in windows:
+        if place[0] and (key in unnamed or place != seen[key]):
+            cut.setdefault(row, set()).update(covered)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {(x.doc_id, x.text) for x in remove_repeated_lines(spark, docs).collect() if x.doc_id is not None}
+    assert found == {(k, "\n".join(line for at, line in enumerate(text.split("\n")) if at not in cut.get((k, text), ())))
+                     for k, text in rows if k is not None}
