@@ -2,9 +2,11 @@
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Generators propose many more spans, overlapping ones too. Gradient-boosted trees learn from
-the texts themselves what personal data looks like by format and context: strict matches
-are examples of it, fragments of longer strings are counterexamples. A candidate that is
-neither is selected if it scores above a threshold calibrated for its kind.
+the texts themselves what personal data looks like by format and context. Strict matches
+are examples of it. Counterexamples are numbers that a check rules out: wrong check digits
+and lengths, dates, what a word before them names as an order or article number, and
+parts of longer strings. A candidate that is neither is selected if it scores above a
+threshold calibrated for its kind.
 """
 
 from __future__ import annotations
@@ -21,23 +23,29 @@ from pyspark.sql import functions as F
 from shopmarts.llm.store import keep
 
 KINDS = ("email", "ip", "card", "phone")
+# Each pattern takes a run of characters at once, whether or not the rest follows, so that the time grows with the
+# length of the text alone. Where there is a group, only matches that fill it count.
 STRICT = tuple(map(re.compile, (
-    r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    r"[0-9]([\x20-]?[0-9])+",
-    r"\+[0-9][\x20().0-9-]+[0-9]",
+    r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?",
+    r"[0-9]++((?:\.[0-9]++){3})?",
+    r"([0-9](?:[\x20-]?[0-9])+)",
+    r"(\+[0-9][\x20().0-9-]+[0-9])",
 )))
+# Words before a number that say what it is instead.
+OTHER_NUMBERS = ("article", "batch", "case", "code", "id", "invoice", "isbn", "issn", "item", "model", "no", "nr", "number", "order",
+                 "parcel", "part", "ref", "reference", "serial", "sku", "ticket", "tracking", "version")
 # The trees are fitted on at most this many examples, those with the smallest hash.
 MOST_EXAMPLES = 20_000
 # At most this share of held-out counterexamples may score above a threshold.
 FALSE_ALARMS = 0.005
 
 _ANY = re.compile(r"[0-9@]|[(\[]\s?at\s?[)\]]")
-_AT = re.compile(r"@|\s?[(\[]\s?at\s?[)\]]\s?")
-_LEFT = re.compile(r"[\w.%+-]+\Z")
-_RIGHT = re.compile(r"[\w-]+(?:\.[\w-]+)*")
+_AT = r"(?:@|\s?[(\[]\s?at\s?[)\]]\s?)"
+_ADDRESS = re.compile(rf"[\w.%+-]++(?:(?={_AT}([\w-]+(?:\.[\w-]+)*)))?")
 _NUMBER = re.compile(r"[+(]{0,2}[0-9](?:[ ().-]{0,2}[0-9])*")
 _DIGITS = re.compile(r"[0-9]+")
+_DATE = re.compile(r"(?:19|20)\d\d([-./]?)[01]\d\1[0-3]\d|[0-3]?\d([-./])[0-3]?\d\2(?:19|20)\d\d")
+_NAMED = re.compile(rf"\b(?:{'|'.join(OTHER_NUMBERS)})s?\b[\s.:#]*(?:[a-z]+\b[\s.:#]*)?\Z", re.IGNORECASE)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -56,17 +64,15 @@ def _valid(kind: int, text: str) -> bool:
 
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, kind and end of each valid strict match, leftmost and not overlapping within a kind."""
-    return sorted((m.start(), kind, m.end()) for kind, pattern in enumerate(STRICT)
-                  for m in pattern.finditer(text) if _valid(kind, m[0]))
+    return sorted((m.start(), kind, m.end()) for kind, pattern in enumerate(STRICT) if kind or "@" in text
+                  for m in pattern.finditer(text) if m[1] and _valid(kind, m[0]))
 
 
 def proposals(text: str) -> set[tuple[int, int, int]]:
     """Start, kind and end of everything that might be personal data."""
     out = set()
-    for m in _AT.finditer(text):
-        left, right = _LEFT.search(text, max(0, m.start() - 80), m.start()), _RIGHT.match(text, m.end())
-        if left and right:
-            out.add((left.start(), 0, right.end()))
+    if re.search(_AT, text):
+        out |= {(m.start(), 0, m.end(1)) for m in _ADDRESS.finditer(text) if m[1]}
     for m in _NUMBER.finditer(text):
         parts = [(m.start(), m.end())]
         if " " in m[0]:
@@ -82,25 +88,30 @@ def proposals(text: str) -> set[tuple[int, int, int]]:
     return out
 
 
-def _side(character: str) -> float:
-    return 0.0 if not character or character.isspace() else 2.0 if character.isalnum() else 1.0
-
-
 def features(text: str, start: int, kind: int, end: int) -> list[float]:
-    """Format of a span and the characters around it; no check digit and no list of known values."""
-    span = text[start:end]
+    """Format of a span and the words before it; nothing that the examples were chosen by."""
+    span = text[start:end].lstrip("+")
     groups = _DIGITS.findall(span)
     before = text[max(0, start - 30):start].split()
     return [
-        float(kind), float(end - start), float(sum(map(len, groups))), float(len(groups)), float(max(map(len, groups), default=0)),
-        float(min(map(len, groups), default=0)), float(span.startswith("+")), float("(" in span), float(span.count(".")),
-        float(span.count("-")), float(span.count(" ")), float(span.count("@")), float(sum(map(str.isalpha, span))),
-        float(min(999, max((int(x[:6]) for x in groups), default=0))), _side(text[start - 1:start] if start else ""),
-        _side(text[end:end + 1]), _side(text[end + 1:end + 2]), float(len(before[-1]) if before else 0),
-        float(before[-1][-1] in ":=#" if before else 0),
+        float(kind), float(len(span)), float(sum(map(len, groups))), float(len(groups)), float(max(map(len, groups), default=0)),
+        float(min(map(len, groups), default=0)), float("(" in span), float(span.count(".")), float(span.count("-")),
+        float(span.count(" ")), float(span.count("@")), float(sum(map(str.isalpha, span))),
+        float(len(before[-1]) if before else 0), float(before[-1][-1] in ":=#" if before else 0),
     ]
 
 
+def label(text: str, start: int, kind: int, end: int, known: set[tuple[int, int, int]]) -> float | None:
+    """1 for an example of personal data, 0 for a counterexample, null where nothing tells."""
+    if text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum():
+        return 0.0
+    if (start, kind, end) in known:
+        return 1.0
+    ruled_out = any((start, k, end) in known for k in range(len(KINDS))) or kind and (
+        not _valid(kind, text[start:end]) or _DATE.search(text, start, end) or _NAMED.search(text[max(0, start - 30):start]))
+    return 0.0 if ruled_out else None
+
+
 _SPAN = "struct<start:int,kind:int,end:int>"
 _FOUND = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
 _CANDIDATE = pa.struct([*_FOUND, ("label", pa.float64()), ("features", pa.list_(pa.float32()))])
@@ -113,12 +124,10 @@ def _examined(text: str) -> tuple[list[dict], list[dict]]:
     strict = strict_spans(text)
     known, candidates = set(strict), []
     for start, kind, end in sorted(known | proposals(text)):
-        fragment = text[start - 1:start].isalnum() if start else False
-        fragment = fragment or text[end:end + 1].isalnum()
-        label = 1.0 if (start, kind, end) in known and not fragment else 0.0 if fragment else None
-        if (start, kind, end) in known and fragment:
+        example = label(text, start, kind, end, known)
+        if example == 0 and (start, kind, end) in known:  # valid, but part of a longer string
             continue
-        candidates.append({"start": start, "kind": kind, "end": end, "label": label,
+        candidates.append({"start": start, "kind": kind, "end": end, "label": example,
                            "features": features(text, start, kind, end)})
     return [dict(zip(("start", "kind", "end"), x)) for x in strict], candidates
 
@@ -139,11 +148,10 @@ def _scanned(docs: DataFrame) -> DataFrame:
 
 def _selected(spark: SparkSession, candidates: DataFrame) -> DataFrame:
     """The candidates without a label that the trees select, with their score."""
-    examples = candidates.where("label IS NOT NULL").withColumn("order", F.xxhash64("row", "start", "kind", "end"))
-    examples = keep(spark, examples.orderBy("order").limit(MOST_EXAMPLES).withColumn(
-        "x", array_to_vector(F.col("features").cast("array<double>"))), "examples")
+    examples = candidates.where("label IS NOT NULL").withColumn("order", F.xxhash64("row", "start", "kind", "end")).withColumn(
+        "x", array_to_vector(F.col("features").cast("array<double>")))
     held_out = F.pmod("order", F.lit(5)) == 0
-    fitting = examples.where(~held_out)
+    fitting = keep(spark, examples.where(~held_out).orderBy("order").limit(MOST_EXAMPLES), "examples")
     if fitting.select("label").distinct().count() < 2:  # nothing to tell apart
         return candidates.where("false").withColumn("score", F.lit(0.0))
     model = GBTClassifier(featuresCol="x", labelCol="label", maxIter=10, maxDepth=4, seed=7).fit(fitting)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
+import time
 
 import numpy as np
 
+from shopmarts.llm import pii
 from shopmarts.llm.language_model import fit_language_model, score_texts
 from shopmarts.llm.page_text import extract_text, main_text
 from shopmarts.llm.pii import find_personal_data, listed, redacted
@@ -74,14 +77,51 @@ def test_personal_data(spark):
     # Addresses and numbers are made up for the test.
     kinds = ["write to ann{k}@mail.example.com now", "from 10.0.{k}.7 at night", "card 4111111111111111 used", "call +1 (555) 555-01{k:02d} today",
              "key = ab{k}4111111111111111cd ok", "nothing here"]
-    rows = [(k, kinds[k % 6].format(k=k % 90)) for k in range(300)] + [(900, None), (901, "card 4111111111111112 used"), (902, "")]
+    rows = [(k, kinds[k % 6].format(k=k % 90)) for k in range(300)] + [(900, None), (901, "call 1 (555) 555-0199 today"), (902, ""),
+        (903, "write to ann5 (at) mail.example.com now"), (904, "card 4111111111111112 used")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = find_personal_data(spark, docs)
     listed_spans = {x.doc_id: (x.a, x.b) for x in found.select("doc_id", listed(found.strict).alias("a"), listed(found.spans).alias("b")).collect()}
     assert len(listed_spans) == len(rows)
     assert listed_spans[0][0] == "email:9:30" and listed_spans[1][0] == "ip:5:13" and listed_spans[2][0] == "card:5:21"
     assert listed_spans[5] == listed_spans[900] == listed_spans[902] == ("", "")
-    assert listed_spans[901] == ("", "card:5:21")  # the check digit is wrong, format and context are those of a card
+    assert listed_spans[901] == ("", "phone:5:21") and listed_spans[903] == ("", "email:9:35")
+    assert listed_spans[904] == ("", "")  # the check digit is wrong
     assert all(set(a.split(",")) <= set(b.split(",")) for a, b in listed_spans.values() if a)
     joined = docs.join(found, "doc_id").where("doc_id = 0").select(redacted(docs.text, found.spans).alias("t"))
     assert joined.first().t == "write to <email> now"
+
+
+def test_other_numbers_are_no_personal_data(spark):
+    # All texts are made up for the test.
+    known = ["write to ann{k}@mail.example.com now", "from 10.0.{k}.7 at night", "card 4111111111111111 used",
+             "call +1 (555) 555-01{k:02d} today", "key = ab{k}4111111111111111cd ok", "order 20{k:02d}55512{k:02d}77 shipped"]
+    others = ["Your order number is 100234567890.", "Tracking id 9400110200881234567890", "Invoice No. 2024-000123456",
+              "ISBN 978-3-16-148410-1 in print", "2024-03-01 12:34:56 server started", "at 20240301123456 it ended",
+              "card 4111111111111112", "version 10.0.300.7"]
+    rows = [(k, known[k % 6].format(k=k % 90)) for k in range(600)] + [(900 + k, text) for k, text in enumerate(others)]
+    found = find_personal_data(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {x.doc_id: (x.strict, x.spans) for x in found.collect()}
+    assert [text for k, text in enumerate(others) if spans[900 + k][1]] == []
+    assert all(spans[k][0] for k in range(600) if k % 6 < 4)
+    assert all(strict == every for strict, every in spans.values())
+    assert find_personal_data(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_strict_spans_equal_the_plain_patterns():
+    plain = [re.compile(x) for x in (
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")]
+    for _ in range(5000):
+        text = "".join(rng.choice(list("a1@..-+ 9%(4x@"), rng.integers(0, 40)))
+        assert pii.strict_spans(text) == sorted((m.start(), kind, m.end()) for kind, pattern in enumerate(plain)
+                                                for m in pattern.finditer(text) if pii._valid(kind, m[0]))
+
+
+def test_personal_data_in_long_unbroken_texts():
+    for part in ("a", "1", "1.", "a@", "+1"):
+        started = time.process_time()
+        pii._examined(part * (1_000_000 // len(part)) + " 1")
+        assert time.process_time() - started < 60
+    name = "x" * 5000
+    assert (0, 0, 5011) in pii.proposals(f"{name} (at) a.org and more")
