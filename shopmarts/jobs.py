@@ -492,11 +492,11 @@ def full_refresh(spark: SparkSession, source_dir: str, expected: DataFrame,
     return DF.full_refresh(spark, source_dir, wh, expected, snapshot_at, fmt=fmt)
 
 
-def csv_to_report(spark: SparkSession, csv_dir: str, expected: DataFrame,
+def csv_to_report(spark: SparkSession, source_dir: str, expected: DataFrame,
                   warehouse_dir: str | None = None) -> DataFrame:
     """Run the whole flow on CSV exports; returns the validated report metrics beside the expected ones."""
     target = warehouse_dir or run_dir(spark, "csv_to_report")
-    full_refresh(spark, csv_dir, expected, target, fmt="csv")
+    full_refresh(spark, source_dir, expected, target, fmt="csv")
     return DF.baseline_validation(Warehouse(spark, target), expected)
 
 

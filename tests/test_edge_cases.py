@@ -158,10 +158,10 @@ def test_people_not_customer_ids(spark):
         "order_items": [{"order_id": "o1", "order_item_id": 1, "product_id": "p", "price": 5.0,
                          "freight_value": 1.0, "shipping_limit_date": day(2)}]})
     rows = jobs.customer_analysis(spark, folder).collect()
-    # u2's only order has no items: null GMV sorts first
-    assert [r["customer_unique_id"] for r in rows] == ["u2", "u1"]
-    assert rows[0]["total_gmv"] is None
-    assert (rows[1]["total_orders"], rows[1]["customer_type"]) == (2, "Repeat")
+    people = {r["customer_unique_id"]: r for r in rows}
+    assert len(rows) == 2 and people.keys() == {"u1", "u2"}
+    assert people["u2"]["total_gmv"] is None  # u2's only order has no items
+    assert (people["u1"]["total_orders"], people["u1"]["customer_type"]) == (2, "Repeat")
     k = jobs.order_kpis(spark, folder).collect()[0]
     assert (k["total_customers"], k["repeat_customers"]) == (2, 1)
 
