@@ -3,7 +3,8 @@
 A token's probability is that of its class given the words before it, times that of the
 token within its class. The class softmax has one weight vector per hashed feature: the
 last word, the two last words, and the words two and three places back. Tasks run gradient
-updates over their own texts; after each round their weights are averaged. Token counts
+updates over their own texts; after each round their weights are averaged. Within a class,
+every word pair that the training part repeats has a weight of its own. Token counts
 cover the whole training part: frequent tokens are looked up from a bounded broadcast
 list, the others are joined.
 """
@@ -11,7 +12,7 @@ list, the others are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.llm.store import keep
+from shopmarts.llm.successors import MOST_WORDS, PART_PAIRS, dealt, find, fit_pairs, merged, pair_keys, pair_scores
 from shopmarts.llm.wordhash import mix, per_text, slices, text_bytes, words
 
 CLASSES = 64
@@ -29,13 +31,15 @@ ROUNDS = 3
 STEP_TOKENS = 16384
 # Tokens whose counts every executor holds, 16 bytes each.
 MOST_FREQUENT = 500_000
+# Word pairs whose weights every executor holds, 12 bytes each.
+MOST_COMMON_PAIRS = 500_000
 END = np.uint64(0x0123456789ABCDEF)
 _START = np.uint64(0x5BD1E995)
 
 
 @dataclass
 class LanguageModel:
-    """Counts of the frequent tokens, class totals and class weights."""
+    """Counts and classes of the frequent tokens, class totals, class weights and the weights of word pairs."""
 
     tokens: int  # N
     distinct: int  # V
@@ -45,6 +49,11 @@ class LanguageModel:
     own_class: np.ndarray  # sorted hashes of the words with a class of their own
     class_tokens: np.ndarray
     weights: np.ndarray
+    word_classes: np.ndarray  # of the frequent tokens
+    parts: int = 1  # of the table of word pairs
+    pairs: DataFrame | None = None
+    common: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))  # sorted keys of common pairs
+    common_weights: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
 
 
 def tokenised(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,6 +88,23 @@ def _features(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
                      for k, x in enumerate(parts)], axis=1)
 
 
+def _pairs(hashes: np.ndarray, classes: np.ndarray, bounds: np.ndarray,
+           word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and pair keys of the tokens that share their class with others."""
+    before = np.concatenate(([_START], hashes[:-1]))[:len(hashes)]
+    before[bounds[:-1]] = _START
+    places = np.flatnonzero(classes > FREQUENT_CLASSES)
+    return places, pair_keys(before[places], word[places], classes[places])
+
+
+def _numbers(model: LanguageModel, hashes: np.ndarray) -> np.ndarray:
+    """Each token's place in the list of frequent tokens, or -1."""
+    if not len(model.frequent):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(model.frequent, hashes), len(model.frequent) - 1)
+    return np.where(model.frequent[at] == hashes, at, -1)
+
+
 def _class_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
     scores = weights[features[:, 0]]
     for k in range(1, FEATURES):
@@ -184,6 +210,42 @@ def _round(spark: SparkSession, docs: DataFrame, model: LanguageModel, rate: flo
     return out
 
 
+def _with_pairs(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> LanguageModel:
+    """The model with a weight for each word pair that occurs more than once."""
+    parts = 1 + model.tokens // PART_PAIRS
+    shared = spark.sparkContext.broadcast(replace(model, weights=np.zeros(0)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+
+        def rows(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            found = [(part, keys[x].tobytes(), n[x].astype(np.uint32).tobytes()) for part, x in dealt(keys, model.word_classes, parts)]
+            return pa.record_batch([pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.int32(), pa.binary(), pa.binary()))],
+                                   ["part", "pairs", "counts"])
+
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                hashes, ending, bounds = tokenised(batch.column(0)[a:b])
+                _, keys = _pairs(hashes, _classes(model, hashes, ending), bounds, _numbers(model, hashes))
+                held.append((keys, np.ones(len(keys), np.int64)))
+                if sum(len(x) for x, _ in held) > 4_000_000:
+                    yield rows(*merged(*zip(*held)))
+                    held = []
+        if held:
+            yield rows(*merged(*zip(*held)))
+
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "part int, pairs binary, counts binary")
+    plain = model.counts / np.maximum(model.class_tokens[model.word_classes], 1)
+    pairs = keep(spark, fit_pairs(counted, spark.sparkContext.broadcast(model.word_classes), spark.sparkContext.broadcast(plain),
+                                  MOST_COMMON_PAIRS // parts), "pairs")
+    common = pairs.select("common", "common_weights").collect()
+    keys = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.common, np.uint64) for x in common)])
+    weights = np.concatenate([np.zeros(0, np.float32), *(np.frombuffer(x.common_weights, np.float32) for x in common)])
+    order = np.argsort(keys)
+    return replace(model, parts=parts, pairs=pairs, common=keys[order], common_weights=weights[order])
+
+
 def fit_language_model(spark: SparkSession, docs: DataFrame, most_frequent: int = MOST_FREQUENT,
                        rounds: int = ROUNDS) -> tuple[LanguageModel, DataFrame]:
     """Learn from the whole ``text`` of all rows; returns the model and the counts of all tokens.
@@ -196,7 +258,7 @@ def fit_language_model(spark: SparkSession, docs: DataFrame, most_frequent: int
     totals = counts.groupBy("class").agg(
         F.sum("n").alias("n"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).collect()
     tokens, distinct = sum(x.n for x in totals), sum(x.distinct for x in totals)
-    frequent = _frequent(counts, most_frequent)
+    frequent = _frequent(counts, min(most_frequent, MOST_WORDS))
     frequent = frequent.to_pandas().assign(token=lambda x: x.token.to_numpy().view(np.uint64)).sort_values("token")
     own = frequent[frequent["class"] != 0].nlargest(FREQUENT_CLASSES, "n").sort_values("token")
     class_tokens = np.zeros(CLASSES)
@@ -208,11 +270,12 @@ def fit_language_model(spark: SparkSession, docs: DataFrame, most_frequent: int
     unseen = min(0.5, (sum(x.once for x in totals) + 0.5) / (tokens + 1))
     model = LanguageModel(
         max(tokens, 1), distinct, unseen, frequent["token"].to_numpy(), frequent["n"].to_numpy(), own["token"].to_numpy(),
-        class_tokens, np.zeros((FEATURES * BUCKETS, CLASSES), np.float32))
+        class_tokens, np.zeros((FEATURES * BUCKETS, CLASSES), np.float32), np.zeros(0, np.int16))
+    model.word_classes = _classes(model, model.frequent, frequent["class"].to_numpy()).astype(np.int16)
     for turn in range(rounds):
         share = docs.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(rounds)) == turn)
         model.weights = _round(spark, share, model, 1.0 / (1 + turn))
-    return model, counts
+    return _with_pairs(spark, docs, model), counts
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
@@ -222,7 +285,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel, coun
     never saw count as one kind of token, as they do in ``base_score``, that of smoothed
     token frequencies. Null texts are empty; repeated rows get the same scores.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(replace(model, pairs=None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -238,11 +301,11 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel, coun
                     chance[some] = np.log10(np.maximum(found[np.arange(len(found)), classes[some]], 1e-30))
                 chance -= per_class[classes]
                 owner = np.repeat(np.arange(b - a), np.diff(bounds))
-                known = np.zeros(len(hashes), bool)
-                at = np.zeros(len(hashes), np.int64)
-                if len(model.frequent):
-                    at = np.minimum(np.searchsorted(model.frequent, hashes), len(model.frequent) - 1)
-                    known = model.frequent[at] == hashes
+                at = _numbers(model, hashes)
+                known = at >= 0
+                places, keys = _pairs(hashes, classes, bounds, at)
+                weight, common = find(model.common, model.common_weights, keys)
+                chance[places] += weight
                 n = model.counts[at[known]] if known.any() else np.zeros(0)
                 size = b - a
                 base = np.bincount(owner[known], np.log10(n + 0.1), size)
@@ -258,15 +321,24 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel, coun
                 others = pa.StructArray.from_arrays(
                     [pa.array(hashes[order[first]].view(np.int64)), pa.array(times.astype(np.int32)), pa.array(chances.astype(np.float32))],
                     ["token", "times", "chance"])
+                keys, owners = keys[~common], owner[places[~common]]
+                # The weights of the other pairs are asked for once for all these texts, on the row of the first.
+                wanted = [{"part": part, "pairs": keys[x].tobytes(), "owners": np.diff(owners[x], prepend=0).astype(np.uint32).tobytes()}
+                          for part, x in dealt(keys, model.word_classes, model.parts)]
+                wanted = pa.array([wanted] + [None] * (size - 1), pa.list_(pa.struct(
+                    [("part", pa.int32()), ("pairs", pa.binary()), ("owners", pa.binary())])))
                 yield pa.record_batch([
                     batch.column(0)[a:b], batch.column(1)[a:b], pa.array(np.diff(bounds)), pa.array(np.bincount(owner[known], minlength=size)),
-                    pa.array(base), pa.array(score), pa.ListArray.from_arrays(pa.array(bounds_rest), others),
-                ], ["row", "doc_id", "n_tokens", "n_frequent", "base", "score", "others"])
+                    pa.array(base), pa.array(score), pa.ListArray.from_arrays(pa.array(bounds_rest), others), wanted,
+                ], ["row", "doc_id", "n_tokens", "n_frequent", "base", "score", "others", "wanted"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = keep(spark, docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string")).mapInArrow(
         run, f"row long, doc_id {kind}, n_tokens long, n_frequent long, base double, score double, "
-             "others array<struct<token:long,times:int,chance:float>>"), "scored")
+             "others array<struct<token:long,times:int,chance:float>>, "
+             "wanted array<struct<part:int,pairs:binary,owners:binary>>"), "scored")
+    pairs = pair_scores(scored.select(F.col("row").alias("first"), F.inline("wanted")), model.pairs,
+                        spark.sparkContext.broadcast(model.word_classes), model.parts)
     rare = scored.select("row", F.inline("others")).join(counts.select("token", "n"), "token", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_base"),
@@ -274,8 +346,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel, coun
             F.col("times") * float(np.log10(model.unseen)))).alias("rare_score"))
     zero = F.lit(0)
     n_known = F.col("n_frequent") + F.coalesce("rare_known", zero)
-    return scored.drop("others").join(rare, "row", "left").select(
+    return scored.drop("others", "wanted").join(rare, "row", "left").join(pairs, "row", "left").select(
         "doc_id", "n_tokens", n_known.alias("n_known"),
         (F.col("base") + F.coalesce("rare_base", zero)
          - F.col("n_tokens") * float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", zero) + n_known * float(np.log10(1 - model.unseen))).alias("score"))
+        (F.col("score") + F.coalesce("rare_score", zero) + F.coalesce("pairs_score", zero) + n_known * float(np.log10(1 - model.unseen))).alias("score"))
