@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.llm.store import keep
-from shopmarts.llm.successors import MOST_WORDS, PART_PAIRS, dealt, find, fit_pairs, merged, pair_keys, pair_scores
+from shopmarts.llm.successors import MOST_WORDS, PART_PAIRS, dealt, find, fit_pairs, pair_keys, pair_scores
 from shopmarts.llm.wordhash import mix, per_text, slices, text_bytes, words
 
 CLASSES = 64
@@ -174,13 +174,12 @@ def _round(spark: SparkSession, docs: DataFrame, model: LanguageModel, rate: flo
                     some, right = features[at:at + STEP_TOKENS], classes[at:at + STEP_TOKENS]
                     error = -_class_probabilities(weights, bias, some)
                     error[np.arange(len(right)), right] += 1
-                    error = error.astype(np.float64).ravel()
                     for k in range(FEATURES):
-                        rows = some[:, k] - k * BUCKETS
-                        cells = (rows[:, None] * CLASSES + np.arange(CLASSES)).ravel()
-                        gradient = np.bincount(cells, error, BUCKETS * CLASSES).reshape(BUCKETS, CLASSES)
-                        n = np.bincount(rows, minlength=BUCKETS)[:, None]
-                        weights[k * BUCKETS:(k + 1) * BUCKETS] += rate * gradient / (n + 2)
+                        order = np.argsort(some[:, k].astype(np.uint16), kind="stable")
+                        rows = some[order, k]
+                        first = np.flatnonzero(np.diff(rows, prepend=-1))
+                        n = np.diff(first, append=len(rows))[:, None]
+                        weights[rows[first]] += rate / (n + 2) * np.add.reduceat(error[order], first, axis=0)
                 seen += len(hashes)
         if seen:
             for k in range(FEATURES):
@@ -223,17 +222,17 @@ def _with_pairs(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> L
             return pa.record_batch([pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.int32(), pa.binary(), pa.binary()))],
                                    ["part", "pairs", "counts"])
 
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[np.ndarray] = []
         for batch in batches:
             for a, b in slices(batch.column(0)):
                 hashes, ending, bounds = tokenised(batch.column(0)[a:b])
                 _, keys = _pairs(hashes, _classes(model, hashes, ending), bounds, _numbers(model, hashes))
-                held.append((keys, np.ones(len(keys), np.int64)))
-                if sum(len(x) for x, _ in held) > 4_000_000:
-                    yield rows(*merged(*zip(*held)))
+                held.append(keys)
+                if sum(len(x) for x in held) > 4_000_000:
+                    yield rows(*np.unique(np.concatenate(held), return_counts=True))
                     held = []
         if held:
-            yield rows(*merged(*zip(*held)))
+            yield rows(*np.unique(np.concatenate(held), return_counts=True))
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "part int, pairs binary, counts binary")
     plain = model.counts / np.maximum(model.class_tokens[model.word_classes], 1)

@@ -47,13 +47,13 @@ def _contexts(keys: np.ndarray, word_classes: np.ndarray) -> np.ndarray:
 def dealt(keys: np.ndarray, word_classes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     """The numbers of the parts that hold the keys' weights, each with the places of its keys, in order."""
     part = (_contexts(keys, word_classes) % np.uint64(parts)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
+    order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
     firsts = np.flatnonzero(np.diff(part[order], prepend=-1))
     for first, places in zip(firsts, np.split(order, firsts[1:])):
         yield int(part[order[first]]), places
 
 
-def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order and their total counts."""
     unique, place = np.unique(np.concatenate(keys), return_inverse=True)
     return unique, np.bincount(place, np.concatenate(counts), len(unique)).astype(np.int64)
@@ -80,7 +80,7 @@ def fit_pairs(counted: DataFrame, word_classes, shares, most_common: int) -> Dat
     """
     def fit(table: pa.Table) -> pa.Table:
         classes = word_classes.value
-        keys, n = merged(_read(table["pairs"], np.uint64), _read(table["counts"], np.uint32))
+        keys, n = _merged(_read(table["pairs"], np.uint64), _read(table["counts"], np.uint32))
         contexts, place = np.unique(_contexts(keys, classes), return_inverse=True)
         total = np.bincount(place, n, len(contexts))
         code = (keys & _CODES).astype(np.int64)
