@@ -328,7 +328,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: LanguageModel, coun
                     [("part", pa.int32()), ("pairs", pa.binary()), ("owners", pa.binary())])))
                 yield pa.record_batch([
                     batch.column(0)[a:b], batch.column(1)[a:b], pa.array(np.diff(bounds)), pa.array(np.bincount(owner[known], minlength=size)),
-                    pa.array(base), pa.array(score), pa.ListArray.from_arrays(pa.array(bounds_rest), others), wanted,
+                    pa.array(base.astype(float)), pa.array(score.astype(float)), pa.ListArray.from_arrays(pa.array(bounds_rest), others), wanted,
                 ], ["row", "doc_id", "n_tokens", "n_frequent", "base", "score", "others", "wanted"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
