@@ -90,6 +90,14 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str = "_copy",
     return few.unionByName(spread.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_range"))
 
 
+def broadcast_if_few(stored: DataFrame, most: int = 500_000) -> DataFrame:
+    """A stored table of keys, marked for a broadcast join if it has at most ``most`` rows.
+
+    The table joined to it is then not shuffled; a longer list of keys is joined by a shuffle.
+    """
+    return F.broadcast(stored) if stored.limit(most + 1).count() <= most else stored
+
+
 def rows_below(values: DataFrame, value: str, step: Column, groups: Sequence[str]) -> DataFrame:
     """How many rows of its group hold a lower value, for every distinct value.
 

@@ -7,9 +7,9 @@ before any session exists. Scoring compiles the rules into few Spark jobs:
   one table become conditional counts inside **one** aggregate over that table:
   one scan per table however many rules it has.
 * Key rules pre-aggregate to one row per key value (map-side combined), so a
-  key held by a third of all rows, or the null key, costs one row downstream:
-  uniqueness counts keys with more than one row; referential integrity joins
-  the child's per-key counts to the parent's distinct keys.
+  key held by a third of all rows, or the null key, costs one row downstream.
+  All rules about one parent key share a single aggregate over the parent and
+  its children, so each table's keys are shuffled once and nothing is joined.
 
 Every rule yields ``total_records`` and ``failed_records``; :func:`finalize`
 adds the percentage and the PASS / WARN / FAIL status.
@@ -163,15 +163,35 @@ def unique_key_counts(df: DataFrame, rule: UniqueKeyRule) -> DataFrame:
         *_meta_sql(rule), "total_records", "failed_records")
 
 
-def foreign_key_counts(child: DataFrame, parent: DataFrame, rule: ForeignKeyRule) -> DataFrame:
-    per_key = child.groupBy(F.col(rule.column).alias("_k")).agg(F.count("*").alias("n"))
-    parent_keys = (parent.select(F.col(rule.parent_column).alias("_k"))
-                   .filter(F.col("_k").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
-    joined = per_key.join(parent_keys, "_k", "left")
-    return joined.selectExpr(
-        "CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records",
-        "CAST(coalesce(sum(CASE WHEN _hit IS NULL THEN n END), 0) AS BIGINT) AS failed_records"
-    ).selectExpr(*_meta_sql(rule), "total_records", "failed_records")
+def key_usage(parent: DataFrame, parent_column: str, children: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """How often each key value occurs: ``_key``, ``parents`` (parent rows holding it) and
+    ``children0``, ``children1``... (rows of each child table). Nulls form one group."""
+    counts = ["parents", *[f"children{i}" for i in range(len(children))]]
+    keys = None
+    for name, (df, column) in zip(counts, [(parent, parent_column), *children]):
+        part = df.selectExpr(f"`{column}` AS _key", *[f"{int(c == name)}L AS {c}" for c in counts])
+        keys = part if keys is None else keys.unionByName(part)
+    return keys.groupBy("_key").agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def parent_key_counts(tables: Mapping[str, DataFrame], rules: Sequence[ForeignKeyRule],
+                      unique: UniqueKeyRule | None = None) -> DataFrame:
+    """Totals and failures of the referential rules that share a parent key, and of the
+    uniqueness rule of that key if given, in a single aggregate."""
+    first = rules[0]
+    usage = key_usage(tables[first.parent], first.parent_column, [(tables[r.child], r.column) for r in rules])
+    aggs, rows = [], []
+    for i, r in enumerate(rules):
+        aggs += [f"coalesce(sum(children{i}), 0) AS t{i}",
+                 f"coalesce(sum(CASE WHEN _key IS NULL OR parents = 0 THEN children{i} END), 0) AS f{i}"]
+        rows.append((r, f"t{i}", f"f{i}"))
+    if unique:
+        aggs += ["coalesce(sum(parents), 0) AS t", "count(CASE WHEN parents > 1 THEN 1 END) AS f"]
+        rows.append((unique, "t", "f"))
+    structs = ["struct(" + ", ".join(_meta_sql(r) + [f"CAST({total} AS BIGINT) AS total_records",
+                                                   f"CAST({failed} AS BIGINT) AS failed_records"]) + ")"
+               for r, total, failed in rows]
+    return usage.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 def finalize(counts: DataFrame) -> DataFrame:
@@ -197,11 +217,15 @@ def rule_counts(tables: Mapping[str, DataFrame], rules: Iterable[Rule]) -> DataF
             by_table.setdefault(r.table, []).append(r)
     for table, group in by_table.items():
         parts.append(row_rule_counts(tables[table], group))
+    unique = {(r.table, r.keys): r for r in rules if isinstance(r, UniqueKeyRule)}
+    by_parent: dict[tuple[str, str], list[ForeignKeyRule]] = {}
     for r in rules:
-        if isinstance(r, UniqueKeyRule):
-            parts.append(unique_key_counts(tables[r.table], r))
-        elif isinstance(r, ForeignKeyRule):
-            parts.append(foreign_key_counts(tables[r.child], tables[r.parent], r))
+        if isinstance(r, ForeignKeyRule):
+            by_parent.setdefault((r.parent, r.parent_column), []).append(r)
+    for (parent, column), group in by_parent.items():
+        parts.append(parent_key_counts(tables, group, unique.pop((parent, (column,)), None)))
+    for r in unique.values():
+        parts.append(unique_key_counts(tables[r.table], r))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -106,3 +106,16 @@ def test_enforcement_keeps_one_copy_of_a_much_repeated_row(spark):
     kept = e.kept.collect()
     assert len(kept) == 1 and kept[0]["seller_zip_code_prefix"] == "01001"
     assert e.quarantined.count() == 1200
+
+
+def test_enforcement_shuffles_only_rows_with_a_repeated_key(spark):
+    from shopmarts.operators import rules as R
+    from tests.builders import frame
+    # made-up sellers: one repeated key among single ones
+    sellers = frame(spark, "sellers", [{"seller_id": i, "seller_city": c} for i, c in ("ax", "by", "cz", "ay")])
+    tagged = EN.tag_table("sellers", sellers, {"sellers": sellers}, [R.UniqueKeyRule("sellers", ("seller_id",))],
+                          {"UNIQ-sellers": EN.QUARANTINE_DUPLICATE})
+    assert sorted((r.seller_id, r.seller_city, r.quarantined) for r in tagged.collect()) == [
+        ("a", "x", False), ("a", "y", True), ("b", "y", False), ("c", "z", False)]
+    plan = tagged._jdf.queryExecution().sparkPlan().toString()
+    assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in plan.splitlines())

@@ -72,3 +72,8 @@ def test_product_lookup_is_reduced_before_it_is_shuffled(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "LeftSemi, BuildRight" in plan
     assert "ReusedExchange" in plan  # the items are read and added up once
+
+
+def test_referential_rules_read_keys_once_and_join_nothing(spark):
+    plan = jobs.dq_referential(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
