@@ -28,7 +28,7 @@ from shopmarts.plans import kpis as K
 from shopmarts.plans import reconciliation as RC
 from shopmarts.plans import reports as P
 from shopmarts.sources.schemas import DEFAULT_FILES, RAW_SCHEMAS
-from shopmarts.sources.tables import read_raw
+from shopmarts.sources.tables import raw_path, read_raw
 from shopmarts.sources.warehouse import Warehouse, path_exists
 
 AUDIT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("source_rows", LongType()),
@@ -41,13 +41,14 @@ def _now() -> _dt.datetime:
 
 # ---- stage 1: staging ---------------------------------------------------------------
 
-def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
+def staging_load(spark: SparkSession, source_dir: str | Mapping[str, str], wh: Warehouse,
                  files: Mapping[str, str] | None = None, fmt: str = "parquet",
                  concurrency: int = 4, on_missing: str = "skip") -> DataFrame:
     """Load each raw export under its declared schema into ``staging/<input name>``.
 
     ``fmt`` names the export format (``parquet``, ``csv`` with a header line and
-    quoted multi-line text, or any Spark source).
+    quoted multi-line text, or any Spark source). ``source_dir`` is the folder of all
+    exports, or the folder of each table by logical name.
 
     Values are stored unchanged. Source rows are counted while the table is
     written (an observed metric, no second pass); the stored table is counted
@@ -58,8 +59,7 @@ def staging_load(spark: SparkSession, source_dir: str, wh: Warehouse,
     files = dict(files or DEFAULT_FILES)
     present, rows = {}, []
     for logical, stem in files.items():
-        path = f"{source_dir.rstrip('/')}/{stem}.{fmt}"
-        if path_exists(spark, path):
+        if path_exists(spark, raw_path(source_dir, logical, files, fmt)):
             present[stem] = logical
         else:
             rows.append((stem, None, None, "MISSING"))
@@ -140,19 +140,25 @@ VIEW_NAMES = ("order_kpis", "monthly_sales", "category_sales", "payment_analysis
               "order_status_share", "customer_analysis", "data_quality_summary")
 
 
-def build_views(clean: Mapping[str, DataFrame], invalid: DataFrame) -> dict[str, DataFrame]:
-    """The eight KPI views over clean tables (re-typing clean input is a no-op)."""
+def write_views(wh: Warehouse, clean: Mapping[str, DataFrame], invalid: DataFrame) -> dict[str, DataFrame]:
+    """Replace the eight KPI views over clean tables (re-typing clean input is a no-op).
+
+    The customer view is stored first: the headline KPIs count its people instead of
+    joining customers and orders again.
+    """
     o, c, i = clean["orders"], clean["customers"], clean["order_items"]
-    return {
-        "order_kpis": K.order_kpis(o, c, i, clean["order_reviews"]),
+    people = wh.write(K.customer_analysis(c, o, i), "analytics", "customer_analysis")
+    views = {
+        "order_kpis": K.order_kpis(o, c, i, clean["order_reviews"], people),
         "monthly_sales": K.monthly_sales(o, i),
         "category_sales": K.category_sales(i, clean["products"]),
         "payment_analysis": K.payment_analysis(clean["order_payments"]),
         "review_analysis": K.review_analysis(clean["order_reviews"]),
         "order_status_share": K.order_status_share(o),
-        "customer_analysis": K.customer_analysis(c, o, i),
         "data_quality_summary": K.data_quality_summary(invalid, o, clean["products"]),
     }
+    written = wh.write_all(views, "analytics") | {"customer_analysis": people}
+    return {name: written[name] for name in VIEW_NAMES}
 
 
 def analytics_publish(wh: Warehouse, files: Mapping[str, str] | None = None,
@@ -165,7 +171,7 @@ def analytics_publish(wh: Warehouse, files: Mapping[str, str] | None = None,
     """
     clean = clean_tables(wh, files)
     invalid = wh.read("quality", "invalid_records")
-    published = wh.write_all(build_views(clean, invalid), "analytics")
+    published = write_views(wh, clean, invalid)
     if register_views:
         for name, df in published.items():
             df.createOrReplaceTempView(name)
@@ -298,12 +304,12 @@ def snapshot_history(spark: SparkSession, history_dir: str) -> DataFrame:
 
 # ---- the whole flow ------------------------------------------------------------------------------------
 
-def full_refresh(spark: SparkSession, source_dir: str, wh: Warehouse, expected: DataFrame,
+def full_refresh(spark: SparkSession, source_dir: str | Mapping[str, str], wh: Warehouse, expected: DataFrame,
                  snapshot_at: _dt.datetime | None = None, history_dir: str | None = None,
                  files: Mapping[str, str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Stage, score, clean, publish, gate and export, validate, then snapshot.
 
-    ``fmt`` is the format of the raw exports, as for ``staging_load``.
+    ``source_dir`` and ``fmt`` name the raw exports, as for ``staging_load``.
 
     The first failing stage raises and stops the later ones (earlier outputs
     remain); the snapshot is taken only after validation passes. Returns one
@@ -387,7 +393,7 @@ def incremental_clean_refresh(wh: Warehouse, new_rows: Mapping[str, DataFrame],
     clean = {t: whole("clean", stem, CLEAN_BUILDERS[t](nothing[t])) for t, stem in files.items()}
     invalid = whole("quality", "invalid_records", C.invalid_records(
         nothing["products"], nothing["order_payments"], detected_at or _now()))
-    views = wh.write_all(build_views(clean, invalid), "analytics")
+    views = write_views(wh, clean, invalid)
     rows = [("clean", files[t], clean[t].count()) for t in files] + \
         [("quality", "invalid_records", invalid.count())] + \
         [("analytics", name, v.count()) for name, v in views.items()]

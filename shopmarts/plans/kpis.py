@@ -56,21 +56,22 @@ def person_order_pairs(customers: DataFrame, orders: DataFrame, customer_cols: l
 
 
 def order_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame,
-               reviews: DataFrame) -> DataFrame:
+               reviews: DataFrame, people: DataFrame | None = None) -> DataFrame:
     """Headline KPIs in one row.
 
     Each input is aggregated on its own and the one-row results are placed side
     by side as scalar subqueries, so no table multiplies another. ``total_customers`` counts people who have an order
     (customers without orders are left out); ``aov`` divides item GMV by *all*
-    orders, with or without items; the review average is per review row.
+    orders, with or without items; the review average is per review row. ``people``
+    is the stored result of :func:`customer_analysis` over the same tables, if there is one.
     """
     order_agg = orders.agg(F.count_distinct("order_id").alias("total_orders"))
-    people = customers.filter(F.col("customer_unique_id").isNotNull())
-    per_person = (person_order_pairs(people, orders, ["customer_unique_id"])
+    if people is None:
+        people = (person_order_pairs(customers, orders, ["customer_unique_id"])
                   .groupBy("customer_unique_id")
-                  .agg(F.count_distinct("order_id").alias("n_orders")))
-    people_agg = per_person.agg(F.count("*").alias("total_customers"),
-                                count_if(F.col("n_orders") > 1).alias("repeat_customers"))
+                  .agg(F.count_distinct("order_id").alias("total_orders")))
+    people_agg = people.filter(F.col("customer_unique_id").isNotNull()).agg(
+        F.count("*").alias("total_customers"), count_if(F.col("total_orders") > 1).alias("repeat_customers"))
     ci = clean_order_items(items)
     item_agg = ci.agg(F.sum("price").alias("gmv"), F.sum("freight_value").alias("total_freight"),
                       F.count("*").alias("total_items"))

@@ -160,3 +160,12 @@ def test_report_sections_as_csv_files(spark):
         assert len(files) == 1
         with open(files[0], encoding="utf-8") as f:
             assert len(f.read().strip().splitlines()) == n + 1
+
+
+def test_headline_kpis_count_the_people_of_the_stored_customer_view(spark):
+    from shopmarts.plans import kpis as K
+    src = data_dir("odd")
+    raw = {t: spark.read.parquet(f"{src}/{stem}.parquet") for t, stem in DEFAULT_FILES.items()}
+    tables = [raw[t] for t in ("orders", "customers", "order_items", "order_reviews")]
+    people = K.customer_analysis(raw["customers"], raw["orders"], raw["order_items"])
+    assert K.order_kpis(*tables, people).collect() == K.order_kpis(*tables).collect()
