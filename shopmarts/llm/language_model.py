@@ -29,6 +29,7 @@ FEATURES = 4
 BUCKETS = 4096
 ROUNDS = 3
 STEP_TOKENS = 16384
+SHORT_GROUP = 8
 # Tokens whose counts every executor holds, 16 bytes each.
 MOST_FREQUENT = 500_000
 # Word pairs whose weights every executor holds, 12 bytes each.
@@ -159,6 +160,22 @@ def _frequent(counts: DataFrame, most: int) -> pa.Table:
     return counts.where(F.col("n") >= F.lit(least)).toArrow()
 
 
+def group_sums(values: np.ndarray, order: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The sum of each group of rows: ``n`` rows each, whose places stand in ``order`` from ``first`` on.
+
+    Most groups are short, so the groups' first rows are added up at once, then their second
+    ones and so on; only what is left of the long groups is summed group by group.
+    """
+    total = values[order[first]]
+    longer = np.flatnonzero(n > 1)
+    for k in range(1, SHORT_GROUP):
+        total[longer] += values[order[first[longer] + k]]
+        longer = longer[n[longer] > k + 1]
+    for i in longer:
+        total[i] += values[order[first[i] + SHORT_GROUP:first[i] + n[i]]].sum(axis=0)
+    return total
+
+
 def _round(spark: SparkSession, docs: DataFrame, model: LanguageModel, rate: float) -> np.ndarray:
     """Weights after every task has updated its own copy with its texts, averaged by tokens seen."""
     shared = spark.sparkContext.broadcast(model)
@@ -178,8 +195,9 @@ def _round(spark: SparkSession, docs: DataFrame, model: LanguageModel, rate: flo
                         order = np.argsort(some[:, k].astype(np.uint16), kind="stable")
                         rows = some[order, k]
                         first = np.flatnonzero(np.diff(rows, prepend=-1))
-                        n = np.diff(first, append=len(rows))[:, None]
-                        weights[rows[first]] += rate / (n + 2) * np.add.reduceat(error[order], first, axis=0)
+                        n = np.diff(first, append=len(rows))
+                        share = (rate / (n + 2)).astype(np.float32)
+                        weights[rows[first]] += share[:, None] * group_sums(error, order, first, n)
                 seen += len(hashes)
         if seen:
             for k in range(FEATURES):

@@ -9,7 +9,7 @@ import time
 import numpy as np
 
 from shopmarts.llm import pii
-from shopmarts.llm.language_model import fit_language_model, score_texts
+from shopmarts.llm.language_model import fit_language_model, group_sums, score_texts
 from shopmarts.llm.page_text import extract_text, main_text
 from shopmarts.llm.pii import find_personal_data, listed, redacted
 from shopmarts.llm.quality import fit_quality, score_quality
@@ -35,6 +35,16 @@ def test_quality_of_unseen_texts(spark):
     assert {x.score for x in score_quality(spark, table, unlabelled).collect()} == {0.5}
 
 
+def test_group_sums_add_short_and_long_groups():
+    keys = np.repeat(np.arange(6), [1, 2, 7, 8, 9, 400])
+    rng.shuffle(keys)
+    values = rng.integers(-50, 50, (len(keys), 5)).astype(np.float32)
+    order = np.argsort(keys, kind="stable")
+    first, n = np.searchsorted(keys[order], np.arange(6)), np.bincount(keys)
+    expected = [values[keys == k].sum(axis=0) for k in range(6)]
+    assert np.array_equal(group_sums(values, order, first, n), expected)
+
+
 def test_language_model_beats_token_frequencies(spark):
     first, second = [f"a{k}" for k in range(60)], [f"b{k}x" for k in range(60)]
     rows = [(k, _prose(first if k % 2 else second, 800)) for k in range(400)] + [(900, None), (901, "never seen"), (901, "never seen")]
