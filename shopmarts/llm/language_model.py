@@ -164,15 +164,15 @@ def group_sums(values: np.ndarray, order: np.ndarray, first: np.ndarray, n: np.n
     """The sum of each group of rows: ``n`` rows each, whose places stand in ``order`` from ``first`` on.
 
     Most groups are short, so the groups' first rows are added up at once, then their second
-    ones and so on; only what is left of the long groups is summed group by group.
+    ones and so on; only long groups are summed one by one.
     """
     total = values[order[first]]
-    longer = np.flatnonzero(n > 1)
+    short = np.flatnonzero((n > 1) & (n <= SHORT_GROUP))
     for k in range(1, SHORT_GROUP):
-        total[longer] += values[order[first[longer] + k]]
-        longer = longer[n[longer] > k + 1]
-    for i in longer:
-        total[i] += values[order[first[i] + SHORT_GROUP:first[i] + n[i]]].sum(axis=0)
+        total[short] += values[order[first[short] + k]]
+        short = short[n[short] > k + 1]
+    for i in np.flatnonzero(n > SHORT_GROUP):
+        total[i] = values[order[first[i]:first[i] + n[i]]].sum(axis=0)
     return total
 
 
@@ -196,8 +196,7 @@ def _round(spark: SparkSession, docs: DataFrame, model: LanguageModel, rate: flo
                         rows = some[order, k]
                         first = np.flatnonzero(np.diff(rows, prepend=-1))
                         n = np.diff(first, append=len(rows))
-                        share = (rate / (n + 2)).astype(np.float32)
-                        weights[rows[first]] += share[:, None] * group_sums(error, order, first, n)
+                        weights[rows[first]] += (rate / (n + 2))[:, None] * group_sums(error, order, first, n)
                 seen += len(hashes)
         if seen:
             for k in range(FEATURES):
