@@ -6,7 +6,7 @@ generation, and none depends on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
@@ -34,6 +34,33 @@ def to_int(name: str) -> Column:
     return F.expr(to_int_sql(name))
 
 
+def short_id(c: str | Column) -> Column:
+    """An id as bytes, equal exactly where the texts are equal.
+
+    Ids of 32 lower-case hex digits take 16 bytes, half of their text, which halves what a
+    shuffle by id moves. Any other text keeps its bytes, one byte longer if it has 16 or more,
+    so that it never looks like such an id. :func:`full_id` gives the text back.
+    """
+    text = col_of(c)
+    number, plain = F.unhex(text), text.cast("binary")
+    return F.when((F.octet_length(text) == 32) & (F.lower(F.hex(number)) == text), number).otherwise(
+        F.when(F.octet_length(text) < 16, plain).otherwise(F.concat(plain, F.lit(b"\0"))))
+
+
+def full_id(c: str | Column) -> Column:
+    """The text of a :func:`short_id`."""
+    key = col_of(c)
+    size = F.octet_length(key)
+    return F.when(size == 16, F.lower(F.hex(key))).when(size < 16, key.cast("string")).otherwise(
+        F.substring(key, F.lit(1), size - 1).cast("string"))
+
+
+def with_short_ids(df: DataFrame, *columns: str) -> DataFrame:
+    """The table with those of the given columns that hold text as :func:`short_id`."""
+    kinds = dict(df.dtypes)
+    return df.withColumns({c: short_id(c) for c in columns if kinds[c] == "string"})
+
+
 def month_start(ts: str | Column) -> Column:
     """First instant of the calendar month of a zone-less time (null stays null)."""
     return F.trunc(col_of(ts), "month").cast("timestamp_ntz")

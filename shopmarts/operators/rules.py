@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmarts.functions.columns import with_short_ids
+
 
 RESULT_COLUMNS = ("rule_id", "table_name", "column_name", "quality_dimension", "severity",
                   "total_records", "failed_records", "failure_percentage", "status")
@@ -157,7 +159,7 @@ def row_rule_counts(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
 
 
 def unique_key_counts(df: DataFrame, rule: UniqueKeyRule) -> DataFrame:
-    per_key = df.groupBy(*rule.keys).agg(F.count("*").alias("n"))
+    per_key = with_short_ids(df.select(*rule.keys), *rule.keys).groupBy(*rule.keys).agg(F.count("*").alias("n"))
     return per_key.selectExpr("CAST(coalesce(sum(n), 0) AS BIGINT) AS total_records",
                               "count(CASE WHEN n > 1 THEN 1 END) AS failed_records").selectExpr(
         *_meta_sql(rule), "total_records", "failed_records")
@@ -179,7 +181,8 @@ def parent_key_counts(tables: Mapping[str, DataFrame], rules: Sequence[ForeignKe
     """Totals and failures of the referential rules that share a parent key, and of the
     uniqueness rule of that key if given, in a single aggregate."""
     first = rules[0]
-    usage = key_usage(tables[first.parent], first.parent_column, [(tables[r.child], r.column) for r in rules])
+    usage = key_usage(with_short_ids(tables[first.parent], first.parent_column), first.parent_column,
+                      [(with_short_ids(tables[r.child], r.column), r.column) for r in rules])
     aggs, rows = [], []
     for i, r in enumerate(rules):
         aggs += [f"coalesce(sum(children{i}), 0) AS t{i}",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.functions.columns import count_if, month_start, percentage, ratio
+from shopmarts.functions.columns import count_if, full_id, month_start, percentage, ratio, short_id, with_short_ids
 from shopmarts.operators.aggregates import one_row, share_of_total
 from shopmarts.plans.clean import clean_order_items, clean_order_payments, clean_order_reviews
 
@@ -65,7 +65,7 @@ def order_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame,
     orders, with or without items; the review average is per review row. ``people``
     is the stored result of :func:`customer_analysis` over the same tables, if there is one.
     """
-    order_agg = orders.agg(F.count_distinct("order_id").alias("total_orders"))
+    order_agg = orders.agg(F.count_distinct(short_id("order_id")).alias("total_orders"))
     if people is None:
         people = (person_order_pairs(customers, orders, ["customer_unique_id"])
                   .groupBy("customer_unique_id")
@@ -92,8 +92,8 @@ def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     items match no order and are left out; orders without items count in
     ``total_orders`` only. Empty months are not filled.
     """
-    totals = order_item_totals(items)
-    rows = (orders.select("order_id", month_start("order_purchase_timestamp").alias("order_month"))
+    totals = order_item_totals(with_short_ids(items, "order_id"))
+    rows = (with_short_ids(orders, "order_id").select("order_id", month_start("order_purchase_timestamp").alias("order_month"))
             .join(totals, "order_id", "left"))
     both = F.when(F.col("gmv").isNotNull() & F.col("freight").isNotNull(),
                   F.col("gmv") + F.col("freight"))
@@ -107,8 +107,8 @@ def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def _with_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items with the category of their product, 'Unknown' when missing or null."""
-    cats = products.select("product_id", "product_category_name")
-    return (clean_order_items(items).join(cats, "product_id", "left")
+    cats = with_short_ids(products.select("product_id", "product_category_name"), "product_id")
+    return (clean_order_items(with_short_ids(items, "order_id", "product_id")).join(cats, "product_id", "left")
             .withColumn("product_category",
                         F.coalesce(F.col("product_category_name"), F.lit("Unknown"))))
 
@@ -133,7 +133,7 @@ def category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def payment_analysis(payments: DataFrame) -> DataFrame:
     """Orders, transactions, total and average value per payment type, over clean payments."""
-    cp = clean_order_payments(payments)
+    cp = clean_order_payments(with_short_ids(payments, "order_id"))
     return (cp.groupBy("payment_type")
             .agg(F.count_distinct("order_id").alias("total_orders"),
                  F.count("*").alias("payment_transaction_count"),
@@ -164,14 +164,16 @@ def customer_analysis(customers: DataFrame, orders: DataFrame, items: DataFrame)
     reduced per key before the join, so repeats only add weight, never rows. The
     rows come in no order, as there is one per person.
     """
-    totals = order_item_totals(items).select("order_id", F.col("gmv").alias("p"))
-    pairs = person_order_pairs(customers, orders, ["customer_unique_id"], totals)
+    totals = order_item_totals(with_short_ids(items, "order_id")).select("order_id", F.col("gmv").alias("p"))
+    pairs = person_order_pairs(with_short_ids(customers, "customer_id", "customer_unique_id"),
+                               with_short_ids(orders, "customer_id", "order_id"), ["customer_unique_id"], totals)
     weighted = F.col("p") * F.col("pairs").cast("decimal(20,0)")
     return (pairs.groupBy("customer_unique_id")
             .agg(F.count_distinct("order_id").alias("total_orders"),
                  F.sum(weighted).cast("decimal(28,2)").alias("total_gmv"),
                  F.min("first_ts").alias("first_order_date"),
                  F.max("last_ts").alias("last_order_date"))
+            .withColumn("customer_unique_id", full_id("customer_unique_id"))
             .withColumn("customer_type", F.when(F.col("total_orders") > 1, F.lit("Repeat"))
                         .otherwise(F.lit("One-Time"))))
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shopmarts import jobs
+from shopmarts.functions.columns import full_id, short_id
 from tests.conftest import data_dir
 
 SRC = data_dir("sf0.01")
@@ -34,6 +35,24 @@ def test_row_rules_scan_each_table_once(spark):
     assert len(scans) == 7
 
 
+def test_ids_are_shuffled_as_bytes(spark):
+    """Half of what their text takes."""
+    for name in ("customer_analysis", "monthly_sales", "category_sales", "payment_analysis", "dq_uniqueness",
+                 "dq_referential"):
+        assert "unhex(" in _plan(getattr(jobs, name)(spark, SRC)), name
+
+
+def test_short_ids_are_as_distinct_as_their_texts(spark):
+    number = "0001a4f05a98d93fffd4e404eb13ab52"
+    texts = [None, "", "a", "x" * 15, "x" * 16, "x" * 15 + "\0", "x" * 17, number, number.upper(), number[:31] + "g",
+             number[:30], number + "0", "\u00e9" * 8, "\u00e9" * 16, "a" * 16, "61" * 16]
+    rows = spark.createDataFrame([(x,) for x in texts], "text string").select(
+        "text", short_id("text").alias("id"), full_id(short_id("text")).alias("back")).collect()
+    assert [r.back for r in rows] == texts
+    assert len({bytes(r.id) for r in rows if r.id is not None}) == len(texts) - 1
+    assert {r.text: len(r.id) for r in rows if r.id is not None}[number] == 16
+
+
 def test_top_n_uses_bounded_heap(spark):
     for name in ("top_customers", "top_categories", "best_selling_products", "top_sellers"):
         plan = _plan(getattr(jobs, name)(spark, SRC))
