@@ -140,25 +140,36 @@ VIEW_NAMES = ("order_kpis", "monthly_sales", "category_sales", "payment_analysis
               "order_status_share", "customer_analysis", "data_quality_summary")
 
 
-def write_views(wh: Warehouse, clean: Mapping[str, DataFrame], invalid: DataFrame) -> dict[str, DataFrame]:
-    """Replace the eight KPI views over clean tables (re-typing clean input is a no-op).
+def build_views(clean: Mapping[str, DataFrame], invalid: DataFrame,
+                people: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The eight KPI views over clean tables (re-typing clean input is a no-op).
 
-    The customer view is stored first: the headline KPIs count its people instead of
-    joining customers and orders again.
+    ``people`` is the customer view, if it is stored already.
     """
     o, c, i = clean["orders"], clean["customers"], clean["order_items"]
-    people = wh.write(K.customer_analysis(c, o, i), "analytics", "customer_analysis")
-    views = {
+    return {
         "order_kpis": K.order_kpis(o, c, i, clean["order_reviews"], people),
         "monthly_sales": K.monthly_sales(o, i),
         "category_sales": K.category_sales(i, clean["products"]),
         "payment_analysis": K.payment_analysis(clean["order_payments"]),
         "review_analysis": K.review_analysis(clean["order_reviews"]),
         "order_status_share": K.order_status_share(o),
+        "customer_analysis": K.customer_analysis(c, o, i) if people is None else people,
         "data_quality_summary": K.data_quality_summary(invalid, o, clean["products"]),
     }
-    written = wh.write_all(views, "analytics") | {"customer_analysis": people}
-    return {name: written[name] for name in VIEW_NAMES}
+
+
+def write_views(wh: Warehouse, clean: Mapping[str, DataFrame], invalid: DataFrame) -> dict[str, DataFrame]:
+    """Replace the eight KPI views.
+
+    The customer view is stored first: the headline KPIs count its people instead of
+    joining customers and orders again.
+    """
+    people = wh.write(K.customer_analysis(clean["customers"], clean["orders"], clean["order_items"]),
+                      "analytics", "customer_analysis")
+    views = build_views(clean, invalid, people)
+    written = wh.write_all({name: v for name, v in views.items() if name != "customer_analysis"}, "analytics")
+    return views | written
 
 
 def analytics_publish(wh: Warehouse, files: Mapping[str, str] | None = None,
